@@ -512,3 +512,123 @@ def terminal_first_use(spark, folder):
     return reports.terminal_first_use(
         scan_terminals_feed(spark, folder), scd1_terminals(spark, folder), _facts(spark, folder)
     )
+
+
+# ---- sessions, rings, re-screening, sampling --------------------------------------
+
+
+def card_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from kestrel.operators.sessions import card_sessions as sessions
+
+    cities = scd1_terminals(spark, folder).select(F.col("terminal_id").alias("terminal"), "terminal_city")
+    return sessions(_facts(spark, folder).join(cities, "terminal", "left"))
+
+
+def shared_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    from kestrel.operators.identity import connected_components
+
+    shared_root(spark)
+    return connected_components(scd1_clients(spark, folder))
+
+
+def fraud_report_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact screened with the dimension versions in force on its own day."""
+    from kestrel.operators.screening import enrich_point_in_time, screen_all
+
+    facts = _facts(spark, folder)
+    enr = enrich_point_in_time(
+        facts,
+        scd2_cards(spark, folder),
+        scd2_accounts(spark, folder),
+        scd2_clients(spark, folder),
+        scd2_terminals(spark, folder),
+    )
+    return screen_all(enr, facts, blacklist_refresh(spark, folder))
+
+
+def review_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    from kestrel.operators.screening import review_sample as sample
+
+    return sample(_facts(spark, folder), _report(spark, folder), seed)
+
+
+def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Interrupt a replay during one date's writes, resume it, and check it against a clean run.
+
+    Raises if any table of the resumed warehouse differs from the clean one;
+    returns the resumed warehouse's report.
+    """
+    from kestrel.plans.warehouse import Interrupted
+
+    clean = warehouse(spark, folder)
+    dates = clean.batch_dates()
+    stop_at = dates[len(dates) // 2]
+
+    def interrupt(d, step):
+        if d == stop_at and step == "facts":
+            raise Interrupted(f"stopped during the writes of {d}")
+
+    root = f"{shared_root(spark)}/kestrel/restart-{new_run_id()}"
+    first = Warehouse(spark, inputs(spark, folder), root)
+    try:
+        first.replay(interrupt=interrupt)
+    except Interrupted:
+        pass
+    resumed = Warehouse(spark, inputs(spark, folder), root)
+    resumed.replay()
+    compare_warehouses(clean, resumed)
+    return resumed.report()
+
+
+def compare_warehouses(a: Warehouse, b: Warehouse) -> None:
+    """Raise unless both warehouses hold the same rows in every table."""
+    names = [scd1_table(d) for d in ALL_DIMENSIONS] + [scd2_table(d) for d in ALL_DIMENSIONS] + ["blacklist"]
+    pairs = {n: (a.table(n), b.table(n)) for n in names}
+    pairs["facts"] = (a.facts(), b.facts())
+    pairs["report"] = (a.report(), b.report())
+    pairs["batch_log"] = (
+        a.batch_log().select("batch_dt", "passed", F.array_sort("reasons").alias("r")),
+        b.batch_log().select("batch_dt", "passed", F.array_sort("reasons").alias("r")),
+    )
+    for name, (x, y) in pairs.items():
+        if x.exceptAll(y).limit(1).count() or y.exceptAll(x).limit(1).count():
+            raise AssertionError(f"table {name} differs after the restart")
+
+
+# ---- learned jobs ------------------------------------------------------------------
+
+
+def _trained(spark: SparkSession, folder: str):
+    from kestrel.operators.learning import train_classifier
+
+    def build():
+        path = f"{shared_root(spark)}/kestrel/models/fraud-{new_run_id()}"
+        _, metrics = train_classifier(_facts(spark, folder), inputs(spark, folder).case_outcomes, path)
+        return path, metrics.collect()
+
+    return _cached(spark, folder, "classifier", build)
+
+
+def fraud_classifier_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of the fraud classifier, which is saved for scoring."""
+    _, rows = _trained(spark, folder)
+    return spark.createDataFrame(rows, "n_train bigint, n_test bigint, auc double")
+
+
+def fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from kestrel.operators.learning import score
+
+    path, _ = _trained(spark, folder)
+    return score(_facts(spark, folder), path)
+
+
+def client_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from kestrel.operators.learning import client_segments as segments
+
+    return segments(enriched(spark, folder))
+
+
+def report_rule_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    from kestrel.operators.learning import rule_tuning
+
+    return rule_tuning(enriched(spark, folder), _facts(spark, folder), inputs(spark, folder).case_outcomes)
