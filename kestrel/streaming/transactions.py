@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kestrel.functions.columns import wall_micros
 from kestrel.operators import fraud
 from kestrel.schemas import FACT_COLUMNS, FACT_SCHEMA
 from kestrel.sources.feeds import scan_transactions_feed
@@ -49,6 +50,16 @@ def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = 1)
     return scan_transactions_feed(raw).filter(F.col("is_valid")).drop("is_valid")
 
 
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """Add ``_event``, the wall-clock time as an instant read in UTC.
+
+    Watermarks need an instant-typed column; reading the zone-less wall clock
+    as UTC keeps every duration and hour boundary wall-clock exact whatever
+    the session time zone.
+    """
+    return rows.withColumn("_event", F.timestamp_micros(wall_micros("trans_date")))
+
+
 def run_to_end(query) -> None:
     """Block until an available-now query has drained its input, then surface errors."""
     query.awaitTermination()
@@ -127,7 +138,8 @@ def read_sink(spark: SparkSession, sink: str, schema: T.StructType = FACT_SCHEMA
     p = jvm.org.apache.hadoop.fs.Path(sink)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink)
+    df = spark.read.schema(schema).parquet(sink)
+    return df.drop("epoch") if "epoch" in df.columns else df
 
 
 # ---- tumbling hourly counts --------------------------------------------------------
@@ -139,14 +151,16 @@ def terminal_hourly_counts(spark: SparkSession, inbox: str, sink: str, checkpoin
     """One-hour tumbling counts per terminal, emitted once each window is final."""
     rows = read_inbox(spark, inbox).filter(F.col("terminal").isNotNull() & F.col("trans_date").isNotNull())
     counts = (
-        rows.withWatermark("trans_date", delay)
-        .groupBy("terminal", F.window("trans_date", "1 hour"))
+        with_event_time(rows)
+        .withWatermark("_event", delay)
+        .groupBy("terminal", F.window("_event", "1 hour"))
         .agg(
+            F.min(F.date_trunc("hour", "trans_date").cast("timestamp_ntz")).alias("window_start"),
             F.count(F.lit(1)).alias("n_txn"),
             F.count(F.when(F.col("oper_result") == "REJECT", 1)).alias("n_reject"),
             F.sum("amt").alias("amt_total"),
         )
-        .select("terminal", F.col("window.start").alias("window_start"), "n_txn", "n_reject", "amt_total")
+        .select("terminal", "window_start", "n_txn", "n_reject", "amt_total")
     )
     q = (
         counts.writeStream.outputMode("append")
@@ -180,14 +194,13 @@ def card_sessions_stream(
     """
     cities = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city")
     rows = (
-        read_inbox(spark, inbox)
-        .filter(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
-        .withWatermark("trans_date", delay)
-        .dropDuplicates(["trans_id"])
+        with_event_time(read_inbox(spark, inbox).filter(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull()))
+        .withWatermark("_event", delay)
+        .dropDuplicatesWithinWatermark(["trans_id"])
         .join(cities, "terminal", "left")
     )
     sessions = (
-        rows.groupBy("card_num", F.session_window("trans_date", SESSION_GAP))
+        rows.groupBy("card_num", F.session_window("_event", SESSION_GAP))
         .agg(
             F.min("trans_date").alias("session_start"),
             F.max("trans_date").alias("session_end"),
