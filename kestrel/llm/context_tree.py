@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.tables import stored
 
 DEPTH = 5
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 12_000_000
+_PART_CHARS = 2_000_000
 _PAD = b"\n" * DEPTH
 
 
@@ -86,30 +87,51 @@ class _Lookup:
         return out
 
 
+def _parts(texts: pd.Series):
+    """The words of the texts, a few million characters at a time, to bound memory."""
+    part, size = [], 0
+    for text in texts:
+        part.append(_words(text))
+        size += len(text or "")
+        if size > _PART_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs and their summed counts from those of several parts."""
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    runs, place = np.unique(np.concatenate([r for r, _ in found]), return_inverse=True)
+    counts = np.bincount(place, weights=np.concatenate([n for _, n in found]), minlength=len(runs))
+    return runs, counts.astype(np.int64)
+
+
 def _count_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Distinct runs and words of a block with their counts in its training texts."""
-    texts = [_words(t) for t in rows["text"]]
     learn = rows["learn"].to_numpy(bool)
     words: Counter = Counter()
-    for words_of, counts in zip(texts, learn, strict=True):
-        if counts:
-            words.update(words_of)
-    for words_of, counts in zip(texts, learn, strict=True):
-        if not counts:
-            for word in words_of:
+    found = []
+    for part in _parts(rows["text"][learn]):
+        for held in part:
+            words.update(held)
+        found.append(np.unique(_runs(part)[0], return_counts=True))
+    for part in _parts(rows["text"][~learn]):
+        for held in part:
+            for word in held:
                 if word not in words:
                     words[word] = 0
-    known = [w for w, counts in zip(texts, learn, strict=True) if counts]
-    runs, counts = np.unique(_runs(known)[0], return_counts=True) if known else (np.zeros(0, np.int64),) * 2
-    other = [w for w, counts in zip(texts, learn, strict=True) if not counts]
-    extra = np.setdiff1d(np.unique(_runs(other)[0]), runs, assume_unique=True) if other else np.zeros(0, np.int64)
-    n_runs = len(runs) + len(extra)
+        other = np.unique(_runs(part)[0])
+        found.append((other, np.zeros(len(other), np.int64)))
+    runs, counts = _merged(found)
     return pd.DataFrame(
         {
             "block": rows["block"].iloc[0],
-            "run": np.concatenate([runs, extra, np.full(len(words), -1)]),
-            "word": [None] * n_runs + list(words),
-            "n": np.concatenate([counts, np.zeros(len(extra), np.int64), np.fromiter(words.values(), np.int64)]),
+            "run": np.concatenate([runs, np.full(len(words), -1)]),
+            "word": [None] * len(runs) + list(words),
+            "n": np.concatenate([counts, np.fromiter(words.values(), np.int64)]),
         }
     )
 
@@ -197,16 +219,18 @@ def _score_block(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     is_word = asked["word"].notna().to_numpy()
     value = asked["value"].to_numpy(float)
     counts = dict(zip(asked["word"][is_word], value[is_word], strict=True))
-    texts = [_words(t) for t in rows["text"]]
-    runs, starts = _runs(texts)
     table = _Lookup(asked["run"].to_numpy(np.int64)[~is_word], value[~is_word])
     out = {"doc_id": rows["doc_id"], "n_tokens": [], "n_known": [], "log10_counts": []}
-    for words in texts:
-        held = np.fromiter(map(counts.__getitem__, words), float, len(words))
-        out["n_tokens"].append(len(words))
-        out["n_known"].append(int((held > 0).sum()))
-        out["log10_counts"].append(float(np.log10(held + 0.1).sum()))
-    return pd.DataFrame(out | {"score": np.add.reduceat(table[runs], starts)})
+    scores = []
+    for part in _parts(rows["text"]):
+        for words in part:
+            held = np.fromiter(map(counts.__getitem__, words), float, len(words))
+            out["n_tokens"].append(len(words))
+            out["n_known"].append(int((held > 0).sum()))
+            out["log10_counts"].append(float(np.log10(held + 0.1).sum()))
+        runs, starts = _runs(part)
+        scores.append(np.add.reduceat(table[runs], starts))
+    return pd.DataFrame(out | {"score": np.concatenate(scores)})
 
 
 def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
