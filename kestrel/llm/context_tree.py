@@ -8,22 +8,29 @@ contexts are mixed with the weights that the training text gives them, so the
 score is the code length under a mixture over all depths, without a smoothing
 parameter to tune.
 
-How the work is spread: documents are dealt into blocks of bounded size. Each
-block contributes its distinct byte runs and words with their training counts,
-Spark sums the counts over all blocks and builds the tree level by level with
-grouped sums, and each block then gets back just the entries it asked for. The
-model therefore never has to fit into one process, and a run or word that is
-in every text costs one row per block, not per text.
+How the work is spread: documents are bundled into blocks of bounded size.
+Each block lists its distinct byte runs and words with their training counts,
+dealt into buckets by a hash. The counts are summed bucket by bucket, Spark
+builds the tree level by level with grouped sums, and each block gets back
+just the values for its own lists. The model therefore never has to fit into
+one process, and a run or word that is in every text costs one entry per
+block, not per text. Blocks and lists travel compressed.
 """
 
 from __future__ import annotations
 
+import io
 import math
+import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import stored
@@ -109,29 +116,131 @@ def _merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return runs, counts.astype(np.int64)
 
 
-def _count_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Distinct runs and words of a block with their counts in its training texts."""
-    learn = rows["learn"].to_numpy(bool)
+def _count(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, Counter]:
+    """A block's distinct runs in order, and its distinct words, with their counts in its training texts."""
+    learn = docs["learn"].to_numpy(bool)
     words: Counter = Counter()
     found = []
-    for part in _parts(rows["text"][learn]):
+    for part in _parts(docs["text"][learn]):
         for held in part:
             words.update(held)
         found.append(np.unique(_runs(part)[0], return_counts=True))
-    for part in _parts(rows["text"][~learn]):
+    for part in _parts(docs["text"][~learn]):
         for held in part:
             for word in held:
                 if word not in words:
                     words[word] = 0
         other = np.unique(_runs(part)[0])
         found.append((other, np.zeros(len(other), np.int64)))
-    runs, counts = _merged(found)
+    return *_merged(found), words
+
+
+def _pack(values: bytes | np.ndarray) -> bytes:
+    return zstandard.ZstdCompressor(3).compress(values if isinstance(values, bytes) else values.tobytes())
+
+
+def _unpack(packed: bytes, kind: str | None = None):
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    return data if kind is None else np.frombuffer(data, kind)
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole documents as compressed blocks of about ``BLOCK_CHARS``, each with a number of its own."""
+    number = TaskContext.get().partitionId() << 32
+    held, size = [], 0
+
+    def block() -> pa.RecordBatch:
+        sink = io.BytesIO()
+        with pa.ipc.new_stream(sink, held[0].schema) as out:
+            for part in held:
+                out.write_batch(part)
+        return pa.RecordBatch.from_pydict(
+            {"block": pa.array([number], pa.int64()), "docs": pa.array([_pack(sink.getvalue())], pa.binary())}
+        )
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, 200):
+            held.append(batch.slice(start, 200))
+            size += held[-1].nbytes
+            if size >= BLOCK_CHARS:
+                yield block()
+                number, held, size = number + 1, [], 0
+    if held:
+        yield block()
+
+
+def _documents(packed: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(_unpack(packed)).read_pandas()
+
+
+def _run_bucket(runs: np.ndarray, buckets: int) -> np.ndarray:
+    return runs % 1_000_003 % buckets
+
+
+def _dealt(words: Counter, buckets: int) -> list[list[bytes]]:
+    dealt: list[list[bytes]] = [[] for _ in range(buckets)]
+    for word in words:
+        dealt[zlib.crc32(word) % buckets].append(word)
+    return dealt
+
+
+def _ask(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Each block's runs and words with their counts, one row per bucket."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block, packed in zip(batch["block"], batch["docs"], strict=True):
+                runs, counts, words = _count(_documents(packed))
+                place, dealt = _run_bucket(runs, buckets), _dealt(words, buckets)
+                order = np.argsort(place, kind="stable")
+                cuts = np.searchsorted(place[order], np.arange(1, buckets))
+                yield pd.DataFrame(
+                    {
+                        "bucket": np.arange(buckets),
+                        "block": block,
+                        "runs": [_pack(x) for x in np.split(runs[order], cuts)],
+                        "run_counts": [_pack(x) for x in np.split(counts[order], cuts)],
+                        "words": [_pack(b" ".join(x)) for x in dealt],
+                        "word_counts": [_pack(np.array([words[w] for w in x], np.int64)) for x in dealt],
+                    }
+                )
+
+    return blocks.mapInPandas(
+        ask, "bucket int, block long, runs binary, run_counts binary, words binary, word_counts binary"
+    )
+
+
+def _word_totals(asked: pd.DataFrame) -> Counter:
+    totals: Counter = Counter()
+    for words, counts in zip(asked["words"], asked["word_counts"], strict=True):
+        for word, n in zip(_unpack(words).split(), _unpack(counts, "i8").tolist(), strict=True):
+            totals[word] += n
+    return totals
+
+
+def _total(asked: pd.DataFrame) -> pd.DataFrame:
+    """A bucket's runs with their counts over all blocks; two more rows count its words and known words."""
+    runs, counts = _merged(
+        [(_unpack(r, "i8"), _unpack(n, "i8")) for r, n in zip(asked["runs"], asked["run_counts"], strict=True)]
+    )
+    totals = _word_totals(asked)
+    known = sum(n > 0 for n in totals.values())
+    return pd.DataFrame({"run": np.r_[runs, -1, -2], "n": np.r_[counts, sum(totals.values()), known]})
+
+
+def _answer(asked: pd.DataFrame, scores: pd.DataFrame) -> pd.DataFrame:
+    """For each block, the values of what it asked of this bucket, in the order of its lists."""
+    if asked.empty:
+        return pd.DataFrame({"block": [], "bucket": [], "run_values": [], "word_values": []})
+    table = _Lookup(scores["run"].to_numpy(np.int64), scores["log10_p"].to_numpy(float))
+    totals = _word_totals(asked)
+    held = [_unpack(w).split() for w in asked["words"]]
     return pd.DataFrame(
         {
-            "block": rows["block"].iloc[0],
-            "run": np.concatenate([runs, np.full(len(words), -1)]),
-            "word": [None] * len(runs) + list(words),
-            "n": np.concatenate([counts, np.fromiter(words.values(), np.int64)]),
+            "block": asked["block"],
+            "bucket": asked["bucket"],
+            "run_values": [_pack(table[_unpack(r, "i8")].astype(np.float32)) for r in asked["runs"]],
+            "word_values": [_pack(np.array([totals[w] for w in words], np.int64)) for words in held],
         }
     )
 
@@ -213,23 +322,26 @@ def run_scores(runs: DataFrame) -> DataFrame:
     return choices.join(mixed, "node").groupBy("run").agg(F.sum(F.log10(taken)).alias("log10_p"))
 
 
-def _score_block(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-    if rows.empty:
-        return pd.DataFrame({"doc_id": [], "n_tokens": [], "n_known": [], "log10_counts": [], "score": []})
-    is_word = asked["word"].notna().to_numpy()
-    value = asked["value"].to_numpy(float)
-    counts = dict(zip(asked["word"][is_word], value[is_word], strict=True))
-    table = _Lookup(asked["run"].to_numpy(np.int64)[~is_word], value[~is_word])
-    out = {"doc_id": rows["doc_id"], "n_tokens": [], "n_known": [], "log10_counts": []}
+def _score_block(blocks: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """Scores of a block's documents, given the values for its lists from every bucket."""
+    docs = _documents(blocks["docs"].iloc[0])
+    runs, _, words = _count(docs)
+    place, dealt = _run_bucket(runs, buckets), _dealt(words, buckets)
+    values, counts = np.zeros(len(runs)), {}
+    for bucket, of_runs, of_words in zip(answers["bucket"], answers["run_values"], answers["word_values"], strict=True):
+        values[place == bucket] = _unpack(of_runs, "f4")
+        counts.update(zip(dealt[bucket], _unpack(of_words, "i8").tolist(), strict=True))
+    table = _Lookup(runs, values)
+    out = {"doc_id": docs["doc_id"], "n_tokens": [], "n_known": [], "log10_counts": []}
     scores = []
-    for part in _parts(rows["text"]):
-        for words in part:
-            held = np.fromiter(map(counts.__getitem__, words), float, len(words))
-            out["n_tokens"].append(len(words))
-            out["n_known"].append(int((held > 0).sum()))
-            out["log10_counts"].append(float(np.log10(held + 0.1).sum()))
-        runs, starts = _runs(part)
-        scores.append(np.add.reduceat(table[runs], starts))
+    for part in _parts(docs["text"]):
+        for held in part:
+            known = np.fromiter(map(counts.__getitem__, held), float, len(held))
+            out["n_tokens"].append(len(held))
+            out["n_known"].append(int((known > 0).sum()))
+            out["log10_counts"].append(float(np.log10(known + 0.1).sum()))
+        found, starts = _runs(part)
+        scores.append(np.add.reduceat(table[found], starts))
     return pd.DataFrame(out | {"score": np.concatenate(scores)})
 
 
@@ -243,29 +355,33 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     counts as empty: it has only its end. Repeated rows are scored each.
     """
     source = documents.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    size = source.agg(F.sum(F.length("text") + 50).alias("chars"), F.sum(F.col("learn").cast("long")).alias("ends")).first()
-    blocks, ends = max(1, math.ceil((size["chars"] or 0) / BLOCK_CHARS)), int(size["ends"] or 0)
-    source = source.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
-
-    counted = source.groupBy("block").applyInPandas(_count_block, "block int, run long, word binary, n long")
-    counted = stored(counted, "block-counts")
-    words = counted.filter("word is not null")
-    runs = counted.filter("word is null")
-    total = words.agg(F.sum("n").alias("n")).first()["n"] or 0
-    word_total = F.sum("n").over(Window.partitionBy("word"))
-    words = words.select("block", "run", "word", word_total.cast("double").alias("value"))
-    words = stored(words, "word-counts")
-    distinct = words.filter("value > 0").select("word").distinct().count() + (ends > 0)
-
-    tree = stored(run_scores(runs.groupBy("run").agg(F.sum("n").alias("n"))), "run-scores")
-    runs = runs.select("block", "run", "word").join(tree.withColumnRenamed("log10_p", "value"), "run")
-    asked = words.unionByName(runs)
+    blocks = stored(source.mapInArrow(_bundle, "block long, docs binary"), "text-blocks")
+    ends = source.filter("learn").count()
+    buckets = max(1, blocks.count())
+
+    asked = stored(_ask(blocks, buckets), "block-lists")
+    totals = stored(asked.groupBy("bucket").applyInPandas(_total, "run long, n long"), "run-counts")
+    sums = {r["run"]: r["n"] for r in totals.filter("run < 0").groupBy("run").agg(F.sum("n").alias("n")).collect()}
+    scores = run_scores(totals.filter("run >= 0")).withColumn("bucket", F.expr(f"cast(run % 1000003 % {buckets} as int)"))
+    # Blocks are small when compressed but take seconds each, so the number of tasks follows their number.
+    tasks = min(2 * buckets, 20_000)
+    answers = (
+        asked.repartition(tasks, "bucket")
+        .groupBy("bucket")
+        .cogroup(scores.repartition(tasks, "bucket").groupBy("bucket"))
+        .applyInPandas(_answer, "block long, bucket int, run_values binary, word_values binary")
+    )
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
     scored = (
-        source.groupBy("block")
-        .cogroup(asked.groupBy("block"))
-        .applyInPandas(_score_block, source.select("doc_id").schema.simpleString()[7:-1].replace(":", " ") + ", n_tokens long, n_known long, log10_counts double, score double")
+        blocks.repartition(tasks, "block")
+        .groupBy("block")
+        .cogroup(answers.repartition(tasks, "block").groupBy("block"))
+        .applyInPandas(
+            lambda b, a: _score_block(b, a, buckets),
+            f"doc_id {doc_id}, n_tokens long, n_known long, log10_counts double, score double",
+        )
     )
-    n = total + ends
+    n, distinct = sums.get(-1, 0) + ends, sums.get(-2, 0) + (ends > 0)
     norm = math.log10(n + 0.1 * (distinct + 1))
     return scored.select(
         "doc_id",
