@@ -136,12 +136,17 @@ def _count(docs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, Counter]:
 
 
 def _pack(values: bytes | np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(3).compress(values if isinstance(values, bytes) else values.tobytes())
+    """Compressed bytes; numbers are stored byte by byte of equal weight, which compresses better."""
+    if not isinstance(values, bytes):
+        values = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    return zstandard.ZstdCompressor(3).compress(values)
 
 
 def _unpack(packed: bytes, kind: str | None = None):
     data = zstandard.ZstdDecompressor().decompress(packed)
-    return data if kind is None else np.frombuffer(data, kind)
+    if kind is None:
+        return data
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +186,8 @@ def _dealt(words: Counter, buckets: int) -> list[list[bytes]]:
     dealt: list[list[bytes]] = [[] for _ in range(buckets)]
     for word in words:
         dealt[zlib.crc32(word) % buckets].append(word)
+    for part in dealt:
+        part.sort()
     return dealt
 
 
@@ -366,7 +373,8 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     # Blocks are small when compressed but take seconds each, so the number of tasks follows their number.
     tasks = min(2 * buckets, 20_000)
     answers = (
-        asked.repartition(tasks, "bucket")
+        asked.drop("run_counts")
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .cogroup(scores.repartition(tasks, "bucket").groupBy("bucket"))
         .applyInPandas(_answer, "block long, bucket int, run_values binary, word_values binary")
