@@ -44,8 +44,8 @@ class Search:
     threshold: float = 0.45
     verified_share: float = 0.45
     least_verified: int = 1_000
-    widen: float = 1.15
-    first_share: float = 0.35
+    widen: float = 1.1
+    first_share: float = 0.43
     block_vectors: int = 10_000
     block_queries: int = 8_000
     seed: int = 7
@@ -56,6 +56,8 @@ class CollisionIndex:
 
     def __init__(self, vectors: np.ndarray, longest: float, search: Search):
         self.search, self.vectors = search, vectors
+        self.rough = vectors.astype(np.float32)
+        self.slack = 1e-5 * longest
         size = vectors.shape[1]
         self.directions = np.random.default_rng(search.seed).standard_normal((size + 1, search.projections))
         missing = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0.0))
@@ -69,19 +71,16 @@ class CollisionIndex:
         own = (query / np.linalg.norm(query)) @ self.directions[:-1]
         need = max(1, math.ceil(search.threshold * search.projections))
         enough = min(n, max(search.least_verified, 2 * search.neighbours, math.ceil(search.verified_share * n)))
-        counts = np.zeros(n, np.int32)
+        counts = np.zeros(n, np.int64)
         reach = np.quantile(np.abs(self.sorted[:, :: max(1, n // 64)] - own[:, None]), search.first_share)
         reach = max(float(reach), 1e-6)
-        low = high = None
+        low = high = [int(np.searchsorted(row, x)) for row, x in zip(self.sorted, own, strict=True)]
         while True:
-            new_low = [np.searchsorted(row, x - reach, "left") for row, x in zip(self.sorted, own, strict=True)]
-            new_high = [np.searchsorted(row, x + reach, "right") for row, x in zip(self.sorted, own, strict=True)]
-            for k, row in enumerate(self.order):
-                if low is None:
-                    counts[row[new_low[k] : new_high[k]]] += 1
-                else:
-                    counts[row[new_low[k] : low[k]]] += 1
-                    counts[row[high[k] : new_high[k]]] += 1
+            new_low = [int(row.searchsorted(x - reach)) for row, x in zip(self.sorted, own, strict=True)]
+            new_high = [int(row.searchsorted(x + reach, "right")) for row, x in zip(self.sorted, own, strict=True)]
+            reached = [row[a:b] for row, a, b in zip(self.order, new_low, low, strict=True)]
+            reached += [row[a:b] for row, a, b in zip(self.order, high, new_high, strict=True)]
+            counts += np.bincount(np.concatenate(reached), minlength=n)
             low, high = new_low, new_high
             found = np.flatnonzero(counts >= need)
             if len(found) >= enough:
@@ -89,6 +88,22 @@ class CollisionIndex:
             reach *= search.widen
 
 
+    def nearest(self, query: np.ndarray, near: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best of the positions ``near`` with their exact scores, ties to the smaller id.
+
+        Single precision sorts out those that are too far by more than its
+        rounding error; the others are measured in double precision.
+        """
+        most = self.search.neighbours
+        if len(near) > most:
+            rough = self.rough[near] @ query.astype(np.float32)
+            least = np.partition(rough, -most)[-most] - self.slack * np.linalg.norm(query)
+            near = near[rough >= least]
+        score = (self.vectors[near] * query).sum(axis=1)
+        best = np.lexsort((ids[near], -score))[:most]
+        return near[best], score[best]
+
+
 def _nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, longest: float, search: Search) -> pd.DataFrame:
     out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(rows) and len(queries):
@@ -97,15 +112,10 @@ def _nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, longest: float,
         for query_id, query in zip(queries["query_id"], queries["vector"], strict=True):
             query = np.asarray(query, np.float64)
             near = index.candidates(query)
-            near = near[ids[near] != query_id]
-            score = (index.vectors[near] * query).sum(axis=1)
-            if len(near) > search.neighbours:
-                least = np.partition(score, -search.neighbours)[-search.neighbours]
-                near, score = near[score >= least], score[score >= least]
-            best = np.lexsort((ids[near], -score))[: search.neighbours]
-            out["query_id"].append(np.full(len(best), query_id))
-            out["vec_id"].append(ids[near[best]])
-            out["score"].append(score[best])
+            near, score = index.nearest(query, near[ids[near] != query_id], ids)
+            out["query_id"].append(np.full(len(near), query_id))
+            out["vec_id"].append(ids[near])
+            out["score"].append(score)
     kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
     return pd.DataFrame({c: np.concatenate([np.zeros(0, kinds[c]), *v]) for c, v in out.items()})
 
