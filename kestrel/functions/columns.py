@@ -88,10 +88,22 @@ def change_time(update_col: str = "update_dt", create_col: str = "create_dt") ->
     return F.coalesce(F.col(update_col), F.col(create_col))
 
 
+def wall_time(t: dt.datetime) -> Column:
+    """A wall-clock moment as a zone-less literal; a plain datetime literal would follow the session's zone."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(c: Column | str) -> Column:
+    """Start of the clock hour of a zone-less timestamp, whatever the session's zone."""
+    x = col_or_name(c)
+    zero = F.lit(0)
+    return x - F.make_dt_interval(zero, zero, F.minute(x), F.date_part(F.lit("SECOND"), x))
+
+
 def midnight(d: Column | str | dt.date) -> Column:
     """Start of a day as a zone-less timestamp, so comparisons stay wall-clock."""
     if isinstance(d, dt.date):
-        return F.lit(dt.datetime(d.year, d.month, d.day))
+        return wall_time(dt.datetime(d.year, d.month, d.day))
     return col_or_name(d).cast("timestamp_ntz")
 
 

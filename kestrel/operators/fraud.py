@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import full_name, micros, midnight, with_time_buckets
+from kestrel.functions.columns import full_name, micros, midnight, with_time_buckets, wall_time
 
 # Report labels, in rule priority order; they are output values and kept as is.
 LABEL_BLACKLISTED = "Заблокированный паспорт"
@@ -105,12 +105,13 @@ def city_counts(
     window: dt.timedelta = dt.timedelta(hours=1),
     min_cities: int = 2,
     bucket: dt.timedelta = DEFAULT_BUCKET,
+    exact: bool = True,
 ) -> DataFrame:
     """Distinct cities in ``[t - window, t]`` and ``[t, t + window]`` per client row.
 
     Returns the input rows with a non-NULL client and time plus ``n_before``,
-    ``n_after`` and ``hit``. For the two-city rule the distinct count is
-    derived from ``min != max``, which needs no per-row set.
+    ``n_after`` and ``hit``. Where only ``hit`` matters, ``exact=False`` lets the
+    counts of the two-city rule stop at 2: ``min != max`` needs no per-row set.
     """
     rows = enriched.filter(F.col("client_id").isNotNull() & F.col("trans_date").isNotNull())
     width = max(bucket, window)
@@ -120,7 +121,7 @@ def city_counts(
     back = spec.rangeBetween(-w, 0)
     ahead = spec.rangeBetween(0, w)
     city = F.col("terminal_city")
-    if min_cities == 2:
+    if min_cities == 2 and not exact:
         def n_distinct(frame):
             lo, hi = F.min(city).over(frame), F.max(city).over(frame)
             return F.when(lo.isNull(), 0).when(lo == hi, 1).otherwise(2)
@@ -142,7 +143,7 @@ def multi_city(
     bucket: dt.timedelta = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Rows of clients that used ``min_cities`` or more cities within ``window``."""
-    return city_counts(enriched, window, min_cities, bucket).filter("hit")
+    return city_counts(enriched, window, min_cities, bucket, exact=False).filter("hit")
 
 
 def guessing_rows(facts: DataFrame, types: tuple[str, ...] = GUESSING_TYPES) -> DataFrame:
@@ -229,7 +230,7 @@ def amount_guessing_runs(
 
 def time_slice(df: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows with ``trans_date`` in ``[start, end]``, both ends inclusive."""
-    return df.filter(F.col("trans_date").between(F.lit(start), F.lit(end)))
+    return df.filter(F.col("trans_date").between(wall_time(start), wall_time(end)))
 
 
 def day_start(d: dt.date) -> dt.datetime:
@@ -260,7 +261,7 @@ def report_hits(
     r2 = on_day & (F.col("trans_date") > midnight("passport_valid_to"))
     r3 = on_day & (F.col("trans_date") > midnight("account_valid_to"))
 
-    city = city_counts(flagged, bucket=bucket).filter("hit").select("trans_id", F.lit(True).alias("_r4"))
+    city = city_counts(flagged, bucket=bucket, exact=False).filter("hit").select("trans_id", F.lit(True).alias("_r4"))
     guess_facts = time_slice(facts, d0 - dt.timedelta(minutes=20), d1)
     guess = amount_guessing(guess_facts, bucket=bucket).select("trans_id", F.lit(True).alias("_r5"))
 

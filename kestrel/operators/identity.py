@@ -1,11 +1,8 @@
 """Identity rings: clients linked by a shared phone or passport number.
 
-Connected components by iterated min-label propagation over the link edges,
-all in DataFrames. Each round joins edges with the current labels and keeps
-the least label per client; it stops when no label changes. Hub values (one
-phone shared by many clients) are turned into a star around their least
-client, so the edge count stays linear in the number of clients. Every round
-is written to the checkpoint folder to keep the plan short.
+Hub values (one phone shared by many clients) are turned into a star around
+their least client, so the edge count stays linear in the number of clients.
+The rings are the connected components of these edges.
 """
 
 from __future__ import annotations
@@ -13,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators import components
+
 
 def identity_edges(clients: DataFrame, link_columns: tuple[str, ...] = ("phone", "passport_num")) -> DataFrame:
     """Undirected edges ``(src, dst)`` between clients sharing a non-NULL link value."""
@@ -27,28 +26,12 @@ def identity_edges(clients: DataFrame, link_columns: tuple[str, ...] = ("phone",
     return both.distinct()
 
 
-def connected_components(clients: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(clients: DataFrame) -> DataFrame:
     """``client_id, component, size``: component is the least client id in the ring."""
     nodes = clients.select("client_id").filter(F.col("client_id").isNotNull()).distinct()
-    edges = identity_edges(clients).checkpoint()
-    labels = nodes.select("client_id", F.col("client_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["client_id"]).select(
-            F.col("dst").alias("client_id"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("client_id").agg(F.min("offer").alias("offer"))
-        nxt = (
-            labels.join(best, "client_id", "left")
-            .select("client_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "client_id").filter(
-            F.col("label") != F.col("_old")
-        )
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("identity rings did not converge; raise max_rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("client_id", F.col("label").alias("component"), "size")
+    rings = components.connected_components(identity_edges(clients))
+    labels = nodes.join(rings, F.col("client_id") == F.col("node"), "left").select(
+        "client_id", F.coalesce("component", "client_id").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("client_id", "component", "size")

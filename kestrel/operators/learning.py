@@ -15,10 +15,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import micros, with_time_buckets
+from kestrel.functions.columns import micros, midnight, with_time_buckets
 from kestrel.operators import fraud
 
 FEATURES = [
@@ -47,7 +47,32 @@ def case_labels(cases: DataFrame) -> DataFrame:
 
 
 def transaction_features(facts: DataFrame, hour: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Per-fact features from the row and the card's previous hour."""
+    """Features of every fact from the row and the card's previous hour.
+
+    A fact without a time has no previous hour: its hour and card features are 0.
+    """
+    timed = _timed_features(facts, hour)
+    untimed = facts.filter(F.col("trans_date").isNull()).withColumn("_none", F.lit(0.0))
+    return timed.unionByName(untimed.select(*_row_features(*["_none"] * 4))).na.fill(0.0, subset=FEATURES)
+
+
+def _row_features(hour: Column | str, count: str, rejects: str, falling: str) -> list[Column]:
+    return [
+        F.col("trans_id"),
+        F.col("trans_date"),
+        F.coalesce(F.col("amt").cast("double"), F.lit(0.0)).alias("f_amt"),
+        (F.col("oper_result") == "REJECT").cast("double").alias("f_reject"),
+        (F.col("oper_type") == "WITHDRAW").cast("double").alias("f_withdraw"),
+        (F.col("oper_type") == "PAYMENT").cast("double").alias("f_payment"),
+        (F.col(hour) if isinstance(hour, str) else hour).alias("f_hour"),
+        F.col(count).alias("f_card_1h"),
+        F.col(rejects).alias("f_card_rejects_1h"),
+        F.col(falling).alias("f_card_falling_1h"),
+        F.col("terminal").startswith("A").cast("double").alias("f_terminal_atm"),
+    ]
+
+
+def _timed_features(facts: DataFrame, hour: dt.timedelta) -> DataFrame:
     rows = facts.filter(F.col("trans_date").isNotNull())
     split = with_time_buckets(rows, "trans_date", max(fraud.DEFAULT_BUCKET, hour), before=hour)
     w = Window.partitionBy("card_num", "_b").orderBy("_t").rangeBetween(-micros(hour), 0)
@@ -61,25 +86,18 @@ def transaction_features(facts: DataFrame, hour: dt.timedelta = dt.timedelta(hou
         F.coalesce(falling, F.lit(0.0)).alias("_falling"),
     )
     out = out.withColumn("f_card_falling_1h", F.sum("_falling").over(w)).filter("_home")
-    return out.select(
-        "trans_id",
-        "trans_date",
-        F.coalesce(F.col("amt").cast("double"), F.lit(0.0)).alias("f_amt"),
-        F.coalesce(reject, F.lit(0.0)).alias("f_reject"),
-        (F.col("oper_type") == "WITHDRAW").cast("double").alias("f_withdraw"),
-        (F.col("oper_type") == "PAYMENT").cast("double").alias("f_payment"),
-        F.hour("trans_date").cast("double").alias("f_hour"),
-        "f_card_1h",
-        F.coalesce("f_card_rejects_1h", F.lit(0.0)).alias("f_card_rejects_1h"),
-        F.coalesce("f_card_falling_1h", F.lit(0.0)).alias("f_card_falling_1h"),
-        F.coalesce(F.col("terminal").startswith("A").cast("double"), F.lit(0.0)).alias("f_terminal_atm"),
-    ).na.fill(0.0, subset=FEATURES)
+    hour_of_day = F.hour("trans_date").cast("double")
+    return out.select(*_row_features(hour_of_day, "f_card_1h", "f_card_rejects_1h", "f_card_falling_1h"))
 
 
 def train_classifier(facts: DataFrame, cases: DataFrame, model_path: str, split_day: dt.date = SPLIT_DAY):
-    """Fit on transactions before ``split_day``, evaluate after; returns (model, metrics)."""
+    """Fit on transactions before ``split_day``, evaluate after; returns (model, metrics).
+
+    Without a labelled transaction to train on there is no model, and the
+    metrics hold the counts and a NULL ``auc``.
+    """
     data = transaction_features(facts).join(case_labels(cases), "trans_id")
-    is_train = F.col("trans_date") < F.lit(dt.datetime(split_day.year, split_day.month, split_day.day))
+    is_train = F.col("trans_date") < midnight(split_day)
     train, test = data.filter(is_train), data.filter(~is_train)
     pipeline = Pipeline(
         stages=[
@@ -88,20 +106,25 @@ def train_classifier(facts: DataFrame, cases: DataFrame, model_path: str, split_
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
+    spark = facts.sparkSession
+    n_train, n_test = train.count(), test.count()
+    columns = "n_train bigint, n_test bigint, auc double"
+    if not n_train:
+        return None, spark.createDataFrame([(n_train, n_test, None)], columns)
     model = pipeline.fit(train)
     model.write().save(model_path)
     scored = model.transform(test)
-    n_test = test.count()
     auc = None
     if n_test and scored.select("label").distinct().count() > 1:
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
-    spark = facts.sparkSession
-    metrics = spark.createDataFrame([(train.count(), n_test, auc)], "n_train bigint, n_test bigint, auc double")
+    metrics = spark.createDataFrame([(n_train, n_test, auc)], columns)
     return model, metrics
 
 
-def score(facts: DataFrame, model_path: str) -> DataFrame:
-    """``trans_id, score``: the fraud probability from the saved model."""
+def score(facts: DataFrame, model_path: str | None) -> DataFrame:
+    """``trans_id, score``: the fraud probability from the saved model, NULL without one."""
+    if model_path is None:
+        return facts.select("trans_id", F.lit(None).cast("double").alias("score"))
     model = PipelineModel.load(model_path)
     scored = model.transform(transaction_features(facts))
     return scored.select("trans_id", vector_to_array("probability")[1].alias("score"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.columns import hour_start
+
 REJECT = "REJECT"
 SUCCESS = "SUCCESS"
 
@@ -51,7 +53,7 @@ def terminal_daily_turnover(facts: DataFrame) -> DataFrame:
 
 def city_hourly_volume(enriched: DataFrame) -> DataFrame:
     rows = enriched.filter(F.col("trans_date").isNotNull())
-    hour = F.date_trunc("hour", F.col("trans_date")).cast("timestamp_ntz")
+    hour = hour_start("trans_date")
     return rows.groupBy("terminal_city", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_txn"),
         _count_if(F.col("oper_result") == REJECT).alias("n_reject"),
@@ -124,10 +126,10 @@ def approx_amount_quantiles_by_city(enriched: DataFrame, accuracy: int = 10_000)
     )
 
 
-def approx_distinct_cards_per_terminal(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate per terminal; exact below its sparse threshold."""
+def approx_distinct_cards_per_terminal(facts: DataFrame, lg_registers: int = 12) -> DataFrame:
+    """Sketch estimate per terminal, within about 2 percent; small counts are exact."""
     rows = facts.filter(F.col("terminal").isNotNull())
-    return rows.groupBy("terminal").agg(F.approx_count_distinct("card_num", rsd).alias("n_cards_est"))
+    return rows.groupBy("terminal").agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", lg_registers)).alias("n_cards_est"))
 
 
 def heavy_terminals(facts: DataFrame, share: float = 0.01) -> DataFrame:
@@ -155,7 +157,7 @@ def top_cards_by_volume(facts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def dormant_cards(cards: DataFrame, facts: DataFrame) -> DataFrame:
-    used = facts.select("card_num").filter(F.col("card_num").isNotNull())
+    used = facts.select("card_num").filter(F.col("card_num").isNotNull()).distinct()
     return cards.join(used, "card_num", "left_anti").select("card_num", "account_num", "create_dt")
 
 
@@ -170,7 +172,7 @@ def expired_account_activity(enriched: DataFrame) -> DataFrame:
 
 
 def reported_facts(report: DataFrame, facts: DataFrame) -> DataFrame:
-    return report.join(facts.drop("batch_dt"), "trans_id", "left")
+    return report.join(facts.drop("batch_dt"), "trans_id")
 
 
 def fraud_summary_daily(report: DataFrame, facts: DataFrame) -> DataFrame:

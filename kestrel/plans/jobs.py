@@ -603,8 +603,8 @@ def _trained(spark: SparkSession, folder: str):
 
     def build():
         path = f"{shared_root(spark)}/kestrel/models/fraud-{new_run_id()}"
-        _, metrics = train_classifier(_facts(spark, folder), inputs(spark, folder).case_outcomes, path)
-        return path, metrics.collect()
+        model, metrics = train_classifier(_facts(spark, folder), inputs(spark, folder).case_outcomes, path)
+        return path if model else None, metrics.collect()
 
     return _cached(spark, folder, "classifier", build)
 

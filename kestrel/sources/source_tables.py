@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import change_time, midnight
+from kestrel.functions.columns import change_time, midnight, wall_time
 from kestrel.schemas import DimensionSpec
 
 
@@ -25,15 +25,20 @@ def with_change_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_c", change_time())
 
 
-def source_snapshot(source: DataFrame, spec: DimensionSpec, batch_dt: dt.date) -> DataFrame:
+def source_snapshot(
+    source: DataFrame, spec: DimensionSpec, batch_dt: dt.date, after: dt.datetime | None = None
+) -> DataFrame:
     """Content of the source as seen at the end of ``batch_dt``.
 
     Per key, the visible states with the greatest change time before the next
     midnight. Two different rows sharing that time are both returned: that is
-    a duplicate key and fails a batch.
+    a duplicate key and fails a batch. With ``after``, only keys that changed
+    since then are returned; older states are left out before any shuffle.
     """
-    end = midnight(batch_dt + dt.timedelta(days=1))
-    rows = with_change_time(warehouse_rows(source, spec)).filter(F.col("_c") < end)
+    seen = change_time() < midnight(batch_dt + dt.timedelta(days=1))
+    if after is not None:
+        seen = seen & (change_time() > wall_time(after))
+    rows = with_change_time(warehouse_rows(source.filter(seen), spec))
     latest = F.max("_c").over(Window.partitionBy(spec.key))
     return rows.withColumn("_latest", latest).filter(F.col("_c") == F.col("_latest")).drop("_latest", "_c")
 
@@ -41,16 +46,8 @@ def source_snapshot(source: DataFrame, spec: DimensionSpec, batch_dt: dt.date) -
 def incremental_extract(
     source: DataFrame, spec: DimensionSpec, batch_dt: dt.date, mark: dt.datetime | None
 ) -> DataFrame:
-    """Snapshot rows changed strictly after the high-water mark ``mark``.
-
-    The filter is written as two plain comparisons so it can reach the scan.
-    """
-    snap = source_snapshot(source, spec, batch_dt)
-    if mark is None:
-        return snap
-    m = F.lit(mark).cast("timestamp_ntz")
-    changed = (F.col("update_dt") > m) | (F.col("update_dt").isNull() & (F.col("create_dt") > m))
-    return snap.filter(changed)
+    """Snapshot rows changed strictly after the high-water mark ``mark``."""
+    return source_snapshot(source, spec, batch_dt, after=mark)
 
 
 def never_extracted_rows(sources: dict[str, DataFrame], specs: dict[str, DimensionSpec]) -> DataFrame:
