@@ -112,7 +112,7 @@ def learn_votes(patterns: dict[tuple[int, ...], int], rounds: int = 200) -> tupl
     if more do; that start also fixes which of the two hidden classes is good.
     """
     total = sum(patterns.values())
-    rules = len(next(iter(patterns))) if patterns else 0
+    rules = len(next(iter(patterns), ()))
     good = {p: (0.95, 0.5, 0.05)[min(p.count(-1), 2)] for p in patterns}
     odds, added = 0.0, [{-1: 0.0, 0: 0.0, 1: 0.0} for _ in range(rules)]
     for _ in range(rounds if total else 0):
@@ -143,7 +143,7 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
 
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than half their words in repeated windows; they are never kept. The votes
-    are weighed on all other documents.
+    are weighed on all other documents; where there are none, ``quality`` is 0.
     """
     counts = text_counts(documents).withColumn(
         "base_failed", F.expr(f"n_words < {int(min_words)} or 100 * n_repeat_words > 50 * n_words")
@@ -153,6 +153,8 @@ def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
         counts.select("*", *(r.vote.alias(v) for r, v in zip(rules, votes, strict=True))), "rule-votes"
     )
     patterns = voted.filter(~F.col("base_failed")).groupBy(*votes).count().collect()
+    if not patterns:
+        return voted.withColumn("quality", F.lit(0.0)).withColumn("kept", F.lit(False))
     odds, added = learn_votes({tuple(r[:-1]): r[-1] for r in patterns})
     logit = F.lit(odds)
     for vote, add in zip(votes, added, strict=True):
