@@ -7,7 +7,7 @@ stays inside whole-stage code generation; nothing runs Python per row.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,13 +120,6 @@ def full_name(last: str = "last_name", first: str = "first_name", middle: str =
     return F.concat_ws(" ", F.col(last), F.col(first), F.col(middle))
 
 
-def wall_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00 on the wall clock, independent of any zone."""
-    t = col_or_name(ts)
-    days = F.datediff(F.to_date(t), F.lit(dt.date(1970, 1, 1))).cast("long")
-    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-
-
 def wall_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the wall clock, independent of any zone.
 
@@ -178,8 +171,3 @@ def with_time_buckets(
         targets.append(F.when(off <= F.lit(af), F.struct((F.col("_b0") - 1).alias("_b"), F.lit(False).alias("_home"))))
     copies = F.filter(F.array(*targets), lambda x: x.isNotNull())
     return rows.select("*", F.inline(copies)).drop("_b0")
-
-
-def null_safe_key(cols: Sequence[str]) -> Column:
-    """One comparable value for a group of columns in which NULL equals NULL."""
-    return F.struct(*[F.col(c) for c in cols])

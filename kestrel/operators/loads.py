@@ -26,6 +26,12 @@ def blacklist_refresh(stored: DataFrame, staged: DataFrame) -> DataFrame:
     return kept.join(new.select("passport_num"), "passport_num", "left_anti").unionByName(new)
 
 
+def stored_again(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Stored facts whose ``trans_id`` is among the staged transactions."""
+    ids = staged.select("trans_id").distinct()
+    return stored.select(*FACT_COLUMNS).join(ids, "trans_id", "left_semi")
+
+
 def append_facts(stored: DataFrame, staged: DataFrame, batch_dt: dt.date) -> DataFrame:
     """Staged transactions to store for ``batch_dt``, reloads of stored ids skipped.
 

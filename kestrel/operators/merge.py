@@ -91,7 +91,3 @@ def scd2_merge(history: DataFrame, staged: DataFrame, spec: DimensionSpec, batch
     versions = F.filter(F.array(old_version, new_version), lambda v: v.isNotNull())
     opened = joined.select(F.inline(versions))
     return closed.unionByName(opened)
-
-
-def empty_like(spark, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)

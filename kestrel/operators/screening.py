@@ -58,6 +58,11 @@ def enrich_point_in_time(
 
 def screen_all(enriched: DataFrame, facts: DataFrame, blacklist: DataFrame) -> DataFrame:
     """All five rules over the whole history with priority: ``trans_id, event_type, passport, fio``."""
+    return history_hits(enriched, facts, blacklist).select("trans_id", "event_type", "passport", "fio")
+
+
+def history_hits(enriched: DataFrame, facts: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Every fact some rule matches, whatever its day, as a report row without a report date."""
     bl = blacklist.select("passport_num", F.col("entry_dt").alias("_bl_dt"))
     city = fraud.multi_city(enriched).select("trans_id", F.lit(True).alias("_r4"))
     guess = fraud.amount_guessing(facts).select("trans_id", F.lit(True).alias("_r5"))
@@ -72,7 +77,14 @@ def screen_all(enriched: DataFrame, facts: DataFrame, blacklist: DataFrame) -> D
     return (
         rows.withColumn("event_type", label)
         .filter(F.col("event_type").isNotNull())
-        .select("trans_id", "event_type", F.col("passport_num").alias("passport"), "fio")
+        .select(
+            "trans_id",
+            F.col("trans_date").alias("event_dt"),
+            F.col("passport_num").alias("passport"),
+            "fio",
+            "phone",
+            "event_type",
+        )
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,13 @@ from kestrel.schemas import (
     ALL_DIMENSIONS,
     CARDS,
     CLIENTS,
-    DIMENSIONS_BY_NAME,
+    DimensionSpec,
     FACT_COLUMNS,
     SOURCE_DIMENSIONS,
     SOURCE_TABLE,
     TERMINALS,
 )
-from kestrel.session import input_fingerprint, new_run_id, shared_root
+from kestrel.session import new_run_id, new_work_dir, path_exists, shared_root, write_all
 from kestrel.sources import feeds as feed_io
 from kestrel.sources import source_tables
 
@@ -38,10 +39,10 @@ _LOCK = threading.RLock()
 _CACHE: dict[tuple[str, str, str], object] = {}
 
 
-def _cached(spark: SparkSession, folder: str, kind: str, build):
+def _cached(spark: SparkSession, folder: str, kind: str, build, anew: bool = False):
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), kind)
     with _LOCK:
-        if key not in _CACHE:
+        if anew or key not in _CACHE:
             _CACHE[key] = build()
         return _CACHE[key]
 
@@ -50,54 +51,33 @@ def inputs(spark: SparkSession, folder: str) -> feed_io.Inputs:
     return _cached(spark, folder, "inputs", lambda: feed_io.load_inputs(spark, folder))
 
 
-def _load_root(spark: SparkSession, folder: str, kind: str) -> str:
-    """Root of a load keyed by its inputs and code, shared by later sessions."""
-    import os
-
-    import kestrel
-
-    code = os.path.dirname(os.path.abspath(kestrel.__file__))
-    return f"{shared_root(spark)}/kestrel/{kind}-{input_fingerprint(spark, folder, [code])}"
-
-
-def _subfolders(spark: SparkSession, root: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory())
-
-
-def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
     """The warehouse after the nightly load replayed every batch date.
 
-    The load resumes from its batch log, so a complete load of the same
-    inputs by the same code is read as it stands and an interrupted one is
-    finished.
+    Each session loads its own, once per input folder. With ``root`` the
+    warehouse stored there is used instead, after loading the dates its batch
+    log doesn't name yet.
     """
 
     def build():
-        wh = Warehouse(spark, inputs(spark, folder), _load_root(spark, folder, "warehouse"))
+        wh = Warehouse(spark, inputs(spark, folder), root or new_work_dir(spark, "warehouse"))
         wh.replay()
         return wh
 
-    return _cached(spark, folder, "warehouse", build)
+    return _cached(spark, folder, "warehouse", build, anew=root is not None)
 
 
-def dimension_run(spark: SparkSession, folder: str) -> DimensionRun:
-    """Dimensions and blacklist merged date by date with their own failure rules."""
+def dimension_run(spark: SparkSession, folder: str, root: str | None = None) -> DimensionRun:
+    """Dimensions and blacklist merged date by date with their own failure rules.
+
+    ``root`` names a finished run to read instead of merging again.
+    """
 
     def build():
-        root = _load_root(spark, folder, "dimensions")
-        for sub in _subfolders(spark, root):
-            done = load_dimension_run(spark, sub)
-            if done is not None:
-                return done
-        # a root left by an unfinished run is never reused or cleared
-        return run_dimensions(spark, inputs(spark, folder), f"{root}/{new_run_id()}")
+        done = load_dimension_run(spark, root) if root else None
+        return done or run_dimensions(spark, inputs(spark, folder), root or new_work_dir(spark, "dimensions"))
 
-    return _cached(spark, folder, "dimensions", build)
+    return _cached(spark, folder, "dimensions", build, anew=root is not None)
 
 
 # ---- sources -----------------------------------------------------------------
@@ -130,7 +110,7 @@ def quarantine_bad_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _last_batch_date(spark: SparkSession, folder: str) -> dt.date:
-    return dimension_run(spark, folder).dates[-1]
+    return feed_io.usable_batch_dates(inputs(spark, folder)).agg(F.max("batch_dt")).first()[0]
 
 
 def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,19 +120,60 @@ def source_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _each_date(spark: SparkSession, folder: str, one_date) -> DataFrame:
+    """Rows of ``one_date(batch_dt)`` for every batch date, stamped with the date."""
+    parts = [one_date(d).withColumn("batch_dt", F.lit(d)) for d in dimension_run(spark, folder).dates]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def incremental_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Card rows staged for the last business date, after the mark the earlier dates left."""
+    """Card rows staged for each business date, after the mark the earlier dates left."""
+    return source_extract(spark, folder, CARDS)
+
+
+def source_extract(spark: SparkSession, folder: str, spec: DimensionSpec) -> DataFrame:
+    """Changed rows of one source for each business date, each source with its own mark."""
     run = dimension_run(spark, folder)
-    last = run.dates[-1]
-    return source_tables.incremental_extract(
-        inputs(spark, folder).bank_cards, CARDS, last, run.marks_before[last]["cards"]
+    source = inputs(spark, folder).source(SOURCE_TABLE[spec.name])
+    if not run.dates:
+        empty = source_tables.warehouse_rows(source, spec).limit(0)
+        return empty.select(F.lit(None).cast("date").alias("batch_dt"), "*")
+    rows = _each_date(
+        spark, folder, lambda d: source_tables.incremental_extract(source, spec, d, run.marks_before[d][spec.name])
     )
+    return rows.select("batch_dt", *spec.columns)
+
+
+STAGED_SETS = ("transactions", "terminals", "blacklist", *(d.name for d in SOURCE_DIMENSIONS))
 
 
 def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged transactions of every business date: each dated file's lines, duplicates kept."""
-    scanned = feed_io.scan_transactions_feed(inputs(spark, folder).txn_feed)
-    return scanned.filter(F.col("batch_dt").isNotNull()).select(*FACT_COLUMNS)
+    """Stage every business date's six sets and return all staged transactions.
+
+    Each set is written to a staging folder of its own that holds one partition
+    per date; a new call stages anew in a new folder. The others are read with
+    ``staged_set``.
+    """
+    return staged_set(spark, _staging(spark, folder), "transactions").select(*FACT_COLUMNS)
+
+
+def staged_set(spark: SparkSession, staging: str, name: str) -> DataFrame:
+    """One of ``STAGED_SETS`` as staged under the folder ``staging``, with its ``batch_dt``."""
+    return spark.read.parquet(f"{staging}/{name}")
+
+
+def _staging(spark: SparkSession, folder: str) -> str:
+    inp = inputs(spark, folder)
+    sets = {
+        "transactions": feed_io.scan_transactions_feed(inp.txn_feed),
+        "terminals": feed_io.scan_terminals_feed(inp.terminal_feed),
+        "blacklist": feed_io.scan_blacklist_feed(inp.blacklist_feed),
+    }
+    sets = {name: rows.filter(F.col("batch_dt").isNotNull()) for name, rows in sets.items()}
+    sets |= {spec.name: source_extract(spark, folder, spec) for spec in SOURCE_DIMENSIONS}
+    staging = new_work_dir(spark, "staging")
+    write_all({name: (lambda name=name: sets[name].write.parquet(f"{staging}/{name}")) for name in STAGED_SETS})
+    return staging
 
 
 def _sources(spark: SparkSession, folder: str) -> tuple[dict, dict]:
@@ -246,8 +267,7 @@ def blacklist_refresh(spark, folder):
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Staged keys that are NULL or repeated within a business date, per staged set."""
     inp = inputs(spark, folder)
-    run = dimension_run(spark, folder)
-    dates = spark.createDataFrame([(d,) for d in run.dates], "batch_dt date")
+    dates = feed_io.usable_batch_dates(inp)
     txn = feed_io.scan_transactions_feed(inp.txn_feed).filter(F.col("batch_dt").isNotNull())
     term = feed_io.scan_terminals_feed(inp.terminal_feed).filter(F.col("batch_dt").isNotNull())
     bl = feed_io.scan_blacklist_feed(inp.blacklist_feed).filter(F.col("batch_dt").isNotNull())
@@ -524,6 +544,80 @@ def card_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions(_facts(spark, folder).join(cities, "terminal", "left"))
 
 
+def terminal_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of each terminal's activity and the most cards it saw within ten minutes."""
+    from kestrel.operators.sessions import terminal_sessions as sessions
+
+    return sessions(_facts(spark, folder))
+
+
+def card_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What each fact's card had done in the last minutes, hour and week before it."""
+    from kestrel.operators.velocity import card_velocity
+
+    return card_velocity(_facts(spark, folder))
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals where cards were used before their first confirmed fraud."""
+    from kestrel.operators.velocity import common_purchase_points as points
+
+    return points(_facts(spark, folder), inputs(spark, folder).case_outcomes)
+
+
+# ---- after the loads -------------------------------------------------------------
+
+
+def _added_once(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """Add rows whose ``trans_id`` the folder ``store`` lacks, and return all it holds."""
+    if path_exists(spark, store):
+        rows = rows.join(spark.read.parquet(store).select("trans_id"), "trans_id", "left_anti")
+    rows.write.mode("append").parquet(store)
+    return spark.read.parquet(store)
+
+
+def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered transactions of each date against those stored, sent again, refused and lost."""
+    from kestrel.operators.recovery import reconcile_loads as reconcile
+
+    wh = warehouse(spark, folder)
+    return reconcile(wh.txn.filter(F.col("batch_dt").isNotNull()), wh.facts(), wh.batch_log())
+
+
+def recover_failed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every transaction of the dates that failed and store the good ones.
+
+    Recovered facts go to a folder beside the warehouse, once however often this
+    runs; the others stay in the returned rows, each with its reason.
+    """
+    from kestrel.operators.recovery import judge_refused
+
+    wh = warehouse(spark, folder)
+    failed = [d for d, (passed, _) in wh.state().judged.items() if not passed]
+    refused = wh.txn.filter(F.col("file_name").isin([f for d in failed for f in wh.files_by_date()[d]]))
+    judged_at = new_work_dir(spark, "refused")
+    rows = judge_refused(refused, wh.facts(), scd1_cards(spark, folder), scd1_terminals(spark, folder))
+    rows.write.partitionBy("outcome").parquet(judged_at)
+    judged = spark.read.schema(rows.schema).parquet(judged_at)
+    store = _cached(spark, folder, "recovered", lambda: new_work_dir(spark, "recovered"))
+    _added_once(spark, store, judged.filter("outcome = 'recovered'").select(*FACT_COLUMNS, "batch_dt"))
+    return judged
+
+
+def report_missed_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits the nightly screening couldn't see, such as transactions delivered after their day.
+
+    They are added to a supplement of the report, once however often this runs.
+    """
+    from kestrel.operators.recovery import missed_hits
+    from kestrel.operators.screening import history_hits
+
+    hits = history_hits(enriched(spark, folder), _facts(spark, folder), blacklist_refresh(spark, folder))
+    missed = missed_hits(hits, _report(spark, folder), _last_batch_date(spark, folder))
+    store = _cached(spark, folder, "report-supplement", lambda: new_work_dir(spark, "report-supplement"))
+    return _added_once(spark, store, missed)
+
+
 def shared_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     from kestrel.operators.identity import connected_components
 
@@ -561,19 +655,24 @@ def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     from kestrel.plans.warehouse import Interrupted
 
     clean = warehouse(spark, folder)
-    dates = clean.batch_dates()
-    stop_at = dates[len(dates) // 2]
-
-    def interrupt(d, step):
-        if d == stop_at and step == "facts":
+    passed = [d for d, _ in clean.state().committed]
+    if not passed:
+        return clean.report()
+    stop_at = passed[len(passed) // 2]
+
+    def interrupt(d, table):
+        # the other tables of the date are written, its report is not
+        if d == stop_at and table == "facts":
             raise Interrupted(f"stopped during the writes of {d}")
 
-    root = f"{shared_root(spark)}/kestrel/restart-{new_run_id()}"
+    root = new_work_dir(spark, "restart")
     first = Warehouse(spark, inputs(spark, folder), root)
     try:
         first.replay(interrupt=interrupt)
     except Interrupted:
         pass
+    else:
+        raise AssertionError(f"the load was not stopped at {stop_at}")
     resumed = Warehouse(spark, inputs(spark, folder), root)
     resumed.replay()
     compare_warehouses(clean, resumed)

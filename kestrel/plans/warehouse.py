@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from kestrel.functions.columns import change_time
 from kestrel.operators.constraints import check_foreign_key, check_primary_key
 from kestrel.operators.fraud import enrich_transactions, new_report_rows, report_hits
-from kestrel.operators.loads import append_facts, blacklist_refresh, conflicting_facts
+from kestrel.operators.loads import append_facts, blacklist_refresh, conflicting_facts, stored_again
 from kestrel.operators.merge import scd1_merge, scd2_merge
 from kestrel.schemas import (
     ACCOUNTS,
@@ -45,9 +45,11 @@ from kestrel.schemas import (
     dimension_schema,
     history_schema,
 )
-from kestrel.session import new_run_id, write_all
+from kestrel.session import new_run_id, path_exists, write_all
 from kestrel.sources.feeds import (
     Inputs,
+    dated_file_batches,
+    feed_file_names,
     scan_blacklist_feed,
     scan_terminals_feed,
     scan_transactions_feed,
@@ -144,17 +146,12 @@ class Warehouse:
         self.terminal_rows = scan_terminals_feed(inputs.terminal_feed)
         self.blacklist_rows = scan_blacklist_feed(inputs.blacklist_feed)
         self._static: dict[dt.date, set[str]] = {}
+        self._files: dict[dt.date, list[str]] | None = None
 
     # ---- paths and reads -------------------------------------------------
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def read_table(self, name: str, state: LoadState) -> DataFrame:
         path = state.tables.get(name)
         if path is None:
@@ -162,17 +159,16 @@ class Warehouse:
         return self.spark.read.schema(table_schema(name)).parquet(path)
 
     def _committed_filter(self, runs: list[tuple[dt.date, str]], date_col: str) -> F.Column:
-        cond = F.lit(False)
-        for d, r in runs:
-            cond = cond | ((F.col(date_col) == F.lit(d)) & (F.col("run") == F.lit(r)))
-        return cond
+        """True for partitions the log names; one set lookup, however many dates there are."""
+        folder = F.concat_ws("/", F.col(date_col).cast("string"), F.col("run"))
+        return folder.isin([f"{d.isoformat()}/{r}" for d, r in runs])
 
     def read_facts(
         self, runs: list[tuple[dt.date, str]], days: tuple[dt.date, dt.date] | None = None
     ) -> DataFrame:
         """Committed facts; ``days`` prunes to transaction-day partitions in a range."""
         root = self.path("facts")
-        if not runs or not self._exists(root):
+        if not runs or not path_exists(self.spark, root):
             return self.spark.createDataFrame([], FACT_STORE_SCHEMA).drop("trans_day", "run")
         df = self.spark.read.schema(FACT_STORE_SCHEMA).option("basePath", root).parquet(root)
         df = df.filter(self._committed_filter(runs, "batch_dt"))
@@ -182,14 +178,14 @@ class Warehouse:
 
     def read_report(self, runs: list[tuple[dt.date, str]]) -> DataFrame:
         root = self.path("report")
-        if not runs or not self._exists(root):
+        if not runs or not path_exists(self.spark, root):
             return self.spark.createDataFrame([], REPORT_SCHEMA)
         df = self.spark.read.schema(REPORT_STORE_SCHEMA).option("basePath", root).parquet(root)
         return df.filter(self._committed_filter(runs, "report_dt")).select(*REPORT_COLUMNS)
 
     def read_log(self) -> DataFrame:
         root = self.path("batch_log")
-        if not self._exists(root):
+        if not path_exists(self.spark, root):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).option("basePath", root).parquet(root)
 
@@ -245,13 +241,23 @@ class Warehouse:
             found.setdefault(r["batch_dt"], set()).add(r["reason"])
         return found
 
+    def files_by_date(self) -> dict[dt.date, list[str]]:
+        """Names of the delivered files of every usable batch date."""
+        if self._files is None:
+            found: dict[dt.date, list[str]] = {}
+            for r in dated_file_batches(feed_file_names(self.inputs)).filter("batch_dt is not null").collect():
+                found.setdefault(r["batch_dt"], []).append(r["file_name"])
+            self._files = found
+        return self._files
+
     def batch_dates(self) -> list[dt.date]:
         """Every usable batch date, ascending (never in listing order)."""
-        return sorted(r["batch_dt"] for r in usable_batch_dates(self.inputs).collect())
+        return sorted(self.files_by_date())
 
     # ---- one date --------------------------------------------------------
     def stage(self, batch_dt: dt.date, state: LoadState) -> Staged:
-        on = F.col("batch_dt") == F.lit(batch_dt)
+        # file names, unlike the date computed from them, can be pushed down to the scan
+        on = F.col("file_name").isin(sorted(self.files_by_date().get(batch_dt, [])))
         extracts = {}
         for spec in SOURCE_DIMENSIONS:
             src = self.inputs.source(SOURCE_TABLE[spec.name])
@@ -287,11 +293,14 @@ class Warehouse:
         out["blacklist"] = blacklist_refresh(self.read_table("blacklist", state), staged.blacklist)
         return out
 
-    def judge(self, staged: Staged, state: LoadState, merged: dict[str, DataFrame]) -> tuple[dict, list[str]]:
+    def judge(
+        self, staged: Staged, known: DataFrame, merged: dict[str, DataFrame]
+    ) -> tuple[dict, list[str]]:
         """Staged-set statistics and the date-dependent failure reasons, in one job.
 
         Unknown references are judged against the dimensions as merged with
-        this date's rows; conflicting facts against the stored facts.
+        this date's rows; conflicting facts against ``known``, the stored facts
+        whose ids were staged again.
         """
         cards, terms = merged[scd1_table(CARDS)], merged[scd1_table(TERMINALS)]
         accounts, clients = merged[scd1_table(ACCOUNTS)], merged[scd1_table(CLIENTS)]
@@ -300,7 +309,7 @@ class Warehouse:
             ("unknown_reference", check_foreign_key(staged.transactions, "terminal", terms, "terminal_id")),
             ("unknown_reference", check_foreign_key(cards, "account_num", accounts, "account_num")),
             ("unknown_reference", check_foreign_key(accounts, "client", clients, "client_id")),
-            ("conflicting_fact", conflicting_facts(self.read_facts(state.committed), staged.transactions)),
+            ("conflicting_fact", conflicting_facts(known, staged.transactions)),
         ]
         rows = self._stat_rows(staged)
         for reason, df in checks:
@@ -334,10 +343,31 @@ class Warehouse:
         run: str,
         interrupt: Callable[[dt.date, str], None] | None = None,
     ) -> tuple[BatchResult, LoadState]:
-        """Stage, validate and, when the date passes, write it and its report."""
+        """Stage, validate and, when the date passes, write it and its report.
+
+        ``interrupt`` is called with the date and a table's name right before
+        that table is written; what it raises stops the load there.
+        """
         staged = self.stage(batch_dt, state)
         merged = self.merged(staged, state)
-        stats, found = self.judge(staged, state, merged)
+        # stored facts are read once a date; only the few delivered again are kept
+        known = stored_again(self.read_facts(state.committed), staged.transactions).persist()
+        try:
+            return self._run_staged(staged, known, merged, state, run, interrupt)
+        finally:
+            known.unpersist()
+
+    def _run_staged(
+        self,
+        staged: Staged,
+        known: DataFrame,
+        merged: dict[str, DataFrame],
+        state: LoadState,
+        run: str,
+        interrupt: Callable[[dt.date, str], None] | None,
+    ) -> tuple[BatchResult, LoadState]:
+        batch_dt = staged.batch_dt
+        stats, found = self.judge(staged, known, merged)
         found = set(found) | self._static.get(batch_dt, set())
         reasons = [r for r in REASONS if r in found]
         if reasons:
@@ -362,8 +392,7 @@ class Warehouse:
             path = self.path("dims", name, f"batch_dt={batch_dt.isoformat()}", f"run={run}")
             jobs[name] = lambda df=df, path=path: df.write.parquet(path)
             tables[name] = path
-        stored = self.read_facts(state.committed)
-        new_facts = append_facts(stored, staged.transactions, batch_dt)
+        new_facts = append_facts(known, staged.transactions, batch_dt)
         jobs["facts"] = lambda: (
             new_facts.withColumn("trans_day", F.to_date("trans_date"))
             .withColumn("run", F.lit(run))
@@ -371,9 +400,12 @@ class Warehouse:
             .partitionBy("trans_day", "batch_dt", "run")
             .parquet(self.path("facts"))
         )
-        write_all(jobs)
-        for name in jobs:
+
+        def write(name: str) -> None:
             step(name)
+            jobs[name]()
+
+        write_all({name: (lambda name=name: write(name)) for name in jobs})
         visible = state.committed + [(batch_dt, run)]
         after = LoadState(state.marks, tables, visible)
         one = dt.timedelta(days=1)
@@ -393,7 +425,7 @@ class Warehouse:
             .partitionBy("report_dt", "run")
             .parquet(self.path("report"))
         )
-        step("report")
+        step("log")
         marks = dict(state.marks)
         for spec in SOURCE_DIMENSIONS:
             n, c = stats[spec.name]
@@ -430,9 +462,6 @@ class Warehouse:
     def report(self) -> DataFrame:
         return self.read_report(self.recorded_state().committed)
 
-    def report_added(self, batch_dt: dt.date) -> DataFrame:
-        return self.report().filter(F.col("report_dt") == F.lit(batch_dt))
-
     def batch_log(self) -> DataFrame:
         return self.read_log().select("batch_dt", "passed", "reasons")
 

@@ -31,6 +31,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/kestrel/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_all(writes: dict[str, "object"], max_workers: int = 8) -> None:
     """Run independent DataFrame writes as concurrent Spark jobs.
 
@@ -48,29 +53,5 @@ def write_all(writes: dict[str, "object"], max_workers: int = 8) -> None:
             f.result()
 
 
-def input_fingerprint(spark: SparkSession, folder: str, code_paths: list[str]) -> str:
-    """Digest of the input files' names, sizes and times plus the job code.
-
-    A load keyed by this digest can be resumed, or reused once complete, by a
-    later session over the same inputs and code; any change gives a new key.
-    """
-    import hashlib
-    import os
-
-    h = hashlib.sha256(folder.rstrip("/").encode())
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-        h.update(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}".encode())
-    for root in code_paths:
-        for dirpath, _, names in sorted(os.walk(root)):
-            for n in sorted(names):
-                if n.endswith(".py"):
-                    with open(os.path.join(dirpath, n), "rb") as f:
-                        h.update(f.read())
-    return h.hexdigest()[:16]
-
-
 def new_run_id() -> str:
     return "r" + uuid.uuid4().hex[:12]
