@@ -440,11 +440,11 @@ class Warehouse:
         """Run every batch date not yet judged, oldest first, resuming from the log."""
         state = self.recorded_state()
         run = new_run_id()
-        self._static = self.static_reasons()
         results = []
-        for d in self.batch_dates():
-            if d in state.judged:
-                continue
+        pending = [d for d in self.batch_dates() if d not in state.judged]
+        if pending:
+            self._static = self.static_reasons()
+        for d in pending:
             res, state = self.run_date(d, state, run, interrupt)
             results.append(res)
         return results

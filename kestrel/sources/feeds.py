@@ -83,12 +83,13 @@ def route_feed_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_transactions_feed(txn_feed: DataFrame) -> DataFrame:
+def scan_transactions_feed(txn_feed: DataFrame, *keep: str) -> DataFrame:
     """Typed staged transactions, one per delivered line, with a validity flag.
 
     Identifiers stay text (leading zeros kept); amounts use a decimal comma or
     point; empty strings become NULL. ``is_valid`` is false when a delivered
     time or a non-blank amount cannot be read; the failed column is NULL.
+    Columns named in ``keep`` are carried along.
     """
     return txn_feed.select(
         "file_name",
@@ -101,6 +102,7 @@ def scan_transactions_feed(txn_feed: DataFrame) -> DataFrame:
         empty_to_null("oper_result").alias("oper_result"),
         empty_to_null("terminal").alias("terminal"),
         (~trans_date_is_bad("transaction_date") & ~amount_is_bad("amount")).alias("is_valid"),
+        *keep,
     )
 
 

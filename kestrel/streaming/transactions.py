@@ -10,16 +10,15 @@ are append-only folders.
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kestrel.functions.columns import wall_micros
+from kestrel.functions.columns import hour_start, micros, wall_micros
 from kestrel.operators import fraud
 from kestrel.schemas import FACT_COLUMNS, FACT_SCHEMA
 from kestrel.sources.feeds import scan_transactions_feed
@@ -41,13 +40,15 @@ TXN_FEED_SCHEMA = T.StructType(
 )
 
 
-def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Valid typed transactions from the inbox as a stream, one file per micro-batch."""
-    reader = spark.readStream.schema(TXN_FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    raw = reader.parquet(f"{inbox.rstrip('/')}/*")
-    return scan_transactions_feed(raw).filter(F.col("is_valid")).drop("is_valid")
+def inbox_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """Delivered transaction rows as a stream, one file per micro-batch."""
+    reader = spark.readStream.schema(TXN_FEED_SCHEMA).option("maxFilesPerTrigger", 1)
+    return reader.parquet(f"{inbox.rstrip('/')}/*")
+
+
+def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    """Valid typed transactions from the inbox as a stream."""
+    return scan_transactions_feed(inbox_stream(spark, inbox)).filter(F.col("is_valid")).drop("is_valid")
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
@@ -67,65 +68,64 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-# ---- exactly-once fact sink with a conflicts side output ----------------------------
+# ---- sinks written once per epoch ----------------------------------------------------
+
+
+def write_epoch(rows: DataFrame, sink: str, epoch: int) -> None:
+    """Write a micro-batch under ``sink`` so that a repeated attempt adds nothing.
+
+    Every attempt has a folder of its own, so what a crash left half-written is
+    never in the way; ``read_sink`` takes one finished attempt per epoch.
+    """
+    rows.write.parquet(f"{sink}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+
+
+def read_sink(spark: SparkSession, sink: str, schema: T.StructType | str = FACT_SCHEMA) -> DataFrame:
+    """All rows of a sink of ``write_epoch``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/epoch=*/attempt=*/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = {}
+    for status in fs.globStatus(marker) or []:
+        attempt = status.getPath().getParent()
+        finished[attempt.getParent().getName()] = attempt.toString()
+    if not finished:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*finished.values())
 
-_DEDUP_OUT = T.StructType(FACT_SCHEMA.fields + [T.StructField("kind", T.StringType())])
-_DEDUP_STATE = T.StructType([T.StructField("first", T.StringType())])
-
-
-def _values_key(row: pd.Series) -> str:
-    return json.dumps([None if pd.isna(row[c]) else str(row[c]) for c in FACT_COLUMNS[1:]])
-
-
-def _first_arrival(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per transaction id: pass the first arrival, flag later rows that differ from it."""
-    first = state.get[0] if state.exists else None
-    out = []
-    for pdf in pdfs:
-        pdf = pdf.sort_values(["file_name"] + FACT_COLUMNS[1:], kind="stable", na_position="last")
-        for _, row in pdf.iterrows():
-            values = _values_key(row)
-            if first is None:
-                first, kind = values, "kept"
-            elif values != first:
-                kind = "conflict"
-            else:
-                continue
-            out.append({**{c: row[c] for c in FACT_COLUMNS}, "kind": kind})
-    state.update((first,))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in _DEDUP_OUT.fields])
-
-
-def _idempotent_batch_writer(sink: str, conflicts: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        jvm = spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{sink}/epoch={batch_id}/_SUCCESS")
-        fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(marker):
-            return  # this epoch was written before a restart; writing again would duplicate it
-        batch.persist()
-        batch.filter(F.col("kind") == "conflict").drop("kind").write.parquet(f"{conflicts}/epoch={batch_id}")
-        batch.filter(F.col("kind") == "kept").drop("kind").write.parquet(f"{sink}/epoch={batch_id}")
-        batch.unpersist()
 
-    return write
+# ---- exactly-once fact sink with a conflicts side output ----------------------------
 
 
 def dedup_to_sink(spark: SparkSession, inbox: str, sink: str, conflicts: str, checkpoint: str) -> None:
     """Write each transaction id's first arrival to ``sink`` exactly once.
 
-    The first values of every id live in checkpointed per-key state; later
-    rows with another value go to ``conflicts``. Each epoch's output folder is
-    written at most once, so a replayed epoch after a restart adds nothing.
+    The first arrival of every id is a running minimum in checkpointed state:
+    by the file's arrival, then by values where a file repeats an id. Later
+    rows with other values go to ``conflicts``.
     """
-    rows = read_inbox(spark, inbox).select("file_name", *FACT_COLUMNS)
-    tagged = rows.groupBy("trans_id").applyInPandasWithState(
-        _first_arrival, _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
+    arrival = [F.col("_metadata.file_modification_time").alias("at"), F.col("_metadata.file_path").alias("file")]
+    raw = inbox_stream(spark, inbox).select("*", F.struct(*arrival).alias("_arrival"))
+    rows = scan_transactions_feed(raw, "_arrival").filter("is_valid")
+    firsts = rows.groupBy("trans_id").agg(
+        F.min(F.struct("_arrival", *FACT_COLUMNS[1:])).alias("first"), F.max("_arrival").alias("last")
     )
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        new = batch.filter(F.col("first._arrival") == F.col("last"))
+        write_epoch(new.select("trans_id", *[f"first.{c}" for c in FACT_COLUMNS[1:]]), sink, epoch)
+        files = [unquote(r["file"]) for r in batch.select("last.file").distinct().collect()]
+        if files:
+            again = batch.sparkSession.read.schema(TXN_FEED_SCHEMA).parquet(*files)
+            again = scan_transactions_feed(again).filter("is_valid").select(*FACT_COLUMNS).distinct()
+            values = F.struct(*FACT_COLUMNS[1:])
+            first = batch.select("trans_id", F.struct(*[f"first.{c}" for c in FACT_COLUMNS[1:]]).alias("_first"))
+            write_epoch(again.join(first, "trans_id").filter(values != F.col("_first")).drop("_first"), conflicts, epoch)
+        batch.unpersist()
+
     q = (
-        tagged.writeStream.foreachBatch(_idempotent_batch_writer(sink, conflicts))
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -133,15 +133,6 @@ def dedup_to_sink(spark: SparkSession, inbox: str, sink: str, conflicts: str, ch
     run_to_end(q)
 
 
-def read_sink(spark: SparkSession, sink: str, schema: T.StructType = FACT_SCHEMA) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(sink)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(sink)
-    return df.drop("epoch") if "epoch" in df.columns else df
-
-
 # ---- tumbling hourly counts --------------------------------------------------------
 
 HOURLY_SCHEMA = "terminal string, window_start timestamp_ntz, n_txn bigint, n_reject bigint, amt_total decimal(28,2)"
@@ -155,7 +146,7 @@ def terminal_hourly_counts(spark: SparkSession, inbox: str, sink: str, checkpoin
         .withWatermark("_event", delay)
         .groupBy("terminal", F.window("_event", "1 hour"))
         .agg(
-            F.min(F.date_trunc("hour", "trans_date").cast("timestamp_ntz")).alias("window_start"),
+            F.min(hour_start("trans_date")).alias("window_start"),
             F.count(F.lit(1)).alias("n_txn"),
             F.count(F.when(F.col("oper_result") == "REJECT", 1)).alias("n_reject"),
             F.sum("amt").alias("amt_total"),
@@ -253,72 +244,82 @@ def blacklist_hits_stream(
     run_to_end(q)
 
 
-# ---- rule alerts over accepted rows ------------------------------------------------
+# ---- rule alerts --------------------------------------------------------------------
 
 
-class AlertDrain:
-    """Rule alerts over the rows a stream has accepted so far.
+def alerts_to_sink(
+    rows: DataFrame,
+    key: str,
+    rule: Callable[[DataFrame], DataFrame],
+    lateness: dt.timedelta,
+    before: dt.timedelta,
+    after: dt.timedelta,
+    sink: str,
+    checkpoint: str,
+    width: dt.timedelta = dt.timedelta(hours=2),
+) -> None:
+    """Apply a fraud rule to a stream and write each alert once, when it is final.
 
-    Each micro-batch drops rows older than ``lateness`` before the greatest
-    event time of earlier micro-batches and ids already accepted, appends the
-    rest to the accepted-rows table, re-evaluates the rule over the time slice
-    the new rows can affect, and appends alerts not emitted before. Accepted
-    rows and alerts are folders keyed by epoch, written at most once each, so
-    the drain is idempotent across restarts.
+    Rows more than ``lateness`` behind the newest are dropped, repeated ids too.
+    The rest gather per ``key`` in windows that overlap by what the rule sees
+    ``before`` and ``after`` a row. Once no accepted row can still reach a window,
+    the rule judges it and its state expires; so no later row disproves an alert.
     """
+    # Spark drops rows at the watermark itself; a row exactly at the limit is still accepted
+    delay = f"{int(lateness.total_seconds() * 1000) + 1} milliseconds"
+    columns = rows.columns
+
+    def interval(span: dt.timedelta) -> str:
+        return f"{int(span.total_seconds())} seconds"
+
+    start = interval((width - before) % width)
+    span = F.window("_event", interval(before + width + after), interval(width), start)
+    windows = (
+        with_event_time(rows.filter(F.col("trans_date").isNotNull()))
+        .withWatermark("_event", delay)
+        .dropDuplicatesWithinWatermark(["trans_id"])
+        .groupBy(F.col(key).alias("_key"), span)
+        .agg(F.collect_list(F.struct(*columns)).alias("_rows"))
+    )
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        first = F.unix_micros("window.start") + micros(before)
+        rows = batch.select("_key", first.alias("_first"), F.inline("_rows"))
+        # windows share rows, so the rule must see each as a key of its own
+        own = F.concat_ws("/", F.col("_first"), F.col("_key"))
+        hits = rule(rows.withColumn(key, own)).withColumn(key, F.col("_key"))
+        home = wall_micros("trans_date") - F.col("_first")
+        write_epoch(hits.filter((home >= 0) & (home < micros(width))).select(*columns), sink, epoch)
 
-    def __init__(self, root: str, rule, reach: dt.timedelta, lateness: dt.timedelta, alert_schema: str,
-                 prepare=None):
-        self.root = root.rstrip("/")
-        self.rule = rule
-        self.reach = reach
-        self.lateness = lateness
-        self.alert_schema = alert_schema
-        self.prepare = prepare or (lambda df: df)
-
-    def _exists(self, spark, path) -> bool:
-        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-    def accepted(self, spark) -> DataFrame:
-        return read_sink(spark, f"{self.root}/accepted")
-
-    def alerts(self, spark) -> DataFrame:
-        schema = T._parse_datatype_string(self.alert_schema)
-        return read_sink(spark, f"{self.root}/alerts", schema)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self._exists(spark, f"{self.root}/alerts/epoch={batch_id}/_SUCCESS"):
-            return
-        acc_path = f"{self.root}/accepted/epoch={batch_id}"
-        seen = self.accepted(spark)
-        if not self._exists(spark, f"{acc_path}/_SUCCESS"):
-            high = seen.agg(F.max("trans_date")).first()[0]
-            rows = batch.select(*FACT_COLUMNS)
-            if high is not None:
-                rows = rows.filter(F.col("trans_date") >= F.lit(high - self.lateness))
-            first = rows.groupBy("trans_id").agg(F.min_by(F.struct(*FACT_COLUMNS), F.struct(*FACT_COLUMNS[1:])).alias("r"))
-            fresh = first.select("r.*").join(seen.select("trans_id"), "trans_id", "left_anti")
-            fresh.write.parquet(acc_path)
-        new = read_sink(spark, acc_path)
-        span = new.agg(F.min("trans_date"), F.max("trans_date")).first()
-        if span[0] is None:
-            spark.createDataFrame([], self.alert_schema).write.parquet(f"{self.root}/alerts/epoch={batch_id}")
-            return
-        lo, hi = span[0] - 2 * self.reach, span[1] + 2 * self.reach
-        window_rows = self.accepted(spark).filter(F.col("trans_date").between(F.lit(lo), F.lit(hi)))
-        hits = self.rule(self.prepare(window_rows))
-        fresh_alerts = hits.join(self.alerts(spark).select("trans_id"), "trans_id", "left_anti")
-        fresh_alerts.write.parquet(f"{self.root}/alerts/epoch={batch_id}")
-
-
-def drain_alerts(spark: SparkSession, inbox: str, drain: AlertDrain, checkpoint: str) -> None:
     q = (
-        read_inbox(spark, inbox)
-        .writeStream.foreachBatch(drain)
+        windows.writeStream.outputMode("append")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(q)
+
+
+def amount_guessing_alerts(spark: SparkSession, inbox: str, sink: str, checkpoint: str) -> None:
+    """Amount-guessing chains among card operations at most an hour late."""
+    limit = dt.timedelta(minutes=20)
+    rows = read_inbox(spark, inbox).select(*FACT_COLUMNS)
+    alerts_to_sink(
+        rows, "card_num", fraud.amount_guessing, dt.timedelta(hours=1), limit, dt.timedelta(0), sink, checkpoint
+    )
+
+
+def multi_city_alerts(
+    spark: SparkSession, inbox: str, profiles: DataFrame, terminals: DataFrame, sink: str, checkpoint: str
+) -> None:
+    """Clients in two cities within an hour, among transactions at most a day late."""
+    cities = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city")
+    rows = (
+        read_inbox(spark, inbox)
+        .join(profiles.select("card_num", "client_id"), "card_num", "left")
+        .join(cities, "terminal", "left")
+        .select("trans_id", "client_id", "trans_date", "terminal_city")
+    )
+    hour = dt.timedelta(hours=1)
+    alerts_to_sink(rows, "client_id", fraud.multi_city, dt.timedelta(days=1), hour, hour, sink, checkpoint)
