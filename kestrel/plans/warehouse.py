@@ -6,7 +6,7 @@ run that made it, so nothing is ever overwritten or removed)::
     dims/<table>/batch_dt=D/run=R      current dimensions and histories, blacklist
     facts/trans_day=T/batch_dt=D/run=R transactions, by transaction day and batch
     report/report_dt=D/run=R           fraud report rows added by batch D
-    batch_log/batch_dt=D/run=R         one row per judged date, written last
+    batch_log/batch_dt=D/run=R         one row per judgement of a date, written last
 
 The batch-log row is the commit: readers see only the folders of the run the
 log names for each date, so a date interrupted part-way leaves no visible
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("reasons", T.ArrayType(T.StringType())),
         T.StructField("marks", T.MapType(T.StringType(), T.TimestampNTZType())),
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("files", T.ArrayType(T.StringType())),
+        T.StructField("seq", T.LongType()),
         T.StructField("batch_dt", T.DateType()),
         T.StructField("run", T.StringType()),
     ]
@@ -129,6 +131,21 @@ class LoadState:
     tables: dict[str, str] = field(default_factory=dict)
     committed: list[tuple[dt.date, str]] = field(default_factory=list)
     judged: dict[dt.date, tuple[bool, list[str]]] = field(default_factory=dict)
+    # delivered files some date was judged with, and those whose rows are stored
+    seen: frozenset[str] = frozenset()
+    loaded: frozenset[str] = frozenset()
+    judgements: int = 0
+
+    def after(self, batch_dt: dt.date, passed: bool, reasons: list[str], files: list[str], **changes) -> LoadState:
+        """The state once a date was judged with ``files``."""
+        return replace(
+            self,
+            judged={**self.judged, batch_dt: (passed, reasons)},
+            seen=self.seen | set(files),
+            loaded=self.loaded | set(files if passed else []),
+            judgements=self.judgements + 1,
+            **changes,
+        )
 
 
 class Interrupted(RuntimeError):
@@ -192,28 +209,35 @@ class Warehouse:
     def recorded_state(self) -> LoadState:
         """State after the last judged date, rebuilt from the batch log."""
         state = LoadState(marks={d.name: None for d in SOURCE_DIMENSIONS})
-        rows = sorted(self.read_log().collect(), key=lambda r: r["batch_dt"])
-        for r in rows:
-            state.judged[r["batch_dt"]] = (r["passed"], list(r["reasons"] or []))
+        for r in sorted(self.read_log().collect(), key=lambda r: r["seq"]):
+            changes = {}
             if r["passed"]:
-                state.committed.append((r["batch_dt"], r["run"]))
-                state.marks = dict(r["marks"] or {})
-                state.tables = dict(r["tables"] or {})
+                changes = {
+                    "committed": [*state.committed, (r["batch_dt"], r["run"])],
+                    "marks": dict(r["marks"] or {}),
+                    "tables": dict(r["tables"] or {}),
+                }
+            state = state.after(r["batch_dt"], r["passed"], list(r["reasons"]), list(r["files"]), **changes)
         for d in SOURCE_DIMENSIONS:
             state.marks.setdefault(d.name, None)
         return state
 
-    def static_reasons(self) -> dict[dt.date, set[str]]:
+    def waiting_files(self, batch_dt: dt.date, state: LoadState) -> list[str]:
+        """Files of a date whose rows aren't stored: new ones, and those of a failed attempt."""
+        return sorted(set(self.files_by_date().get(batch_dt, [])) - state.loaded)
+
+    def static_reasons(self, files: list[str]) -> dict[dt.date, set[str]]:
         """Reasons that depend only on the staged rows, for every date in one job.
 
         Duplicate keys of the feeds and of the full source snapshots, and
         unreadable transaction rows, do not depend on earlier batches, so they
-        are judged set-wise instead of once per date.
+        are judged set-wise instead of once per date. Of the feeds, only
+        ``files`` are read.
         """
         from kestrel.operators.quality import primary_key_violations_by_date
 
         dates = usable_batch_dates(self.inputs)
-        dated = F.col("batch_dt").isNotNull()
+        dated = F.col("file_name").isin(files)
 
         def dups(df: DataFrame, key: str) -> DataFrame:
             return (
@@ -257,7 +281,7 @@ class Warehouse:
     # ---- one date --------------------------------------------------------
     def stage(self, batch_dt: dt.date, state: LoadState) -> Staged:
         # file names, unlike the date computed from them, can be pushed down to the scan
-        on = F.col("file_name").isin(sorted(self.files_by_date().get(batch_dt, [])))
+        on = F.col("file_name").isin(self.waiting_files(batch_dt, state))
         extracts = {}
         for spec in SOURCE_DIMENSIONS:
             src = self.inputs.source(SOURCE_TABLE[spec.name])
@@ -283,14 +307,28 @@ class Warehouse:
         return parts
 
     def merged(self, staged: Staged, state: LoadState) -> dict[str, DataFrame]:
-        """Every table merged with this date's staged rows, not yet written."""
+        """Every table merged with this date's staged rows, not yet written.
+
+        Files that arrive after a later date was loaded only add terminals and
+        passports still unknown; what the later date said stays.
+        """
         d = staged.batch_dt
+        newest = max([d, *(done for done, _ in state.committed)])
+        if d < newest:
+            d = newest
+            terminals = self.read_table(scd1_table(TERMINALS), state).select("terminal_id")
+            listed = self.read_table("blacklist", state)
+            staged = replace(staged, terminals=staged.terminals.join(terminals, "terminal_id", "left_anti"))
+            added = staged.blacklist.join(listed.select("passport_num"), "passport_num", "left_anti")
+            blacklist = listed.unionByName(added)
+        else:
+            blacklist = blacklist_refresh(self.read_table("blacklist", state), staged.blacklist)
         out: dict[str, DataFrame] = {}
         for spec in ALL_DIMENSIONS:
             rows = staged.terminals if spec is TERMINALS else staged.extracts[spec.name]
             out[scd1_table(spec)] = scd1_merge(self.read_table(scd1_table(spec), state), rows, spec, d)
             out[scd2_table(spec)] = scd2_merge(self.read_table(scd2_table(spec), state), rows, spec, d)
-        out["blacklist"] = blacklist_refresh(self.read_table("blacklist", state), staged.blacklist)
+        out["blacklist"] = blacklist
         return out
 
     def judge(
@@ -329,9 +367,10 @@ class Warehouse:
         reasons = {r["name"] for r in got if r["kind"] == "reason"}
         return stats, sorted(reasons)
 
-    def _write_log(self, batch_dt, run, passed, reasons, marks, tables) -> None:
-        row = [(passed, reasons, marks, tables)]
-        schema = T.StructType(LOG_SCHEMA.fields[:4])
+    def _write_log(self, batch_dt: dt.date, run: str, files: list[str], state: LoadState) -> None:
+        """Record how ``batch_dt`` was judged; ``state`` is the state after it."""
+        row = [(*state.judged[batch_dt], state.marks, state.tables, files, state.judgements)]
+        schema = T.StructType(LOG_SCHEMA.fields[:-2])
         self.spark.createDataFrame(row, schema).coalesce(1).write.parquet(
             self.path("batch_log", f"batch_dt={batch_dt.isoformat()}", f"run={run}")
         )
@@ -367,12 +406,13 @@ class Warehouse:
         interrupt: Callable[[dt.date, str], None] | None,
     ) -> tuple[BatchResult, LoadState]:
         batch_dt = staged.batch_dt
+        files = self.waiting_files(batch_dt, state)
         stats, found = self.judge(staged, known, merged)
         found = set(found) | self._static.get(batch_dt, set())
         reasons = [r for r in REASONS if r in found]
         if reasons:
-            self._write_log(batch_dt, run, False, reasons, state.marks, state.tables)
-            new_state = LoadState(state.marks, state.tables, state.committed, {**state.judged, batch_dt: (False, reasons)})
+            new_state = state.after(batch_dt, False, reasons, files)
+            self._write_log(batch_dt, run, files, new_state)
             return BatchResult(batch_dt, False, reasons), new_state
 
         def step(name: str) -> None:
@@ -431,19 +471,24 @@ class Warehouse:
             n, c = stats[spec.name]
             if n and c is not None:
                 marks[spec.name] = c
-        self._write_log(batch_dt, run, True, [], marks, tables)
-        new_state = LoadState(marks, tables, visible, {**state.judged, batch_dt: (True, [])})
+        new_state = state.after(batch_dt, True, [], files, marks=marks, tables=tables, committed=visible)
+        self._write_log(batch_dt, run, files, new_state)
         return BatchResult(batch_dt, True, []), new_state
 
     # ---- all dates -------------------------------------------------------
     def replay(self, interrupt: Callable[[dt.date, str], None] | None = None) -> list[BatchResult]:
-        """Run every batch date not yet judged, oldest first, resuming from the log."""
+        """Run every batch date with files not yet judged, oldest first, resuming from the log.
+
+        A date whose files were all judged is left alone. New files of a failed
+        date are judged together with its earlier ones; new files of a loaded date
+        are added to it.
+        """
         state = self.recorded_state()
         run = new_run_id()
         results = []
-        pending = [d for d in self.batch_dates() if d not in state.judged]
+        pending = [d for d in self.batch_dates() if not state.seen.issuperset(self.files_by_date()[d])]
         if pending:
-            self._static = self.static_reasons()
+            self._static = self.static_reasons([f for d in pending for f in self.waiting_files(d, state)])
         for d in pending:
             res, state = self.run_date(d, state, run, interrupt)
             results.append(res)
@@ -463,11 +508,13 @@ class Warehouse:
         return self.read_report(self.recorded_state().committed)
 
     def batch_log(self) -> DataFrame:
-        return self.read_log().select("batch_dt", "passed", "reasons")
+        """The last judgement of every date: ``batch_dt, passed, reasons``."""
+        last = F.max_by(F.struct("passed", "reasons"), "seq").alias("last")
+        return self.read_log().groupBy("batch_dt").agg(last).select("batch_dt", "last.*")
 
     def validation(self) -> DataFrame:
         """One row per judged date and reason; a passing date has reason NULL."""
-        log = self.read_log()
+        log = self.batch_log()
         return log.select(
             "batch_dt",
             "passed",
