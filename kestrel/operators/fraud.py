@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import full_name, micros, midnight, with_time_buckets, wall_time
@@ -105,35 +105,50 @@ def city_counts(
     window: dt.timedelta = dt.timedelta(hours=1),
     min_cities: int = 2,
     bucket: dt.timedelta = DEFAULT_BUCKET,
-    exact: bool = True,
 ) -> DataFrame:
     """Distinct cities in ``[t - window, t]`` and ``[t, t + window]`` per client row.
 
     Returns the input rows with a non-NULL client and time plus ``n_before``,
-    ``n_after`` and ``hit``. Where only ``hit`` matters, ``exact=False`` lets the
-    counts of the two-city rule stop at 2: ``min != max`` needs no per-row set.
+    ``n_after`` and ``hit``. Rows are first reduced to the moments at which a client
+    was in a city, so a busy client costs no more than its seconds and cities.
+    A city counts from its visit until ``window`` later (for ``n_after``, from
+    ``window`` earlier until its visit); running totals of these starts and ends
+    give both counts without scanning a window again for every row.
     """
     rows = enriched.filter(F.col("client_id").isNotNull() & F.col("trans_date").isNotNull())
-    width = max(bucket, window)
-    rows = with_time_buckets(rows, "trans_date", width, before=window, after=window)
-    spec = Window.partitionBy("client_id", "_b").orderBy("_t")
+    moments = rows.select("client_id", "trans_date", "terminal_city").distinct()
+    moments = with_time_buckets(moments, "trans_date", max(bucket, window), before=window, after=window)
     w = micros(window)
-    back = spec.rangeBetween(-w, 0)
-    ahead = spec.rangeBetween(0, w)
-    city = F.col("terminal_city")
-    if min_cities == 2 and not exact:
-        def n_distinct(frame):
-            lo, hi = F.min(city).over(frame), F.max(city).over(frame)
-            return F.when(lo.isNull(), 0).when(lo == hi, 1).otherwise(2)
-    else:
-        def n_distinct(frame):
-            return F.size(F.collect_set(city).over(frame))
-    out = rows.withColumn("n_before", n_distinct(back).cast("long")).withColumn(
-        "n_after", n_distinct(ahead).cast("long")
+    visits = Window.partitionBy("client_id", "_b", "terminal_city").orderBy("_t")
+    t = F.col("_t")
+    known = F.col("terminal_city").isNotNull()
+    opens = known & F.coalesce(t - F.lag("_t").over(visits) > w, F.lit(True))
+    closes = known & F.coalesce(F.lead("_t").over(visits) - t > w, F.lit(True))
+
+    def step(at: Column, before: int, after: int) -> Column:
+        asked = F.when(F.lit(before == after == 0), F.col("trans_date"))
+        return F.struct(at.alias("_at"), F.lit(before).alias("_in"), F.lit(after).alias("_ahead"), asked.alias("_moment"))
+
+    steps = F.array(
+        F.when(F.col("_home"), step(t, 0, 0)),
+        F.when(F.col("_opens"), step(t, 1, 0)),
+        F.when(F.col("_closes"), step(t + w + 1, -1, 0)),
+        F.when(F.col("_opens"), step(t - w, 0, 1)),
+        F.when(F.col("_closes"), step(t + 1, 0, -1)),
+    )
+    changes = moments.withColumns({"_opens": opens, "_closes": closes}).select(
+        "client_id", "_b", F.inline(F.filter(steps, lambda x: x.isNotNull()))
+    )
+    upto = Window.partitionBy("client_id", "_b").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    counts = changes.select(
+        "client_id",
+        F.col("_moment").alias("trans_date"),
+        F.sum("_in").over(upto).alias("n_before"),
+        F.sum("_ahead").over(upto).alias("n_after"),
     )
-    out = out.filter(F.col("_home")).drop("_t", "_b", "_home")
     hit = (F.col("n_before") >= min_cities) | (F.col("n_after") >= min_cities)
-    return out.withColumn("hit", hit)
+    counts = counts.filter(F.col("trans_date").isNotNull()).distinct().withColumn("hit", hit)
+    return rows.join(counts, ["client_id", "trans_date"]).select(*enriched.columns, "n_before", "n_after", "hit")
 
 
 def multi_city(
@@ -143,7 +158,7 @@ def multi_city(
     bucket: dt.timedelta = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Rows of clients that used ``min_cities`` or more cities within ``window``."""
-    return city_counts(enriched, window, min_cities, bucket, exact=False).filter("hit")
+    return city_counts(enriched, window, min_cities, bucket).filter("hit")
 
 
 def guessing_rows(facts: DataFrame, types: tuple[str, ...] = GUESSING_TYPES) -> DataFrame:
@@ -261,7 +276,7 @@ def report_hits(
     r2 = on_day & (F.col("trans_date") > midnight("passport_valid_to"))
     r3 = on_day & (F.col("trans_date") > midnight("account_valid_to"))
 
-    city = city_counts(flagged, bucket=bucket, exact=False).filter("hit").select("trans_id", F.lit(True).alias("_r4"))
+    city = city_counts(flagged, bucket=bucket).filter("hit").select("trans_id", F.lit(True).alias("_r4"))
     guess_facts = time_slice(facts, d0 - dt.timedelta(minutes=20), d1)
     guess = amount_guessing(guess_facts, bucket=bucket).select("trans_id", F.lit(True).alias("_r5"))
 

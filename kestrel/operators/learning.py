@@ -1,8 +1,7 @@
 """Learned jobs on analyst verdicts: a fraud classifier, client segments, rule tuning.
 
 Features use only what is known at a transaction's time: the row itself and
-the card's activity in the hour before it (a bucketed window, so a busy card
-is spread over tasks). Training and scoring are Spark ML pipelines.
+its card's activity before it. Training and scoring are Spark ML pipelines.
 """
 
 from __future__ import annotations
@@ -15,23 +14,16 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import micros, midnight, with_time_buckets
+from kestrel.functions.columns import midnight
 from kestrel.operators import fraud
+from kestrel.operators.velocity import card_velocity
 
-FEATURES = [
-    "f_amt",
-    "f_reject",
-    "f_withdraw",
-    "f_payment",
-    "f_hour",
-    "f_card_1h",
-    "f_card_rejects_1h",
-    "f_card_falling_1h",
-    "f_terminal_atm",
-]
+#: Of the card's figures before each transaction, those the classifier uses.
+RECENT = ["n_20m", "n_reject_20m", "n_1h", "n_reject_1h", "n_7d", "n_reject_7d"]
+FEATURES = ["f_amt", "f_reject", "f_withdraw", "f_payment", "f_hour", "f_terminal_atm", *[f"f_{c}" for c in RECENT]]
 
 SPLIT_DAY = dt.date(2024, 3, 11)
 
@@ -46,58 +38,30 @@ def case_labels(cases: DataFrame) -> DataFrame:
     )
 
 
-def transaction_features(facts: DataFrame, hour: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
-    """Features of every fact from the row and the card's previous hour.
-
-    A fact without a time has no previous hour: its hour and card features are 0.
-    """
-    timed = _timed_features(facts, hour)
-    untimed = facts.filter(F.col("trans_date").isNull()).withColumn("_none", F.lit(0.0))
-    return timed.unionByName(untimed.select(*_row_features(*["_none"] * 4))).na.fill(0.0, subset=FEATURES)
-
-
-def _row_features(hour: Column | str, count: str, rejects: str, falling: str) -> list[Column]:
-    return [
-        F.col("trans_id"),
-        F.col("trans_date"),
-        F.coalesce(F.col("amt").cast("double"), F.lit(0.0)).alias("f_amt"),
+def transaction_features(facts: DataFrame) -> DataFrame:
+    """``trans_id, trans_date`` and the ``FEATURES`` of every fact; what isn't known is 0."""
+    recent = card_velocity(facts).select("trans_id", *[F.log1p(c).alias(f"f_{c}") for c in RECENT])
+    rows = facts.select(
+        "trans_id",
+        "trans_date",
+        F.col("amt").cast("double").alias("f_amt"),
         (F.col("oper_result") == "REJECT").cast("double").alias("f_reject"),
         (F.col("oper_type") == "WITHDRAW").cast("double").alias("f_withdraw"),
         (F.col("oper_type") == "PAYMENT").cast("double").alias("f_payment"),
-        (F.col(hour) if isinstance(hour, str) else hour).alias("f_hour"),
-        F.col(count).alias("f_card_1h"),
-        F.col(rejects).alias("f_card_rejects_1h"),
-        F.col(falling).alias("f_card_falling_1h"),
+        F.hour("trans_date").cast("double").alias("f_hour"),
         F.col("terminal").startswith("A").cast("double").alias("f_terminal_atm"),
-    ]
-
-
-def _timed_features(facts: DataFrame, hour: dt.timedelta) -> DataFrame:
-    rows = facts.filter(F.col("trans_date").isNotNull())
-    split = with_time_buckets(rows, "trans_date", max(fraud.DEFAULT_BUCKET, hour), before=hour)
-    w = Window.partitionBy("card_num", "_b").orderBy("_t").rangeBetween(-micros(hour), 0)
-    lag_w = Window.partitionBy("card_num", "_b").orderBy("_t", "trans_id")
-    reject = (F.col("oper_result") == "REJECT").cast("double")
-    falling = (F.col("amt") < F.lag("amt").over(lag_w)).cast("double")
-    out = split.select(
-        "*",
-        F.count(F.lit(1)).over(w).cast("double").alias("f_card_1h"),
-        F.sum(reject).over(w).alias("f_card_rejects_1h"),
-        F.coalesce(falling, F.lit(0.0)).alias("_falling"),
     )
-    out = out.withColumn("f_card_falling_1h", F.sum("_falling").over(w)).filter("_home")
-    hour_of_day = F.hour("trans_date").cast("double")
-    return out.select(*_row_features(hour_of_day, "f_card_1h", "f_card_rejects_1h", "f_card_falling_1h"))
+    return rows.join(recent, "trans_id").na.fill(0.0, subset=FEATURES)
 
 
 def train_classifier(facts: DataFrame, cases: DataFrame, model_path: str, split_day: dt.date = SPLIT_DAY):
-    """Fit on transactions before ``split_day``, evaluate after; returns (model, metrics).
+    """Fit on transactions before ``split_day``, evaluate on the rest; returns (model, metrics).
 
     Without a labelled transaction to train on there is no model, and the
     metrics hold the counts and a NULL ``auc``.
     """
     data = transaction_features(facts).join(case_labels(cases), "trans_id")
-    is_train = F.col("trans_date") < midnight(split_day)
+    is_train = F.coalesce(F.col("trans_date") < midnight(split_day), F.lit(False))
     train, test = data.filter(is_train), data.filter(~is_train)
     pipeline = Pipeline(
         stages=[

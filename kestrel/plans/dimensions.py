@@ -57,26 +57,26 @@ class DimensionRun:
             return self.spark.createDataFrame([], table_schema(table))
         return self.spark.read.schema(table_schema(table)).parquet(self.snapshot_path(table, snap))
 
-    def by_date(self, table: str) -> DataFrame:
-        """Every date's state of a table in one frame, with a ``batch_dt`` column.
-
-        Snapshots are read once and matched to the dates they serve through a
-        small date map, so this is a single scan and join, not a loop.
-        """
-        pairs = [(d, m[table]) for d, m in self.in_force.items() if table in m]
+    def snapshots(self, table: str) -> DataFrame:
+        """Every stored state of a table, with the date ``snap_dt`` it was written for."""
+        days = sorted({m[table] for m in self.in_force.values() if table in m})
         schema = table_schema(table)
-        if not pairs:
-            return self.spark.createDataFrame([], schema).withColumn("batch_dt", F.lit(None).cast("date"))
-        date_map = self.spark.createDataFrame(pairs, "batch_dt date, _snap date")
-        with_part = T.StructType(schema.fields + [T.StructField("batch_dt", T.DateType())])
-        snaps = (
-            self.spark.read.schema(with_part)
-            .option("basePath", f"{self.root}/{table}")
-            .parquet(*[self.snapshot_path(table, s) for s in sorted({p[1] for p in pairs})])
-            .withColumnRenamed("batch_dt", "_snap")
-        )
-        # the date map has one row per business date, a size bounded by the calendar
-        return snaps.join(F.broadcast(date_map), "_snap").drop("_snap")
+        if not days:
+            return self.spark.createDataFrame([], schema).withColumn("snap_dt", F.lit(None).cast("date"))
+        dated = T.StructType(schema.fields + [T.StructField("batch_dt", T.DateType())])
+        reader = self.spark.read.schema(dated).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*[self.snapshot_path(table, d) for d in days]).withColumnRenamed("batch_dt", "snap_dt")
+
+    def first_days(self, table: str, key: str) -> DataFrame:
+        """``key, first_dt``: when each key entered a table; keys never leave one."""
+        return self.snapshots(table).groupBy(key).agg(F.min("snap_dt").alias("first_dt"))
+
+    def on_every_date(self, rows: DataFrame, table: str) -> DataFrame:
+        """Rows of ``snapshots(table)``, repeated for each ``batch_dt`` their state was in force."""
+        pairs = [(d, m[table]) for d, m in self.in_force.items() if table in m]
+        dates = self.spark.createDataFrame(pairs, "batch_dt date, snap_dt date")
+        # one row per business date, a size bounded by the calendar
+        return rows.join(F.broadcast(dates), "snap_dt").drop("snap_dt")
 
 
 def _stats(parts: dict[str, DataFrame], keys: dict[str, str]) -> dict[str, tuple[int, int, object]]:

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import fraud, quality, reports
-from kestrel.operators.constraints import check_foreign_key as foreign_key_orphans
-from kestrel.operators.constraints import check_primary_key as primary_key_violations
 from kestrel.operators.constraints import check_required_columns as required_column_violations
 from kestrel.plans.dimensions import DimensionRun, load_dimension_run, run_dimensions
 from kestrel.plans.warehouse import Warehouse, scd1_table, scd2_table
@@ -290,33 +288,39 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
-    """References unknown to the dimensions as they stand after each date's merges."""
-    inp = inputs(spark, folder)
+    """References unknown to the dimensions as they stand after each date's merges.
+
+    A reference is unknown until the day its parent's key entered the dimension,
+    so every parent is met once, not once per date.
+    """
     run = dimension_run(spark, folder)
-    txn = feed_io.scan_transactions_feed(inp.txn_feed).filter(F.col("batch_dt").isNotNull())
-    cards = run.by_date(scd1_table(CARDS))
-    terms = run.by_date(scd1_table(TERMINALS))
-    accounts = run.by_date(scd1_table(ACCOUNTS))
-    clients = run.by_date(scd1_table(CLIENTS))
-
-    def orphans(child, child_name, child_key, col, parent, parent_key):
-        parents = parent.select(F.col("batch_dt").alias("_pdt"), F.col(parent_key).alias("_ref"))
-        bad = child.filter(F.col(col).isNotNull()).join(
-            parents, (F.col("batch_dt") == F.col("_pdt")) & (F.col(col) == F.col("_ref")), "left_anti"
-        )
-        return bad.select(
-            "batch_dt",
-            F.lit(child_name).alias("child"),
-            F.col(child_key).alias("child_key"),
-            F.lit(col).alias("ref_column"),
-            F.col(col).alias("ref_value"),
+
+    def unknown(day):
+        return F.col("first_dt").isNull() | (F.col("first_dt") > F.col(day))
+
+    def orphans(child, name, key, column, parent, day="batch_dt"):
+        first = run.first_days(scd1_table(parent), parent.key).withColumnRenamed(parent.key, "ref_value")
+        refs = child.filter(F.col(column).isNotNull()).select(
+            day,
+            F.lit(name).alias("child"),
+            F.col(key).alias("child_key"),
+            F.lit(column).alias("ref_column"),
+            F.col(column).alias("ref_value"),
         )
+        return refs.join(first, "ref_value", "left").filter(unknown(day))
+
+    def dimension_orphans(spec, column, parent):
+        table = scd1_table(spec)
+        found = orphans(run.snapshots(table), spec.name, spec.key, column, parent, "snap_dt")
+        return run.on_every_date(found, table).filter(unknown("batch_dt"))
 
+    txn = feed_io.scan_transactions_feed(inputs(spark, folder).txn_feed).filter(F.col("batch_dt").isNotNull())
     return (
-        orphans(txn, "transactions", "trans_id", "card_num", cards, "card_num")
-        .unionByName(orphans(txn, "transactions", "trans_id", "terminal", terms, "terminal_id"))
-        .unionByName(orphans(cards, "cards", "card_num", "account_num", accounts, "account_num"))
-        .unionByName(orphans(accounts, "accounts", "account_num", "client", clients, "client_id"))
+        orphans(txn, "transactions", "trans_id", "card_num", CARDS)
+        .unionByName(orphans(txn, "transactions", "trans_id", "terminal", TERMINALS))
+        .unionByName(dimension_orphans(CARDS, "account_num", ACCOUNTS))
+        .unionByName(dimension_orphans(ACCOUNTS, "client", CLIENTS))
+        .select("batch_dt", "child", "child_key", "ref_column", "ref_value")
     )
 
 

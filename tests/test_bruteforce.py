@@ -35,14 +35,14 @@ def random_rows(seed, n=400):
 
 
 def brute_city(rows, window, k):
-    hits = set()
+    hits = {}
     for tid, key, t, _, *_ in rows:
         if key is None:
             continue
         back = {c for _, k2, t2, c, *_ in rows if k2 == key and c is not None and t - window <= t2 <= t}
         ahead = {c for _, k2, t2, c, *_ in rows if k2 == key and c is not None and t <= t2 <= t + window}
         if len(back) >= k or len(ahead) >= k:
-            hits.add(tid)
+            hits[tid] = (len(back), len(ahead))
     return hits
 
 
@@ -54,7 +54,9 @@ def test_city_rule_matches_pairwise(spark):
             "trans_id string, client_id string, trans_date timestamp_ntz, terminal_city string",
         )
         for window, k, bucket in [(dt.timedelta(hours=1), 2, dt.timedelta(hours=1)), (dt.timedelta(minutes=30), 3, dt.timedelta(hours=2))]:
-            got = {r["trans_id"] for r in fraud.multi_city(df, window=window, min_cities=k, bucket=bucket).collect()}
+            hits = fraud.multi_city(df, window=window, min_cities=k, bucket=bucket).collect()
+            got = {r["trans_id"]: (r["n_before"], r["n_after"]) for r in hits}
+            assert len(hits) == len(got)
             assert got == brute_city(rows, window, k)
 
 
