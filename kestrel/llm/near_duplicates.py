@@ -9,17 +9,22 @@ shingles stop sending as soon as their next arrival comes later than
 everything its registers hold.
 
 Registers are grouped into bands; documents with an equal band are
-candidates. A large group of copies shares its bands, so candidates aren't
-all pairs: each member is compared with the band's most connected document,
-and, inside the finer groups that also agree in the following band, with that
-group's. The comparisons stay linear in the number of documents. Each is
-verified with the exact similarity of the whole texts, and verified links are
-joined into classes. Equal texts are folded into one document first.
+candidates. A large group of copies shares its bands, so not all pairs are
+compared at once: each member is first compared with the band's most connected
+document, and, inside the finer groups that also agree in the following band,
+with that group's. Each comparison is the exact similarity of the whole texts,
+and verified links are joined into classes.
+
+Members of one band that are still in different classes are then compared
+with each other, those with the most equal registers first, until every pair
+of a band is in one class, was compared, or has too few equal registers to be
+similar. Equal texts are folded into one document first.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +38,8 @@ from kestrel.operators.components import connected_components
 WORDS = 5
 BANDS, BAND_ROWS = 24, 6
 REGISTERS = BANDS * BAND_ROWS
+#: Most documents of a band on either side of one task's register comparison.
+BLOCK = 2_000
 _BATCH_BYTES = 4_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -133,6 +140,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "doc_id": part["doc_id"].to_numpy(),
                     "same": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words],
                     "bands": list(bands),
+                    "registers": [r.tobytes() for r in (held & np.uint64(255)).astype(np.uint8)],
                 }
             )
 
@@ -149,6 +157,72 @@ def _star(groups: DataFrame, key: str) -> DataFrame:
     return groups.join(hub, key).select(F.col("doc_id").alias("src"), (-F.col("hub.id")).alias("dst")).filter("src != dst")
 
 
+def _links(source: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """Those of ``pairs(src, dst)`` whose texts are similar."""
+    involved = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    texts = stored(source.join(involved, "doc_id", "left_semi"), "candidate-texts")
+    compared = (
+        pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_a")), "src")
+        .join(texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("text_b")), "dst")
+        .select("src", "dst", "text_a", "text_b")
+        .mapInPandas(_verify, "src long, dst long, similarity double")
+    )
+    return compared.filter(F.col("similarity") >= threshold).select("src", "dst")
+
+
+def _most_equal(rows: pd.DataFrame, least: int, most: int) -> pd.DataFrame:
+    """For each asking document the ``most`` others with at least ``least`` equal registers.
+
+    Only documents of other classes count. ``more`` tells that some were left out.
+    """
+    asking, others = rows[rows["asks"]], rows[~rows["asks"]]
+    held = np.frombuffer(b"".join(others["registers"]), np.uint8).reshape(len(others), REGISTERS)
+    ids, classes, main = (others[c].to_numpy() for c in ("doc_id", "class_id", "main"))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+    for doc_id, class_id, own in zip(asking["doc_id"], asking["class_id"], asking["registers"], strict=True):
+        # Documents of the main class don't ask; of two others the one with the smaller id does.
+        open_ = np.flatnonzero((classes != class_id) & (main | (ids > doc_id)))
+        equal = np.count_nonzero(held[open_] == np.frombuffer(own, np.uint8), axis=1)
+        near = np.flatnonzero(equal >= least)
+        best = near[np.argsort(-equal[near], kind="stable")[:most]]
+        found.append((np.full(len(best), doc_id), ids[open_[best]], np.full(len(best), len(near) > most)))
+    src, dst, more = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pd.DataFrame({"src": src, "dst": dst, "more": more})
+
+
+def _apart(grouped: DataFrame, classes: DataFrame, registers: DataFrame, least: int, most: int) -> DataFrame:
+    """``src, dst, more``: pairs of one band in different classes that their registers don't rule out."""
+    members = grouped.select("band", "doc_id").join(classes, "doc_id")
+    bands = (
+        members.groupBy("band", "class_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("band")
+        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("largest"))
+        .filter("n > largest.n")
+        .select(
+            "band",
+            F.col("largest.class_id").alias("main_class"),
+            F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("asking_blocks"),
+            F.ceil(F.col("n") / BLOCK).alias("blocks"),
+        )
+    )
+    members = members.join(bands, "band").join(registers, "doc_id").withColumn("main", F.expr("class_id = main_class"))
+
+    def side(rows: DataFrame, asks: bool, dealt: str, copied: str) -> DataFrame:
+        own, every = ("i", "j") if asks else ("j", "i")
+        return rows.select(
+            "band", "doc_id", "class_id", "main", "registers", F.lit(asks).alias("asks"),
+            F.expr(f"pmod(xxhash64(doc_id), {dealt})").alias(own), F.explode(F.expr(f"sequence(0L, {copied} - 1)")).alias(every),
+        )
+
+    both = side(members.filter("not main"), True, "asking_blocks", "blocks").unionByName(
+        side(members, False, "blocks", "asking_blocks")
+    )
+    return both.groupBy("band", "i", "j").applyInPandas(
+        lambda rows: _most_equal(rows, least, most), "src long, dst long, more boolean"
+    )
+
+
 def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id, class_id`` for every distinct id of ``documents(doc_id, text)``.
 
@@ -159,13 +233,13 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     its texts is its class.
     """
     source = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = stored(source.mapInPandas(_sketch, "doc_id long, same binary, bands array<long>"), "sketches")
+    sketched = stored(source.mapInPandas(_sketch, "doc_id long, same binary, bands array<long>, registers binary"), "sketches")
     same = sketched.groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copies = sketched.select("doc_id", "same").join(same.filter("copies > 1"), "same").select(
         F.col("doc_id").alias("src"), F.col("first").alias("dst")
     )
 
-    distinct = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("d")).select("d.*")
+    distinct = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "registers"), "doc_id").alias("d")).select("d.*")
     banded = distinct.select("doc_id", F.posexplode("bands").alias("i", "band"), "bands").select(
         "doc_id", "band", F.xxhash64("band", F.expr(f"bands[(i + 1) % {BANDS}]")).alias("fine")
     )
@@ -173,20 +247,36 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     grouped = stored(banded.join(sizes, "band"), "bands")
     reach = grouped.groupBy("doc_id").agg(F.sum("n").alias("reach"))
     grouped = stored(grouped.join(reach, "doc_id"), "connected-bands")
-    pairs = _star(grouped, "band").unionByName(_star(grouped.filter("n > 2"), "fine")).distinct()
-    pairs = stored(pairs, "candidates")
+    pairs = _star(grouped, "band").unionByName(_star(grouped.filter("n > 2"), "fine"))
+    pairs = stored(pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "candidates")
 
-    involved = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    texts = stored(source.join(involved, "doc_id", "left_semi"), "candidate-texts")
-    compared = (
-        pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_a")), "src")
-        .join(texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("text_b")), "dst")
-        .select("src", "dst", "text_a", "text_b")
-        .mapInPandas(_verify, "src long, dst long, similarity double")
-    )
-    links = compared.filter(F.col("similarity") >= threshold).select("src", "dst")
-    classes = connected_components(links.unionByName(copies))
+    linked = connected_components(_links(source, pairs, threshold).unionByName(copies))
     ids = sketched.select("doc_id").distinct()
-    return ids.join(classes, ids["doc_id"] == classes["node"], "left").select(
+    classes = ids.join(linked, ids["doc_id"] == linked["node"], "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("class_id")
     )
+    classes = stored(classes, "classes")
+
+    # Similar texts have fewer equal registers than this about once in a million pairs.
+    least = math.floor(REGISTERS * threshold - 5.25 * math.sqrt(REGISTERS * threshold * (1 - threshold)))
+    registers, most, more = distinct.select("doc_id", "registers"), 8, True
+    while more:
+        apart = stored(_apart(grouped, classes, registers, least, most), "pairs-apart")
+        more = bool(apart.filter("more").take(1))
+        ordered = apart.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        fresh = stored(ordered.join(pairs, ["src", "dst"], "left_anti"), "candidates")
+        if fresh.take(1):
+            found = _links(source, fresh, threshold)
+            of_src, of_dst = (classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"{c}_class")) for c in ("src", "dst"))
+            joined = connected_components(
+                found.join(of_src, "src").join(of_dst, "dst").select(F.col("src_class").alias("src"), F.col("dst_class").alias("dst"))
+            )
+            classes = stored(
+                classes.join(joined, classes["class_id"] == joined["node"], "left").select(
+                    "doc_id", F.coalesce("component", "class_id").alias("class_id")
+                ),
+                "classes",
+            )
+            pairs = pairs.unionByName(fresh)
+        most *= 8
+    return classes

@@ -151,6 +151,30 @@ def test_near_duplicates(documents, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def test_near_duplicates_of_a_family_match_brute_force(spark):
+    """Texts with a common core and varying passages: many share bands with a text that is not similar."""
+    rnd = random.Random(11)
+    passages = [[f"p{p}w{w}" for w in range(12)] for p in range(40)]
+    core = [f"core{w}" for w in range(150)]
+    texts = [" ".join(core + sum((passages[p] for p in sorted(rnd.sample(range(40), 4))), [])) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(rows).collect()}
+    held = near_duplicates.signatures([near_duplicates.normal_words(t) for t in texts])
+    bands = held.reshape(len(texts), near_duplicates.BANDS, -1)
+    links = []
+    for a in range(len(texts)):
+        shared = (bands[a + 1 :] == bands[a]).all(axis=2).any(axis=1)
+        links += [(a, a + 1 + int(b)) for b in shared.nonzero()[0] if near_duplicates.probability_jaccard(texts[a], texts[a + 1 + b]) >= 0.8]
+    expected = list(range(len(texts)))
+    for _ in texts:
+        before = list(expected)
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+        if before == expected:
+            break
+    assert len(links) > 40 and found == dict(enumerate(expected))
+
+
 def test_register_agreement_estimates_the_similarity():
     rnd = random.Random(3)
     a = [rnd.choice("abcdefg").encode() for _ in range(400)]
