@@ -9,7 +9,7 @@ article, where repetition means a copied article and not a menu.
 
 Elements that never hold article text (navigation, forms, scripts, ...) and
 those whose class or id says advert, comment, cookie notice and the like are
-left out whether they repeat or not. Pages without a marked article keep the
+left out whether they repeat or not, unless they enclose the page's article. Pages without a marked article keep the
 unique runs of what remains.
 
 Hosts with more than ``SHARD_CHARS`` characters are cut into shards of whole
@@ -37,6 +37,7 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
+_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 _SPACE = re.compile(r"\s+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -68,6 +69,46 @@ def _is_chrome(name: str, attributes: str, in_article: bool) -> bool:
     return any(w in _CHROME_NAMES for w in words)
 
 
+def _around_article(page: str) -> frozenset[int]:
+    """Where the elements start that enclose the page's article.
+
+    That is its longest ``<main>``, and its longest ``<article>`` unless a
+    ``<main>`` has most of its text elsewhere. One named like a comment or an
+    advert counts only if there is no other, one in a ``<nav>``, ``<aside>``
+    and the like never.
+    """
+    stack: list[tuple[str, int, int, str]] = []
+    found: dict[str, tuple[bool, int, list[int]]] = {}
+    size = at = 0
+
+    def leave(depth: int) -> None:
+        while len(stack) > depth:
+            name, _, before, attributes = stack.pop()
+            if name in ("article", "main") and not any(n in _CHROME and n != "form" for n, *_ in stack):
+                named = _is_chrome("div", attributes, True)
+                held = (not named, size - before, [start for _, start, *_ in stack])
+                found[name] = max(found.get(name, held), held)
+
+    for tag in _MARKUP.finditer(page):
+        size += len(page[at : tag.start()].strip())
+        at = tag.end()
+        name = (tag[3] or "").lower()
+        if not name or name in _VOID or tag[4].endswith("/"):
+            continue
+        if tag[2]:
+            depth = next((d for d in range(len(stack) - 1, -1, -1) if stack[d][0] == name), len(stack))
+            leave(depth)
+        else:
+            stack.append((name, tag.start(), size, tag[4]))
+    size += len(page[at:].strip())
+    leave(0)
+    main, article = found.get("main"), found.get("article")
+    around = set(main[2]) if main else set()
+    if article and (not main or 2 * article[1] >= main[1]):
+        around.update(article[2])
+    return frozenset(around)
+
+
 def page_blocks(page: str | None) -> list[tuple[str, int]]:
     """The page's blocks of text in order, each with its place.
 
@@ -79,6 +120,7 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
     parts: list[str] = []
     stack: list[tuple[str, int]] = []
     place, at, page = 1, 0, page or ""
+    around = _around_article(page) if _ARTICLE.search(page) else frozenset()
 
     def close() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -106,7 +148,7 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
             if name in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 stack.pop()
             now = stack[-1][1] if stack else 1
-            if now and _is_chrome(name, tag[4], now == 2):
+            if now and tag.start() not in around and _is_chrome(name, tag[4], now == 2):
                 now = 0
             elif now and name in ("article", "main"):
                 now = 2

@@ -201,6 +201,19 @@ def test_page_text(spark):
     assert page_text.extract_pages(rows.limit(0)).count() == 0
 
 
+def test_wrappers_do_not_hide_the_article():
+    def kept(page):
+        return page_text.extract_shard([page])[0]
+
+    article = "<article><p>the whole article</p></article>"
+    assert kept(f'<div class="content-sidebar-wrap">{article}<div class="sidebar">more</div></div>') == "the whole article"
+    assert kept(f"<form id=page><nav>go</nav>{article}</form>") == "the whole article"
+    assert kept(f'<main><div class="has-social tags">{article}</div></main>') == "the whole article"
+    comments = '<div id="comments"><article class="comment">me too, and at much greater length</article></div>'
+    assert kept(article + comments) == "the whole article"
+    assert kept(f"{article}<aside><article>a teaser that is longer than that</article></aside>") == "the whole article"
+
+
 def test_classifiers_hold_out(spark, empty):
     """The insult below is made up for the test."""
     rnd = random.Random(9)
