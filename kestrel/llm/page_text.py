@@ -9,8 +9,8 @@ article, where repetition means a copied article and not a menu.
 
 Elements that never hold article text (navigation, forms, scripts, ...) and
 those whose class or id says advert, comment, cookie notice and the like are
-left out whether they repeat or not, unless they enclose the page's article. Pages without a marked article keep the
-unique runs of what remains.
+left out whether they repeat or not, unless they enclose the page's article.
+Of all other text outside the article, the unique runs stay.
 
 Hosts with more than ``SHARD_CHARS`` characters are cut into shards of whole
 pages. A host's templates recur in each of its shards, so no task ever holds
@@ -210,13 +210,12 @@ def extract_shard(pages: list[str | None]) -> list[str]:
     repeated = repeated_words(np.array(words, np.int64), np.repeat(np.arange(len(pages)), sizes))
     texts, at = [], 0
     for blocks in split:
-        marked = any(place == 2 for _, place in blocks)
         kept = []
         for text, place in blocks:
             size = text.count(" ") + 1
             if place == 2:
                 kept.append(text)
-            elif place == 1 and not marked:
+            elif place == 1:
                 unique = [w for w, drop in zip(text.split(" "), repeated[at : at + size], strict=True) if not drop]
                 if unique:
                     kept.append(" ".join(unique))

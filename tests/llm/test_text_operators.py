@@ -214,6 +214,12 @@ def test_wrappers_do_not_hide_the_article():
     assert kept(f"{article}<aside><article>a teaser that is longer than that</article></aside>") == "the whole article"
 
 
+def test_text_beside_an_article_stays_if_unique():
+    menu = " ".join(f"menu{i}" for i in range(30))
+    pages = [f"<article>teaser {i}</article><div>{menu}</div><div>{i} has its body here</div>" for i in range(2)]
+    assert page_text.extract_shard(pages) == [f"teaser {i}\n\n{i} has its body here" for i in range(2)]
+
+
 def test_classifiers_hold_out(spark, empty):
     """The insult below is made up for the test."""
     rnd = random.Random(9)
