@@ -13,14 +13,16 @@ left out whether they repeat or not, unless they enclose the page's article.
 Of all other text outside the article, the unique runs stay.
 
 Hosts with more than ``SHARD_CHARS`` characters are cut into shards of whole
-pages. A host's templates recur in each of its shards, so no task ever holds
-an entire large host.
+pages, so no task ever holds an entire large host. If such a host has text
+outside its articles, the runs of all its shards are counted together by their
+hashes, and every shard drops the same passages.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.llm.tables import stored
+
 MIN_RUN = 16
 SHARD_CHARS = 16_000_000
 
@@ -161,6 +165,22 @@ def page_blocks(page: str | None) -> list[tuple[str, int]]:
     return blocks
 
 
+def run_hashes(distinct: list[str], words: np.ndarray, page: np.ndarray, run: int = MIN_RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of ``run`` words on one page starts, and a hash that is the same in every shard."""
+    if len(words) < run:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held = pd.util.hash_array(np.array(distinct, object), categorize=False)[words]
+    span = 1
+    while span < run:
+        step = min(span, run - span)
+        held = held[:-step] * np.uint64(0x9E3779B97F4A7C15) + held[step:]
+        held = (held ^ (held >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        held ^= held >> np.uint64(29)
+        span += step
+    starts = np.flatnonzero(page[: len(held)] == page[run - 1 :])
+    return starts, held[starts].view(np.int64)
+
+
 def repeated_words(words: np.ndarray, page: np.ndarray, run: int = MIN_RUN) -> np.ndarray:
     """Which words lie in a run of at least ``run`` words that occurs on two or more pages.
 
@@ -195,19 +215,47 @@ def repeated_words(words: np.ndarray, page: np.ndarray, run: int = MIN_RUN) -> n
     return np.cumsum(covered)[:n] > 0
 
 
-def extract_shard(pages: list[str | None]) -> list[str]:
-    """Main text of each page, given pages of one host."""
-    split = [page_blocks(p) for p in pages]
+def _word_stream(split: list[list[tuple[str, int]]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of all blocks, and for each word in order its number, page and place."""
     seen: dict[str, int] = {}
-    words, sizes = [], []
-    for blocks in split:
-        size = 0
-        for text, _ in blocks:
+    words, pages, places, sizes = [], [], [], []
+    for page, blocks in enumerate(split):
+        for text, place in blocks:
             held = text.split(" ")
             words.extend([seen.setdefault(w, len(seen)) for w in held])
-            size += len(held)
-        sizes.append(size)
-    repeated = repeated_words(np.array(words, np.int64), np.repeat(np.arange(len(pages)), sizes))
+            pages.append(page)
+            places.append(place)
+            sizes.append(len(held))
+    return list(seen), np.array(words, np.int64), np.repeat(np.array(pages, np.int64), sizes), np.repeat(np.array(places, np.int64), sizes)
+
+
+def shard_runs(pages: list[str | None]) -> pd.DataFrame:
+    """``run, pages, beside``: each distinct run's hash, whether it is on one page or more (2), and if it reaches beside the article."""
+    distinct, words, page, place = _word_stream([page_blocks(p) for p in pages])
+    starts, held = run_hashes(distinct, words, page)
+    open_words = np.r_[0, np.cumsum(place == 1)]
+    beside = open_words[starts + MIN_RUN] > open_words[starts] if len(starts) else np.zeros(0, bool)
+    order = np.argsort(held, kind="stable")
+    held, on, beside = held[order], page[starts[order]], beside[order]
+    first = np.flatnonzero(np.r_[True, held[1:] != held[:-1]][: len(held)])
+    last = np.r_[first[1:], len(held)][: len(first)] - 1
+    reaches = np.logical_or.reduceat(beside, first) if len(first) else beside
+    return pd.DataFrame({"run": held[first], "pages": 1 + (on[first] != on[last]).astype(np.int64), "beside": reaches})
+
+
+def extract_shard(pages: list[str | None], known: np.ndarray | None = None) -> list[str]:
+    """Main text of each page, given pages of one host.
+
+    ``known`` holds hashes of runs that other pages of the host have too.
+    """
+    split = [page_blocks(p) for p in pages]
+    distinct, words, page, _ = _word_stream(split)
+    repeated = repeated_words(words, page)
+    if known is not None and len(known):
+        starts, held = run_hashes(distinct, words, page)
+        starts = starts[np.isin(held, known)]
+        for step in range(MIN_RUN):
+            repeated[starts + step] = True
     texts, at = [], 0
     for blocks in split:
         kept = []
@@ -224,7 +272,7 @@ def extract_shard(pages: list[str | None]) -> list[str]:
     return texts
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
+def extract_pages(pages: DataFrame, shard_chars: int = SHARD_CHARS) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages(page_id, url, html)``.
 
     A null or empty page gives an empty text. Pages without a host in their
@@ -233,18 +281,45 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     source = pages.select(
         "page_id", "url", "html", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]*)", 1)).alias("host")
     )
-    # At most one host per SHARD_CHARS characters of input is large: a bounded list.
+    # At most one host per shard_chars characters of input is large: a bounded list.
     large = (
         source.groupBy("host")
-        .agg(F.ceil(F.sum(F.length("html")) / SHARD_CHARS).alias("shards"))
+        .agg(F.ceil(F.sum(F.length("html")) / shard_chars).alias("shards"))
         .filter("shards > 1")
     )
     dealt = source.join(F.broadcast(large), "host", "left").withColumn(
         "shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
     )
 
-    def extract(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": extract_shard(list(rows["html"]))})
+    dealt = dealt.select("page_id", "url", "html", "host", "shard", "shards")
+
+    def beside(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[[any(place == 1 for _, place in page_blocks(p)) for p in batch["html"]], ["host"]]
+
+    def runs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return shard_runs(list(rows["html"])).assign(host=key[0], shard=key[1])
+
+    def extract(rows: pd.DataFrame, known: np.ndarray | None) -> pd.DataFrame:
+        texts = extract_shard(list(rows["html"]), known)
+        return pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     schema = T.StructType([*source.select("page_id", "url").schema.fields, T.StructField("text", T.StringType(), False)])
-    return dealt.select("page_id", "url", "html", "host", "shard").groupBy("host", "shard").applyInPandas(extract, schema)
+    cut = dealt.filter("shards > 1")
+    mixed = stored(cut.select("host", "html").mapInPandas(beside, "host string").distinct(), "hosts-with-text-beside-articles")
+    if not mixed.take(1):
+        return dealt.groupBy("host", "shard").applyInPandas(lambda rows: extract(rows, None), schema)
+    shared = (
+        cut.join(F.broadcast(mixed), "host", "left_semi")
+        .groupBy("host", "shard")
+        .applyInPandas(runs, "run long, pages long, beside boolean, host string, shard long")
+        .groupBy("host", "run")
+        .agg(F.sum("pages").alias("pages"), F.collect_set(F.when(F.col("beside"), F.col("shard"))).alias("shards"))
+        .filter("pages > 1")
+        .select("host", F.explode("shards").alias("shard"), "run")
+    )
+    return (
+        dealt.groupBy("host", "shard")
+        .cogroup(shared.groupBy("host", "shard"))
+        .applyInPandas(lambda rows, known: extract(rows, known["run"].to_numpy()), schema)
+    )

@@ -220,6 +220,16 @@ def test_text_beside_an_article_stays_if_unique():
     assert page_text.extract_shard(pages) == [f"teaser {i}\n\n{i} has its body here" for i in range(2)]
 
 
+def test_shards_of_a_host_drop_the_same_passages(spark):
+    pages = []
+    for i in range(60):
+        passage = " ".join(f"passage{i // 2}w{w}" for w in range(20))
+        pages.append((i, f"http://a/{i}", f"<p>own{i}</p><div>{passage}</div><p>end{i}</p>"))
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.extract_pages(rows, shard_chars=2_000).collect()}
+    assert found == {i: f"own{i}\n\nend{i}" for i in range(60)}
+
+
 def test_classifiers_hold_out(spark, empty):
     """The insult below is made up for the test."""
     rnd = random.Random(9)
