@@ -127,7 +127,7 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
     ``vec_id``; a query never finds its own id. Rows without an id, and vectors
     that are null, empty, zero or hold null or non-finite components, take no
     part; neither do those of another length than the most frequent one.
-    Repeated ids count once.
+    Repeated ids count once, with the least of their vectors.
     """
     usable = (
         "vec_id is not null and size(vector) > 0 and exists(vector, x -> x != 0)"
@@ -136,6 +136,9 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
     rows = vectors.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks")
     ).filter(F.expr(usable))
+    if vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).count().filter("vec_id is not null and count > 1").take(1):
+        rows = rows.groupBy("vec_id", F.size("vector")).agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
+        rows = rows.select("vec_id", "vector", "asks")
     length = F.sqrt(F.expr("aggregate(vector, 0D, (a, x) -> a + x * x)"))
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("asks").cast("long")).alias("asking"), F.max(length).alias("longest")
@@ -167,8 +170,7 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        partial.distinct()
-        .withColumn("rank", F.row_number().over(order))
+        partial.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= search.neighbours)
         .select("query_id", "rank", "vec_id", "score")
     )

@@ -93,3 +93,10 @@ def test_nearest_vectors(spark):
         hits += len(set(rows["vec_id"]) & set(order))
     assert found["query_id"].nunique() == 153 and hits >= 0.9 * 20 * 153
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_take_no_neighbours_place(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(40)]
+    table = spark.createDataFrame(rows + rows[30:] * 4, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") == 5).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == list(range(39, 19, -1))
