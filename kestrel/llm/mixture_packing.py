@@ -3,8 +3,8 @@
 Every source is a queue of token ids. Windows are filled by deficit
 round-robin: each queue earns its target share of every window as credit and
 serves whole tokens from it, what is left over (its deficit) carries on to
-the next window, and tokens that rounding leaves free go to the queues with
-the largest deficits. With targets equal to the sources' shares of all
+the next window, and tokens that rounding leaves free go to the queue at which
+the deficits of the queues so far add up to a token. With targets equal to the sources' shares of all
 tokens, every queue runs dry with the last window, so no window is off target
 and nothing is padded.
 
@@ -13,6 +13,10 @@ number alone. A task can therefore fill its part of any window without seeing
 the windows before it: deficits carry over between partitions as exactly as
 within one, and no partition waits for another. Tasks need only know how many
 tokens of each source lie in the partitions before theirs.
+
+A source that earns less than two tokens a window could not keep its share, so
+all such sources share one queue. There each source's documents are spread
+evenly over the whole queue.
 """
 
 from __future__ import annotations
@@ -28,8 +32,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.tables import stored
 from kestrel.llm.token_ids import Tokenizer
 
-#: Sources with their own queue. The rest share one queue, where they follow each other.
-QUEUES = 48
+#: Tokens of the shared queue that are put in order together.
+SLOT_TOKENS = 1_000_000
 
 
 class Schedule:
@@ -39,18 +43,16 @@ class Schedule:
         self.totals, self.length = np.array(totals, np.int64), length
         self.tokens = int(self.totals.sum())
         self.windows = self.tokens // length
-        self.left = self.totals - self.served(np.array([self.windows]))[0]
-
-    def served(self, windows: np.ndarray) -> np.ndarray:
-        """Tokens each queue has served before each window: a row per window, a column per queue."""
-        due = windows[:, None] * self.length
-        credit = (due / max(self.tokens, 1)) * self.totals[None, :]
-        whole = np.maximum(np.floor(credit - 1e-4), 0).astype(np.int64)
-        free = due[:, 0] - whole.sum(axis=1)
-        order = np.argsort(-(credit - whole), axis=1, kind="stable")
-        place = np.empty_like(order)
-        np.put_along_axis(place, order, np.arange(len(self.totals))[None, :], axis=1)
-        return whole + (place < free[:, None])
+        self.until = np.r_[0, np.cumsum(self.totals)]
+        last = np.array([self.windows])
+        self.left = self.totals - np.diff([int(self.served(q, last)[0]) for q in range(len(self.until))])
+
+    def served(self, queues: int, windows: np.ndarray) -> np.ndarray:
+        """Tokens the first ``queues`` queues together have served before each window."""
+        due = windows * self.length
+        if self.until[queues] == self.tokens:
+            return due
+        return np.floor(due / max(self.tokens, 1) * self.until[queues]).astype(np.int64)
 
     def pieces(self, queue: int, start: np.ndarray, size: np.ndarray):
         """Cut runs of a queue's tokens at window borders.
@@ -65,9 +67,9 @@ class Schedule:
         first = max(0, int(start[0] * self.tokens / total / self.length) - 3)
         last = min(self.windows, int((start[-1] + size[-1]) * self.tokens / total / self.length) + 4)
         windows = np.arange(min(first, self.windows), last + 1)
-        served = self.served(windows)
-        bounds = served[:, queue]
-        offsets = np.diff(served[:, :queue], axis=0).sum(axis=1)
+        before = self.served(queue, windows)
+        bounds = self.served(queue + 1, windows) - before
+        offsets = np.diff(before)
         sequences = windows[:-1]
         rest = self.tokens - self.windows * self.length
         tail, at = [], 0
@@ -93,6 +95,22 @@ class Schedule:
         return document, begin - start[document], length, sequences[at], offsets[at] + begin - bounds[at]
 
 
+def _spread(documents: DataFrame, tokens: int) -> DataFrame:
+    """Order the shared queue so that every stretch of it holds each source's share: new ``start``, and ``run``."""
+    # A source begins at a place of its own in the first document, or all sources of one document would meet.
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    at = (F.col("start") + phase * F.col("doc_tokens")) / F.col("total")
+    slots = -(-tokens // SLOT_TOKENS)
+    documents = documents.withColumn("at", at).withColumn("run", F.floor(F.col("at") * slots))
+    sizes = documents.groupBy("run").agg(F.sum("doc_tokens").alias("n"))
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(sizes.select("run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first")), "slot-starts")
+    inside = Window.partitionBy("run").orderBy("at", "source", "part", "before").rowsBetween(Window.unboundedPreceding, -1)
+    return documents.join(F.broadcast(starts), "run").withColumn(
+        "start", F.col("first") + F.coalesce(F.sum("doc_tokens").over(inside), F.lit(0))
+    )
+
+
 def pack_mixture(
     documents: DataFrame, vocabulary: dict[bytes, int], end_id: int = 1, length: int = 2048, source: str = "source"
 ) -> DataFrame:
@@ -138,20 +156,19 @@ def pack_mixture(
     held = stored(tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n")), "tokens-by-source")
     totals = held.groupBy("source").agg(F.sum("n").alias("n"))
     everything = totals.agg(F.sum("n")).first()[0] or 0
-    # A queue that earns less than a token per window could not keep its share, so it joins the shared queue.
-    own = [r for r in totals.orderBy(F.desc("n"), "source").limit(QUEUES).collect() if r["n"] * length >= 2 * everything]
+    own = totals.filter(F.col("n") * length >= 2 * everything).orderBy(F.desc("n"), "source").collect()
     own_tokens = sum(r["n"] for r in own)
     if own and 0 < (everything - own_tokens) * length < 2 * everything:
         own_tokens -= own.pop()["n"]
     schedule = Schedule([r["n"] for r in own] + [everything - own_tokens], length)
-    queue = F.lit(len(own))
-    for i, r in enumerate(own):
-        queue = F.when(F.col("source") == r["source"], i).otherwise(queue)
+    queues = rows.sparkSession.createDataFrame([(r["source"], i) for i, r in enumerate(own)], "source string, queue int")
 
-    order = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = stored(
-        held.withColumn("queue", queue).select(
-            "source", "part", "queue", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base")
+        held.join(F.broadcast(queues), "source", "left")
+        .join(totals.withColumnRenamed("n", "total"), "source")
+        .select(
+            "source", "part", F.coalesce("queue", F.lit(len(own))).alias("queue"), "total", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("base")
         ),
         "queue-starts",
     )
@@ -160,7 +177,7 @@ def pack_mixture(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (queue, _, _), rows in batch.groupby(["queue", "source", "part"], sort=False):
+            for (queue, _), rows in batch.groupby(["queue", "run"], sort=False):
                 rows = rows.sort_values("start", kind="stable")
                 document, start, size, sequence, offset = schedule.pieces(
                     int(queue), rows["start"].to_numpy(), rows["doc_tokens"].to_numpy()
@@ -178,9 +195,13 @@ def pack_mixture(
                     }
                 )
 
-    placed = tokens.join(bases, ["source", "part"]).select(
-        "doc_id", "source", "part", "queue", (F.col("base") + F.col("before")).alias("start"), "doc_tokens", "ids"
-    )
+    placed = tokens.join(bases, ["source", "part"]).withColumn("start", F.col("base") + F.col("before"))
+    columns = ["doc_id", "queue", "run", "start", "doc_tokens", "ids"]
+    alone = placed.filter(F.col("queue") < len(own)).withColumn("run", F.col("part").cast("long")).select(columns)
+    if own_tokens < everything:
+        placed = alone.unionByName(_spread(placed.filter(F.col("queue") == len(own)), everything - own_tokens).select(columns))
+    else:
+        placed = alone
     return placed.mapInPandas(
         cut,
         f"doc_id {doc_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",

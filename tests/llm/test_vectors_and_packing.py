@@ -52,6 +52,26 @@ def test_mixture_holds_every_token_once(documents, expected):
     assert mixture_packing.pack_mixture(documents.limit(0), read_vocabulary()).count() == 0
 
 
+def test_every_window_holds_each_of_many_sources(spark):
+    """A hundred equal sources, and thirty too small for a share of every window."""
+    rows = [(s * 100 + i, "word " * 99, f"s{s}") for s in range(100) for i in range(20)]
+    rows += [(20_000 + s * 10 + i, "word " * 9, f"t{s}") for s in range(30) for i in range(4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    packed = mixture_packing.pack_mixture(table, read_vocabulary()).cache()
+    source = {i: s for i, _, s in rows}
+    shares, small, tokens = {}, {}, 0
+    for r in packed.select("doc_id", "length", "sequence_id").collect():
+        name, tokens = source[r["doc_id"]], tokens + r["length"]
+        if name[0] == "s":
+            shares[r["sequence_id"], name] = shares.get((r["sequence_id"], name), 0) + r["length"]
+        else:
+            small.setdefault(name, []).append(r["sequence_id"])
+    windows = tokens // 2048
+    held = [shares.get((w, f"s{s}"), 0) for w in range(windows) for s in range(100)]
+    assert min(held) >= 18 and max(held) - min(held) <= 3
+    assert all(min(s) < windows / 3 and max(s) >= windows * 2 / 3 - 1 for s in small.values())
+
+
 def test_matrix_rows_hold_every_token_once(documents, expected):
     found = {}
     for r in token_matrices.pack_rows(documents, read_vocabulary(), length=128).collect():
