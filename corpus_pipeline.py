@@ -32,12 +32,30 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate class.
+    """Keep the document with the least id of each near-duplicate class, and each of its texts once.
 
-    Rows without an id belong to no class and stay.
+    Rows without an id are compared under temporary ids above all others, so
+    that a document with an id is kept before its copies without one.
     """
-    copies = duplicate_classes(docs).filter("class_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    last = docs.agg(F.max("doc_id")).first()[0]
+    above = F.lit(max(last or 0, 0) + 1)
+    # Equal texts without an id get one temporary id, whatever order the rows come in.
+    nameless = docs.filter("doc_id is null").select(F.coalesce("text", F.lit("")).alias("text")).distinct()
+    nameless = stored(nameless.select("text", (above + F.monotonically_increasing_id()).alias("key")), "temporary-ids")
+    if nameless.take(1):
+        keyed = docs.filter("doc_id is not null").withColumn("key", F.col("doc_id").cast("long")).unionByName(
+            docs.filter("doc_id is null")
+            .withColumn("words", F.coalesce("text", F.lit("")))
+            .join(nameless.withColumnRenamed("text", "words"), "words")
+            .drop("words")
+        )
+    else:
+        keyed = docs.withColumn("key", F.col("doc_id").cast("long"))
+    copies = duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text")).filter("class_id != doc_id")
+    kept = keyed.join(copies.select(F.col("doc_id").alias("key")), "key", "left_anti")
+    repeated = kept.groupBy("key").count().filter("count > 1").select("key")
+    once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key", "text"])
+    return kept.join(repeated, "key", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import math
 import random
 import re
 
+import corpus_pipeline
 import pytest
 import tiktoken
 from kestrel.llm import byte_pairs, context_tree, near_duplicates, page_text, quality_views, rule_votes, toxicity
@@ -250,3 +251,13 @@ def test_classifiers_hold_out(spark, empty):
     for model in (toxicity.fit_toxicity(empty, marks), toxicity.fit_toxicity(docs, marks.limit(0))):
         assert toxicity.score_toxicity(docs, model).filter("score < 0.5").count() == 601
     assert quality_views.score_quality(docs, quality_views.fit_quality(empty, marks)).filter("score > 0.5").count() == 601
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    rnd = random.Random(2)
+    a, b, c = (sentence(rnd) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (None, a), (None, c), (None, c), (None, c + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 3 and {(1, a), (2, b)} < set(kept)
+    assert [t in (c, c + " more") for i, t in kept if i is None] == [True]
