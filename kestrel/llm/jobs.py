@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_pairs import decode, encode, read_ranks
+from kestrel.llm.centroids import cluster_vectors
 from kestrel.llm.context_tree import score_texts
+from kestrel.llm.hard_negatives import mine
 from kestrel.llm.mixture_packing import pack_mixture
 from kestrel.llm.near_duplicates import duplicate_classes
 from kestrel.llm.neighbours import nearest
 from kestrel.llm.page_text import extract_pages
 from kestrel.llm.quality_views import fit_quality, score_quality
 from kestrel.llm.rule_votes import judge
+from kestrel.llm.shards import assign_shards
 from kestrel.llm.tables import fold
 from kestrel.llm.token_ids import read_vocabulary
 from kestrel.llm.token_matrices import pack_rows
@@ -120,3 +123,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "text_score", "page_score", "score", (F.col("score") >= 0.5).alias("kept")
     )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size, equal texts together."""
+    return assign_shards(table(spark, folder, "documents"), 24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row's label is moved on by one first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine(table(spark, folder, "embeddings").withColumn("label", label))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components, after ten rounds."""
+    return cluster_vectors(table(spark, folder, "embeddings"))

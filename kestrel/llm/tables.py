@@ -25,3 +25,16 @@ def fold(doc_id: Column | str, parts: int) -> Column:
     """Stable fold of a document: CRC-32 of its id as text, modulo ``parts``."""
     key = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def whole_vectors(vectors: DataFrame, scale: int, most: int) -> DataFrame:
+    """``vectors`` with ``vector``, its ``embedding`` scaled and rounded down to whole numbers within ``most``.
+
+    Rows whose embedding is null or holds null or non-finite components are left out.
+    """
+    finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    whole = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda x: F.floor(F.greatest(F.least(x * scale, F.lit(float(most))), F.lit(float(-most)))).cast("int"),
+    )
+    return vectors.filter(finite).withColumn("vector", whole)
