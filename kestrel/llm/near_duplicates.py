@@ -10,15 +10,14 @@ everything its registers hold.
 
 Registers are grouped into bands; documents with an equal band are
 candidates. A large group of copies shares its bands, so not all pairs are
-compared at once: each member is first compared with the band's most connected
+compared at once. Each member is first compared with the band's most connected
 document, and, inside the finer groups that also agree in the following band,
 with that group's. Each comparison is the exact similarity of the whole texts,
 and verified links are joined into classes.
 
-Members of one band that are still in different classes are then compared
-with each other, those with the most equal registers first, until every pair
-of a band is in one class, was compared, or has too few equal registers to be
-similar. Equal texts are folded into one document first.
+Bands that still hold several classes get a second look: their documents get a
+longer signature, and all pairs of different classes are compared that it
+doesn't rule out. Equal texts are folded into one document first.
 """
 
 from __future__ import annotations
@@ -26,21 +25,26 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import stored
+from kestrel.llm.tables import batches_of, stored
 from kestrel.operators.components import connected_components
 
 WORDS = 5
 BANDS, BAND_ROWS = 24, 6
 REGISTERS = BANDS * BAND_ROWS
+#: Registers of the second signature.
+LONG = 1024
 #: Most documents of a band on either side of one task's register comparison.
-BLOCK = 2_000
+BLOCK = 20_000
 _BATCH_BYTES = 4_000_000
+#: Pairs whose texts are handed to Python at once.
+_BATCH_PAIRS = 256
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -110,14 +114,18 @@ def signatures(documents: list[list[bytes]], registers: int = REGISTERS) -> np.n
     return holder
 
 
+@lru_cache(maxsize=32)
+def _shingles_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles and weights of one text; a document that many are compared with is read once."""
+    return weighted_shingles([normal_words(text)])[1:]
+
+
 def probability_jaccard(a: str | None, b: str | None) -> float:
     """Exact similarity of two texts over their weighted shingles; 1 for two texts without words."""
-    document, shingle, weight = weighted_shingles([normal_words(a), normal_words(b)])
-    left, right = document == 0, document == 1
-    both, i, j = np.intersect1d(shingle[left], shingle[right], assume_unique=True, return_indices=True)
+    (left, x), (right, y) = _shingles_of(a), _shingles_of(b)
+    both, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
     if not len(both):
-        return float(not len(shingle))
-    x, y = weight[left], weight[right]
+        return float(not len(left) and not len(right))
     alone_x, alone_y = x.sum() - x[i].sum(), y.sum() - y[j].sum()
     x, y = x[i], y[j]
     order = np.argsort(y / x, kind="stable")
@@ -127,22 +135,39 @@ def probability_jaccard(a: str | None, b: str | None) -> float:
     return float((1 / ((below + alone_x) / x + (above + alone_y) / y)).sum())
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    scale = (np.arange(BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(3)) * _BASE
+def _by_size(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows in parts whose texts are of bounded size together, but for a single longer one."""
     for batch in batches:
         sizes = batch["text"].str.len().fillna(0).to_numpy()
         for _, part in batch.groupby((np.cumsum(sizes) // _BATCH_BYTES).astype(int), sort=False):
-            words = [normal_words(t) for t in part["text"]]
-            held = signatures(words).reshape(len(words), BANDS, BAND_ROWS)
-            bands = _mix((_mix(held) * scale).sum(axis=2) + np.arange(1, BANDS + 1, dtype=np.uint64)).view(np.int64)
-            yield pd.DataFrame(
-                {
-                    "doc_id": part["doc_id"].to_numpy(),
-                    "same": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words],
-                    "bands": list(bands),
-                    "registers": [r.tobytes() for r in (held & np.uint64(255)).astype(np.uint8)],
-                }
-            )
+            yield part
+
+
+def _stored_registers(held: np.ndarray) -> list[bytes]:
+    """Registers at a byte each, enough to count equal ones."""
+    return [r.tobytes() for r in (held & np.uint64(255)).astype(np.uint8)]
+
+
+def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    scale = (np.arange(BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(3)) * _BASE
+    for part in _by_size(batches):
+        words = [normal_words(t) for t in part["text"]]
+        held = signatures(words)
+        banded = (_mix(held.reshape(len(words), BANDS, BAND_ROWS)) * scale).sum(axis=2)
+        yield pd.DataFrame(
+            {
+                "doc_id": part["doc_id"].to_numpy(),
+                "same": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words],
+                "bands": list(_mix(banded + np.arange(1, BANDS + 1, dtype=np.uint64)).view(np.int64)),
+                "registers": _stored_registers(held),
+            }
+        )
+
+
+def _long_sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in _by_size(batches):
+        held = signatures([normal_words(t) for t in part["text"]], LONG)
+        yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "registers": _stored_registers(held)})
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -159,7 +184,7 @@ def _star(groups: DataFrame, key: str) -> DataFrame:
 
 def _links(source: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs(src, dst)`` whose texts are similar."""
-    involved = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    involved = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
     texts = stored(source.join(involved, "doc_id", "left_semi"), "candidate-texts")
     compared = (
         pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_a")), "src")
@@ -167,31 +192,41 @@ def _links(source: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
         .select("src", "dst", "text_a", "text_b")
         .mapInPandas(_verify, "src long, dst long, similarity double")
     )
-    return compared.filter(F.col("similarity") >= threshold).select("src", "dst")
+    with batches_of(source.sparkSession, _BATCH_PAIRS):
+        return stored(compared.filter(F.col("similarity") >= threshold).select("src", "dst"), "links")
+
 
+def _equal_registers(asking: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many registers each asking document has in common with each other one."""
+    if asking.shape[0] * others.size <= 4_000_000:
+        return np.count_nonzero(asking[:, None] == others[None], axis=2)
+    return np.stack([np.count_nonzero(others == own, axis=1) for own in asking])
 
-def _most_equal(rows: pd.DataFrame, least: int, most: int) -> pd.DataFrame:
-    """For each asking document the ``most`` others with at least ``least`` equal registers.
 
-    Only documents of other classes count. ``more`` tells that some were left out.
+def _partners(rows: pd.DataFrame, least: int) -> pd.DataFrame:
+    """``src, dst``: documents of one band in different classes with at least ``least`` equal registers.
+
+    Those of the band's main class don't ask; of two others the one with the
+    smaller id does.
     """
-    asking, others = rows[rows["asks"]], rows[~rows["asks"]]
-    held = np.frombuffer(b"".join(others["registers"]), np.uint8).reshape(len(others), REGISTERS)
-    ids, classes, main = (others[c].to_numpy() for c in ("doc_id", "class_id", "main"))
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-    for doc_id, class_id, own in zip(asking["doc_id"], asking["class_id"], asking["registers"], strict=True):
-        # Documents of the main class don't ask; of two others the one with the smaller id does.
-        open_ = np.flatnonzero((classes != class_id) & (main | (ids > doc_id)))
-        equal = np.count_nonzero(held[open_] == np.frombuffer(own, np.uint8), axis=1)
-        near = np.flatnonzero(equal >= least)
-        best = near[np.argsort(-equal[near], kind="stable")[:most]]
-        found.append((np.full(len(best), doc_id), ids[open_[best]], np.full(len(best), len(near) > most)))
-    src, dst, more = (np.concatenate(x) for x in zip(*found, strict=True))
-    return pd.DataFrame({"src": src, "dst": dst, "more": more})
-
-
-def _apart(grouped: DataFrame, classes: DataFrame, registers: DataFrame, least: int, most: int) -> DataFrame:
-    """``src, dst, more``: pairs of one band in different classes that their registers don't rule out."""
+    rows = rows.sort_values(["band", "i", "j", "asks", "doc_id"], ascending=[True, True, True, False, True])
+    held = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(len(rows), -1)
+    ids, classes, main, asks = (rows[c].to_numpy() for c in ("doc_id", "class_id", "main", "asks"))
+    place = rows[["band", "i", "j"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(axis=1), True])
+    found = [np.zeros((2, 0), np.int64)]
+    for start, end in zip(starts, starts[1:], strict=False):
+        middle = start + int(asks[start:end].sum())
+        for first in range(start, middle, 500):
+            a, o = slice(first, min(first + 500, middle)), slice(middle, end)
+            usable = (classes[a, None] != classes[o]) & (main[o] | (ids[a, None] < ids[o]))
+            src, dst = np.nonzero(usable & (_equal_registers(held[a], held[o]) >= least))
+            found.append(np.stack([ids[a][src], ids[o][dst]]))
+    return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["src", "dst"])
+
+
+def _pairs_apart(source: DataFrame, grouped: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """``src, dst``: pairs of one band in different classes that their long signatures don't rule out."""
     members = grouped.select("band", "doc_id").join(classes, "doc_id")
     bands = (
         members.groupBy("band", "class_id")
@@ -204,9 +239,17 @@ def _apart(grouped: DataFrame, classes: DataFrame, registers: DataFrame, least:
             F.col("largest.class_id").alias("main_class"),
             F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("asking_blocks"),
             F.ceil(F.col("n") / BLOCK).alias("blocks"),
+            "n",
         )
     )
-    members = members.join(bands, "band").join(registers, "doc_id").withColumn("main", F.expr("class_id = main_class"))
+    bands = stored(bands, "bands-apart")
+    members = stored(members.join(bands, "band").withColumn("main", F.expr("class_id = main_class")), "members-apart")
+    texts = source.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    members = members.join(stored(texts.mapInPandas(_long_sketch, "doc_id long, registers binary"), "long-sketches"), "doc_id")
+    # Similar texts have fewer equal registers than this about once in ten million pairs.
+    least = math.floor(LONG * threshold - 5.25 * math.sqrt(LONG * threshold * (1 - threshold)))
+    copied = bands.agg(F.sum(F.expr("n * (blocks + asking_blocks)"))).first()[0] or 0
+    tasks = max(1, math.ceil(copied / BLOCK))
 
     def side(rows: DataFrame, asks: bool, dealt: str, copied: str) -> DataFrame:
         own, every = ("i", "j") if asks else ("j", "i")
@@ -218,8 +261,22 @@ def _apart(grouped: DataFrame, classes: DataFrame, registers: DataFrame, least:
     both = side(members.filter("not main"), True, "asking_blocks", "blocks").unionByName(
         side(members, False, "blocks", "asking_blocks")
     )
-    return both.groupBy("band", "i", "j").applyInPandas(
-        lambda rows: _most_equal(rows, least, most), "src long, dst long, more boolean"
+    found = both.groupBy(F.expr(f"pmod(xxhash64(band, i, j), {tasks})")).applyInPandas(
+        lambda rows: _partners(rows, least), "src long, dst long"
+    )
+    return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with those joined into one that ``links`` connect."""
+    of_src, of_dst = (classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"{c}_class")) for c in ("src", "dst"))
+    between = links.join(of_src, "src").join(of_dst, "dst").select(F.col("src_class").alias("src"), F.col("dst_class").alias("dst"))
+    joined = connected_components(between.filter("src != dst").distinct())
+    return stored(
+        classes.join(joined, classes["class_id"] == joined["node"], "left").select(
+            "doc_id", F.coalesce("component", "class_id").alias("class_id")
+        ),
+        "classes",
     )
 
 
@@ -257,26 +314,5 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     )
     classes = stored(classes, "classes")
 
-    # Similar texts have fewer equal registers than this about once in a million pairs.
-    least = math.floor(REGISTERS * threshold - 5.25 * math.sqrt(REGISTERS * threshold * (1 - threshold)))
-    registers, most, more = distinct.select("doc_id", "registers"), 8, True
-    while more:
-        apart = stored(_apart(grouped, classes, registers, least, most), "pairs-apart")
-        more = bool(apart.filter("more").take(1))
-        ordered = apart.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        fresh = stored(ordered.join(pairs, ["src", "dst"], "left_anti"), "candidates")
-        if fresh.take(1):
-            found = _links(source, fresh, threshold)
-            of_src, of_dst = (classes.select(F.col("doc_id").alias(c), F.col("class_id").alias(f"{c}_class")) for c in ("src", "dst"))
-            joined = connected_components(
-                found.join(of_src, "src").join(of_dst, "dst").select(F.col("src_class").alias("src"), F.col("dst_class").alias("dst"))
-            )
-            classes = stored(
-                classes.join(joined, classes["class_id"] == joined["node"], "left").select(
-                    "doc_id", F.coalesce("component", "class_id").alias("class_id")
-                ),
-                "classes",
-            )
-            pairs = pairs.unionByName(fresh)
-        most *= 8
-    return classes
+    rest = _pairs_apart(source, grouped, classes, threshold).join(pairs, ["src", "dst"], "left_anti")
+    return _joined(classes, _links(source, stored(rest, "remaining-pairs"), threshold))

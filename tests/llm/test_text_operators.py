@@ -8,6 +8,7 @@ import collections
 import math
 import random
 import re
+from itertools import combinations
 
 import corpus_pipeline
 import pytest
@@ -152,20 +153,27 @@ def test_near_duplicates(documents, empty):
     assert near_duplicates.duplicate_classes(empty).count() == 0
 
 
+def similarity_by_definition(a, b):
+    """Chance that the same five-word run arrives first in both texts."""
+
+    def weights(text):
+        words = text.lower().split()
+        return collections.Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    x, y = weights(a), weights(b)
+    every = x.keys() | y.keys()
+    return sum(1 / sum(max(x[k] / x[z], y[k] / y[z]) for k in every) for z in x.keys() & y.keys())
+
+
 def test_near_duplicates_of_a_family_match_brute_force(spark):
     """Texts with a common core and varying passages: many share bands with a text that is not similar."""
     rnd = random.Random(11)
-    passages = [[f"p{p}w{w}" for w in range(12)] for p in range(40)]
-    core = [f"core{w}" for w in range(150)]
-    texts = [" ".join(core + sum((passages[p] for p in sorted(rnd.sample(range(40), 4))), [])) for _ in range(300)]
+    passages = [[f"p{p}w{w}" for w in range(6)] for p in range(15)]
+    core = [f"core{w}" for w in range(60)]
+    texts = [" ".join(core + sum((passages[p] for p in sorted(rnd.sample(range(15), 3))), [])) for _ in range(160)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(rows).collect()}
-    held = near_duplicates.signatures([near_duplicates.normal_words(t) for t in texts])
-    bands = held.reshape(len(texts), near_duplicates.BANDS, -1)
-    links = []
-    for a in range(len(texts)):
-        shared = (bands[a + 1 :] == bands[a]).all(axis=2).any(axis=1)
-        links += [(a, a + 1 + int(b)) for b in shared.nonzero()[0] if near_duplicates.probability_jaccard(texts[a], texts[a + 1 + b]) >= 0.8]
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if similarity_by_definition(texts[a], texts[b]) >= 0.8]
     expected = list(range(len(texts)))
     for _ in texts:
         before = list(expected)
@@ -173,7 +181,7 @@ def test_near_duplicates_of_a_family_match_brute_force(spark):
             expected[a] = expected[b] = min(expected[a], expected[b])
         if before == expected:
             break
-    assert len(links) > 40 and found == dict(enumerate(expected))
+    assert len(links) > 20 and found == dict(enumerate(expected))
 
 
 def test_register_agreement_estimates_the_similarity():
