@@ -17,7 +17,9 @@ and verified links are joined into classes.
 
 Bands that still hold several classes get a second look: their documents get a
 longer signature, and all pairs of different classes are compared that it
-doesn't rule out. Equal texts are folded into one document first.
+doesn't rule out. That happens where a band's documents lie together, so only
+links leave the task, never more than there are classes to join. Equal texts are
+folded into one document first.
 """
 
 from __future__ import annotations
@@ -40,8 +42,8 @@ BANDS, BAND_ROWS = 24, 6
 REGISTERS = BANDS * BAND_ROWS
 #: Registers of the second signature.
 LONG = 1024
-#: Most documents of a band on either side of one task's register comparison.
-BLOCK = 20_000
+#: About how many bytes of a band's documents one task holds on either side of a comparison.
+BLOCK_BYTES = 24_000_000
 _BATCH_BYTES = 4_000_000
 #: Pairs whose texts are handed to Python at once.
 _BATCH_PAIRS = 256
@@ -114,15 +116,18 @@ def signatures(documents: list[list[bytes]], registers: int = REGISTERS) -> np.n
     return holder
 
 
+Shingles = tuple[np.ndarray, np.ndarray]
+
+
 @lru_cache(maxsize=32)
-def _shingles_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def shingles_of(text: str | None) -> Shingles:
     """Shingles and weights of one text; a document that many are compared with is read once."""
     return weighted_shingles([normal_words(text)])[1:]
 
 
-def probability_jaccard(a: str | None, b: str | None) -> float:
-    """Exact similarity of two texts over their weighted shingles; 1 for two texts without words."""
-    (left, x), (right, y) = _shingles_of(a), _shingles_of(b)
+def probability_jaccard(a: Shingles, b: Shingles) -> float:
+    """Exact similarity of two texts given by their weighted shingles; 1 for two texts without words."""
+    (left, x), (right, y) = a, b
     both, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
     if not len(both):
         return float(not len(left) and not len(right))
@@ -143,11 +148,6 @@ def _by_size(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def _stored_registers(held: np.ndarray) -> list[bytes]:
-    """Registers at a byte each, enough to count equal ones."""
-    return [r.tobytes() for r in (held & np.uint64(255)).astype(np.uint8)]
-
-
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     scale = (np.arange(BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(3)) * _BASE
     for part in _by_size(batches):
@@ -159,20 +159,20 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "doc_id": part["doc_id"].to_numpy(),
                 "same": [hashlib.blake2b(b" ".join(w), digest_size=16).digest() for w in words],
                 "bands": list(_mix(banded + np.arange(1, BANDS + 1, dtype=np.uint64)).view(np.int64)),
-                "registers": _stored_registers(held),
             }
         )
 
 
 def _long_sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts with their long signatures, at a byte a register: enough to count equal ones."""
     for part in _by_size(batches):
         held = signatures([normal_words(t) for t in part["text"]], LONG)
-        yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "registers": _stored_registers(held)})
+        yield part.assign(registers=[r.tobytes() for r in (held & np.uint64(255)).astype(np.uint8)])
 
 
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        likeness = [probability_jaccard(a, b) for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
+        likeness = [probability_jaccard(shingles_of(a), shingles_of(b)) for a, b in zip(batch["text_a"], batch["text_b"], strict=True)]
         yield pd.DataFrame({"src": batch["src"], "dst": batch["dst"], "similarity": likeness})
 
 
@@ -182,10 +182,15 @@ def _star(groups: DataFrame, key: str) -> DataFrame:
     return groups.join(hub, key).select(F.col("doc_id").alias("src"), (-F.col("hub.id")).alias("dst")).filter("src != dst")
 
 
+def _only(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``source`` with one of ``ids(doc_id)``; as a table of known size, few ids reach the texts without a shuffle."""
+    return source.join(stored(ids, "ids"), "doc_id", "left_semi")
+
+
 def _links(source: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs(src, dst)`` whose texts are similar."""
     involved = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
-    texts = stored(source.join(involved, "doc_id", "left_semi"), "candidate-texts")
+    texts = stored(_only(source, involved), "candidate-texts")
     compared = (
         pairs.join(texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_a")), "src")
         .join(texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("text_b")), "dst")
@@ -203,68 +208,93 @@ def _equal_registers(asking: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.stack([np.count_nonzero(others == own, axis=1) for own in asking])
 
 
-def _partners(rows: pd.DataFrame, least: int) -> pd.DataFrame:
-    """``src, dst``: documents of one band in different classes with at least ``least`` equal registers.
+def _links_apart(rows: pd.DataFrame, least: int, threshold: float) -> pd.DataFrame:
+    """``src, dst``: links that join classes of a band, found among pairs with at least ``least`` equal registers.
 
-    Those of the band's main class don't ask; of two others the one with the
-    smaller id does.
+    Documents of the band's main class don't ask; of two others the one with the
+    smaller id does. A pair that shares several bands is compared in the first.
     """
     rows = rows.sort_values(["band", "i", "j", "asks", "doc_id"], ascending=[True, True, True, False, True])
     held = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(len(rows), -1)
-    ids, classes, main, asks = (rows[c].to_numpy() for c in ("doc_id", "class_id", "main", "asks"))
+    bands = np.stack(rows["bands"])
+    ids, classes, main, asks, texts, band = (rows[c].to_numpy() for c in ("doc_id", "class_id", "main", "asks", "text", "band"))
     place = rows[["band", "i", "j"]].to_numpy()
     starts = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]).any(axis=1), True])
-    found = [np.zeros((2, 0), np.int64)]
+    links = []
     for start, end in zip(starts, starts[1:], strict=False):
         middle = start + int(asks[start:end].sum())
-        for first in range(start, middle, 500):
-            a, o = slice(first, min(first + 500, middle)), slice(middle, end)
-            usable = (classes[a, None] != classes[o]) & (main[o] | (ids[a, None] < ids[o]))
-            src, dst = np.nonzero(usable & (_equal_registers(held[a], held[o]) >= least))
-            found.append(np.stack([ids[a][src], ids[o][dst]]))
-    return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["src", "dst"])
+        joined: dict[int, int] = {}
+        shingles: dict[int, Shingles] = {}
 
+        def class_of(place: int, joined: dict[int, int] = joined) -> int:
+            found = classes[place]
+            while found in joined:
+                found = joined[found]
+            return found
 
-def _pairs_apart(source: DataFrame, grouped: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """``src, dst``: pairs of one band in different classes that their long signatures don't rule out."""
+        def read(place: int, shingles: dict[int, Shingles] = shingles) -> Shingles:
+            if ids[place] not in shingles:
+                shingles[ids[place]] = shingles_of(texts[place])
+            return shingles[ids[place]]
+
+        for first in range(start, middle, 500):
+            a, o = slice(first, min(first + 500, middle)), slice(middle, end)
+            equal = _equal_registers(held[a], held[o])
+            src, dst = np.nonzero((equal >= least) & (classes[a, None] != classes[o]) & (main[o] | (ids[a, None] < ids[o])))
+            equal, src, dst = equal[src, dst], src + first, dst + middle
+            shared = bands[src] == bands[dst]
+            here = bands[src, shared.argmax(axis=1)] == band[start] if len(src) else np.zeros(0, bool)
+            order = np.flatnonzero(here)[np.argsort(-equal[here], kind="stable")]
+            for x, y in zip(src[order].tolist(), dst[order].tolist(), strict=True):
+                left, right = class_of(x), class_of(y)
+                if left != right and probability_jaccard(read(x), read(y)) >= threshold:
+                    joined[left] = right
+                    links.append((ids[x], ids[y]))
+    return pd.DataFrame(np.array(links, np.int64).reshape(-1, 2), columns=["src", "dst"])
+
+
+def _second_look(source: DataFrame, sketched: DataFrame, grouped: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """``src, dst``: links between documents of one band that are still in different classes."""
     members = grouped.select("band", "doc_id").join(classes, "doc_id")
     bands = (
         members.groupBy("band", "class_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("band")
-        .agg(F.sum("n").alias("n"), F.max(F.struct("n", "class_id")).alias("largest"))
-        .filter("n > largest.n")
-        .select(
-            "band",
-            F.col("largest.class_id").alias("main_class"),
-            F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("asking_blocks"),
-            F.ceil(F.col("n") / BLOCK).alias("blocks"),
-            "n",
-        )
+        .agg(F.count(F.lit(1)).alias("classes"), F.max(F.struct("n", "class_id")).alias("largest"))
+        .filter("classes > 1")
+        .select("band", F.col("largest.class_id").alias("main_class"))
     )
-    bands = stored(bands, "bands-apart")
     members = stored(members.join(bands, "band").withColumn("main", F.expr("class_id = main_class")), "members-apart")
-    texts = source.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    members = members.join(stored(texts.mapInPandas(_long_sketch, "doc_id long, registers binary"), "long-sketches"), "doc_id")
+    texts = _only(source, members.select("doc_id").distinct()).mapInPandas(_long_sketch, "doc_id long, text string, registers binary")
+    texts = stored(texts.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)) + LONG + 8 * BANDS), "long-sketches")
+    members = members.join(texts.select("doc_id", "bytes"), "doc_id")
+    asking = F.sum(F.when(F.col("main"), 0).otherwise(F.col("bytes")))
+    blocks = stored(
+        members.groupBy("band").agg(
+            F.ceil(asking / BLOCK_BYTES).alias("asking_blocks"),
+            F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"),
+            F.sum("bytes").alias("band_bytes"),
+        ),
+        "blocks",
+    )
+    copied = blocks.agg(F.sum(F.expr("band_bytes * (blocks + asking_blocks)"))).first()[0] or 0
+    tasks = max(1, math.ceil(copied / BLOCK_BYTES))
     # Similar texts have fewer equal registers than this about once in ten million pairs.
     least = math.floor(LONG * threshold - 5.25 * math.sqrt(LONG * threshold * (1 - threshold)))
-    copied = bands.agg(F.sum(F.expr("n * (blocks + asking_blocks)"))).first()[0] or 0
-    tasks = max(1, math.ceil(copied / BLOCK))
+    members = members.drop("bytes").join(blocks, "band").join(texts, "doc_id").join(sketched.select("doc_id", "bands"), "doc_id")
 
     def side(rows: DataFrame, asks: bool, dealt: str, copied: str) -> DataFrame:
         own, every = ("i", "j") if asks else ("j", "i")
         return rows.select(
-            "band", "doc_id", "class_id", "main", "registers", F.lit(asks).alias("asks"),
+            "band", "doc_id", "class_id", "main", "registers", "bands", "text", F.lit(asks).alias("asks"),
             F.expr(f"pmod(xxhash64(doc_id), {dealt})").alias(own), F.explode(F.expr(f"sequence(0L, {copied} - 1)")).alias(every),
         )
 
     both = side(members.filter("not main"), True, "asking_blocks", "blocks").unionByName(
         side(members, False, "blocks", "asking_blocks")
     )
-    found = both.groupBy(F.expr(f"pmod(xxhash64(band, i, j), {tasks})")).applyInPandas(
-        lambda rows: _partners(rows, least), "src long, dst long"
-    )
-    return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    task = F.expr(f"pmod(xxhash64(band, i, j), {tasks})")
+    return both.groupBy(task).applyInPandas(lambda rows: _links_apart(rows, least, threshold), "src long, dst long")
 
 
 def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -290,13 +320,13 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     its texts is its class.
     """
     source = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = stored(source.mapInPandas(_sketch, "doc_id long, same binary, bands array<long>, registers binary"), "sketches")
+    sketched = stored(source.mapInPandas(_sketch, "doc_id long, same binary, bands array<long>"), "sketches")
     same = sketched.groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     copies = sketched.select("doc_id", "same").join(same.filter("copies > 1"), "same").select(
         F.col("doc_id").alias("src"), F.col("first").alias("dst")
     )
 
-    distinct = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "bands", "registers"), "doc_id").alias("d")).select("d.*")
+    distinct = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("d")).select("d.*")
     banded = distinct.select("doc_id", F.posexplode("bands").alias("i", "band"), "bands").select(
         "doc_id", "band", F.xxhash64("band", F.expr(f"bands[(i + 1) % {BANDS}]")).alias("fine")
     )
@@ -314,5 +344,4 @@ def duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     )
     classes = stored(classes, "classes")
 
-    rest = _pairs_apart(source, grouped, classes, threshold).join(pairs, ["src", "dst"], "left_anti")
-    return _joined(classes, _links(source, stored(rest, "remaining-pairs"), threshold))
+    return _joined(classes, stored(_second_look(source, distinct, grouped, classes, threshold), "late-links"))

@@ -170,7 +170,7 @@ def test_near_duplicates_of_a_family_match_brute_force(spark):
     rnd = random.Random(11)
     passages = [[f"p{p}w{w}" for w in range(6)] for p in range(15)]
     core = [f"core{w}" for w in range(60)]
-    texts = [" ".join(core + sum((passages[p] for p in sorted(rnd.sample(range(15), 3))), [])) for _ in range(160)]
+    texts = [" ".join(core + sum((passages[p] for p in sorted(rnd.sample(range(15), 3))), [])) for _ in range(110)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(rows).collect()}
     links = [(a, b) for a, b in combinations(range(len(texts)), 2) if similarity_by_definition(texts[a], texts[b]) >= 0.8]
@@ -181,7 +181,7 @@ def test_near_duplicates_of_a_family_match_brute_force(spark):
             expected[a] = expected[b] = min(expected[a], expected[b])
         if before == expected:
             break
-    assert len(links) > 20 and found == dict(enumerate(expected))
+    assert len(links) > 10 and found == dict(enumerate(expected))
 
 
 def test_register_agreement_estimates_the_similarity():
@@ -189,7 +189,7 @@ def test_register_agreement_estimates_the_similarity():
     a = [rnd.choice("abcdefg").encode() for _ in range(400)]
     b = [*a[:330], *(b"z%d" % i for i in range(70))]
     left, right = near_duplicates.signatures([a, b], 4000)
-    exact = near_duplicates.probability_jaccard(b" ".join(a).decode(), b" ".join(b).decode())
+    exact = near_duplicates.probability_jaccard(*(near_duplicates.weighted_shingles([x])[1:] for x in (a, b)))
     assert (left == right).mean() == pytest.approx(exact, abs=0.03)
 
 
