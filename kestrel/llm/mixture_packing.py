@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import stored
-from kestrel.llm.token_ids import Tokenizer
+from kestrel.llm.token_ids import Tokenizer, Vocabulary
 
 #: Tokens of the shared queue that are put in order together.
 SLOT_TOKENS = 1_000_000
@@ -112,7 +112,7 @@ def _spread(documents: DataFrame, tokens: int) -> DataFrame:
 
 
 def pack_mixture(
-    documents: DataFrame, vocabulary: dict[bytes, int], end_id: int = 1, length: int = 2048, source: str = "source"
+    documents: DataFrame, vocabulary: Vocabulary, end_id: int = 1, length: int = 2048, source: str = "source"
 ) -> DataFrame:
     """One row per piece of a document: which tokens lie where.
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from kestrel.llm.token_ids import Tokenizer
+from kestrel.llm.token_ids import Tokenizer, Vocabulary
 
 
 class FreeSpace:
@@ -76,7 +76,7 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
 
 def pack_rows(
     documents: DataFrame,
-    vocabulary: dict[bytes, int],
+    vocabulary: Vocabulary,
     end_id: int = 1,
     length: int = 2048,
     block_tokens: int = 4_000_000,

@@ -22,7 +22,6 @@ def documents(spark):
 @pytest.fixture(scope="module")
 def expected():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in TEXTS.items()}
 
 
