@@ -62,13 +62,14 @@ def amount_text(c: Column | str) -> Column:
 
 
 def parse_amount(c: Column | str) -> Column:
-    """Amount as decimal(18,2); NULL when blank or unreadable."""
-    return F.when(~is_blank(c), amount_text(c).try_cast(AMOUNT_TYPE))
+    """Amount as decimal(18,2); NULL when blank, unreadable or not exact in two decimals."""
+    amount = amount_text(c).try_cast(AMOUNT_TYPE)
+    return F.when(~is_blank(c) & (amount == amount_text(c).try_cast("decimal(38,18)")), amount)
 
 
 def amount_is_bad(c: Column | str) -> Column:
-    """True when a non-blank amount cannot be read as a number."""
-    return ~is_blank(c) & amount_text(c).try_cast(AMOUNT_TYPE).isNull()
+    """True when a non-blank amount cannot be read exactly."""
+    return ~is_blank(c) & parse_amount(c).isNull()
 
 
 def parse_trans_date(c: Column | str) -> Column:

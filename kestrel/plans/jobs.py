@@ -66,7 +66,7 @@ def warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Ware
 
 
 def dimension_run(spark: SparkSession, folder: str, root: str | None = None) -> DimensionRun:
-    """Dimensions and blacklist merged date by date with their own failure rules.
+    """Dimensions and blacklist merged for all dates, each with its own failure rule.
 
     ``root`` names a finished run to read instead of merging again.
     """
@@ -295,29 +295,26 @@ def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = dimension_run(spark, folder)
 
-    def unknown(day):
-        return F.col("first_dt").isNull() | (F.col("first_dt") > F.col(day))
-
-    def orphans(child, name, key, column, parent, day="batch_dt"):
+    def orphans(child, name, key, column, parent, *days):
         first = run.first_days(scd1_table(parent), parent.key).withColumnRenamed(parent.key, "ref_value")
         refs = child.filter(F.col(column).isNotNull()).select(
-            day,
+            *days,
             F.lit(name).alias("child"),
             F.col(key).alias("child_key"),
             F.lit(column).alias("ref_column"),
             F.col(column).alias("ref_value"),
         )
-        return refs.join(first, "ref_value", "left").filter(unknown(day))
+        return refs.join(first, "ref_value", "left").filter(F.col("first_dt").isNull() | (F.col("first_dt") > F.col(days[0])))
 
     def dimension_orphans(spec, column, parent):
         table = scd1_table(spec)
-        found = orphans(run.snapshots(table), spec.name, spec.key, column, parent, "snap_dt")
-        return run.on_every_date(found, table).filter(unknown("batch_dt"))
+        found = orphans(run.versions(table), spec.name, spec.key, column, parent, "from_dt", "to_dt")
+        return run.on_every_date(found).filter("first_dt is null or first_dt > batch_dt").drop("from_dt", "to_dt")
 
     txn = feed_io.scan_transactions_feed(inputs(spark, folder).txn_feed).filter(F.col("batch_dt").isNotNull())
     return (
-        orphans(txn, "transactions", "trans_id", "card_num", CARDS)
-        .unionByName(orphans(txn, "transactions", "trans_id", "terminal", TERMINALS))
+        orphans(txn, "transactions", "trans_id", "card_num", CARDS, "batch_dt")
+        .unionByName(orphans(txn, "transactions", "trans_id", "terminal", TERMINALS, "batch_dt"))
         .unionByName(dimension_orphans(CARDS, "account_num", ACCOUNTS))
         .unionByName(dimension_orphans(ACCOUNTS, "client", CLIENTS))
         .select("batch_dt", "child", "child_key", "ref_column", "ref_value")

@@ -257,6 +257,7 @@ def alerts_to_sink(
     sink: str,
     checkpoint: str,
     width: dt.timedelta = dt.timedelta(hours=2),
+    null_is_a_key: bool = True,
 ) -> None:
     """Apply a fraud rule to a stream and write each alert once, when it is final.
 
@@ -264,6 +265,7 @@ def alerts_to_sink(
     The rest gather per ``key`` in windows that overlap by what the rule sees
     ``before`` and ``after`` a row. Once no accepted row can still reach a window,
     the rule judges it and its state expires; so no later row disproves an alert.
+    Rows without a key are judged together, or left out if ``null_is_a_key`` is false.
     """
     # Spark drops rows at the watermark itself; a row exactly at the limit is still accepted
     delay = f"{int(lateness.total_seconds() * 1000) + 1} milliseconds"
@@ -278,6 +280,7 @@ def alerts_to_sink(
         with_event_time(rows.filter(F.col("trans_date").isNotNull()))
         .withWatermark("_event", delay)
         .dropDuplicatesWithinWatermark(["trans_id"])
+        .filter(F.lit(null_is_a_key) | F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_key"), span)
         .agg(F.collect_list(F.struct(*columns)).alias("_rows"))
     )
@@ -322,4 +325,6 @@ def multi_city_alerts(
         .select("trans_id", "client_id", "trans_date", "terminal_city")
     )
     hour = dt.timedelta(hours=1)
-    alerts_to_sink(rows, "client_id", fraud.multi_city, dt.timedelta(days=1), hour, hour, sink, checkpoint)
+    day = dt.timedelta(days=1)
+    # transactions of unknown clients aren't those of one client
+    alerts_to_sink(rows, "client_id", fraud.multi_city, day, hour, hour, sink, checkpoint, null_is_a_key=False)

@@ -1,10 +1,15 @@
 """Dimensions, blacklist and batch checks over three made-up days, as the jobs return them."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from kestrel.plans import jobs
+from kestrel.plans.dimensions import run_dimensions
+from kestrel.plans.warehouse import scd1_table, scd2_table
+from kestrel.schemas import CARDS
+from kestrel.sources.feeds import load_inputs
 
 OLD = dt.datetime(2020, 1, 1)
 OPEN = dt.date(9999, 12, 31)
@@ -165,3 +170,48 @@ def test_extracts_follow_the_mark(rows_of):
         (day(3), "k2", "a3"),
     ]
     assert [(r[0], r[7]) for r in rows_of(jobs.source_snapshot)] == [("c1", "2"), ("c2", "1")]
+
+
+def merged_one_by_one(states, days):
+    """Cards after each day, current and with history, by merging day after day in plain Python."""
+    current, history, mark, found = {}, [], dt.datetime.min, {}
+    for d in days:
+        seen = {s for s in states if mark < (s[3] or s[2]) < d + dt.timedelta(days=1)}
+        last = {k: max(s[3] or s[2] for s in seen if s[0] == k) for k in {s[0] for s in seen}}
+        staged = [s for s in seen if (s[3] or s[2]) == last[s[0]]]
+        if staged and len(staged) == len(last):
+            mark = max(last.values())
+            for key, account, create, update in staged:
+                if key not in current:
+                    current[key] = (key, account, create, update)
+                elif current[key][1] != account:
+                    current[key] = (key, account, current[key][2], d)
+                    closed = next(v for v in history if v[0] == key and v[5])
+                    closed[4:] = [d.date() - dt.timedelta(days=1), False]
+                else:
+                    continue
+                history.append([key, account, create, update, OPEN, True])
+        found[d.date()] = set(current.values()), {tuple(v) for v in history}
+    return found
+
+
+def test_all_dates_at_once_equal_one_by_one(spark, tmp_path):
+    """Made-up cards change accounts often, and some days repeat a card."""
+    rnd = random.Random(8)
+    days = [at(d) for d in (1, 2, 4, 5, 6, 9, 10)]
+    states = {(f"k{rnd.randrange(12)}", rnd.choice(["a1", "a2", None]), OLD, at(rnd.randrange(1, 12), rnd.randrange(24))) for _ in range(90)}
+    states |= {("k1", a, OLD, at(d, 23)) for a in ("a1", "a2") for d in (2, 5)}
+    for name, (schema, rows) in TABLES.items():
+        if name == "terminal_feed":
+            rows = [(f"terminals_{d:%d%m%Y}.xlsx", "t1", "POS", "X", "x") for d in days]
+        elif name == "bank_cards":
+            rows = [(k, a, c, u) for k, a, c, u in states]
+        else:
+            rows = []
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    run = run_dimensions(spark, load_inputs(spark, str(tmp_path)), f"{tmp_path}/run")
+    expected = merged_one_by_one(states, days)
+    assert len({len(history) for _, history in expected.values()}) > 3
+    for d, (current, history) in expected.items():
+        assert {tuple(r) for r in run.at(scd1_table(CARDS), d).collect()} == current
+        assert {tuple(r) for r in run.at(scd2_table(CARDS), d).collect()} == history

@@ -35,6 +35,8 @@ def test_scan_types_text_exactly(spark):
         ("transactions_10032024.txt", "0004", "2024-03-10 10:00:03", "12,30,0", "C1", "PAYMENT", "SUCCESS", "T1"),
         ("transactions_10032024.txt", "0005", "10.03.2024 10:00", "", "C1", "PAYMENT", "SUCCESS", "T1"),
         ("transactions_10032024.txt", "0006", None, None, "C1", "PAYMENT", "SUCCESS", "T1"),
+        ("transactions_10032024.txt", "0007", None, "12,345", "C1", "PAYMENT", "SUCCESS", "T1"),
+        ("transactions_10032024.txt", "0008", None, "9999999999999999,990", "C1", "PAYMENT", "SUCCESS", "T1"),
     ]
     cols = "file_name string, transaction_id string, transaction_date string, amount string, card_num string, oper_type string, oper_result string, terminal string"
     out = {r["trans_id"]: r for r in scan_transactions_feed(spark.createDataFrame(rows, cols)).collect()}
@@ -44,6 +46,8 @@ def test_scan_types_text_exactly(spark):
     assert str(out["0003"]["amt"]) == "12.30"
     assert out["0004"]["amt"] is None and not out["0004"]["is_valid"]
     assert out["0005"]["trans_date"] is None and not out["0005"]["is_valid"] and out["0005"]["amt"] is None
+    assert out["0007"]["amt"] is None and not out["0007"]["is_valid"]
+    assert str(out["0008"]["amt"]) == "9999999999999999.99" and out["0008"]["is_valid"]
     assert out["0006"]["is_valid"] and out["0006"]["trans_date"] is None
     assert out["0001"]["trans_date"] == dt.datetime(2024, 3, 10, 10, 0, 0)
     assert out["0001"]["batch_dt"] == dt.date(2024, 3, 10)

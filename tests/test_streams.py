@@ -63,3 +63,17 @@ def test_first_arrivals_survive_a_restart(spark, tmp_path, inbox):
 
     assert stored(sink) == [("a", "1.00"), ("b", "1.50"), ("d", "4.00")]
     assert stored(conflicts) == [("b", "2.00"), ("b", "3.00")]
+
+
+def test_unknown_clients_are_not_one_client(spark, tmp_path):
+    """Made-up cards: c1 belongs to a client seen in two cities, the others to nobody known."""
+    day = dt.datetime(2024, 3, 1)
+    files = [[("a", 5, "c1", "t1"), ("b", 15, "c1", "t2"), ("x", 5, "u1", "t1"), ("y", 15, "u2", "t2")], [("end", 9000, "c1", "t1")]]
+    profiles = spark.createDataFrame([("c1", "client")], "card_num string, client_id string")
+    terminals = spark.createDataFrame([("t1", "A"), ("t2", "B")], "terminal_id string, terminal_city string")
+    for i, rows in enumerate(files):
+        lines = [(f"f{i}", n, str(day + dt.timedelta(minutes=m)), "1", card, "PAYMENT", "SUCCESS", t) for n, m, card, t in rows]
+        spark.createDataFrame(lines, tx.TXN_FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox/f{i}")
+        tx.multi_city_alerts(spark, f"{tmp_path}/inbox", profiles, terminals, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+    got = tx.read_sink(spark, f"{tmp_path}/alerts", "trans_id string, client_id string").collect()
+    assert sorted(tuple(r) for r in got) == [("a", "client"), ("b", "client")]
