@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the input tables.
 
-The date-by-date loads (the full nightly load and the dimension-only load)
-are run once per session and input folder; reports then read the tables those
-loads wrote, so asking for ten reports does not load the warehouse ten times.
+The full nightly load and the dimension-only load are run once per session and
+input folder; reports then read the tables those loads wrote, so asking for ten
+reports does not load the warehouse ten times.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import fraud, quality, reports
 from kestrel.operators.constraints import check_required_columns as required_column_violations
 from kestrel.plans.dimensions import DimensionRun, load_dimension_run, run_dimensions
-from kestrel.plans.warehouse import Warehouse, scd1_table, scd2_table
+from kestrel.plans.warehouse import CommitRefused, Warehouse, scd1_table, scd2_table
 from kestrel.schemas import (
     ACCOUNTS,
     ALL_DIMENSIONS,
@@ -219,6 +219,49 @@ def terminal_changes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.terminal_changes(scan_terminals_feed(spark, folder), TERMINALS.tracked)
 
 
+def competing_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Two loads started together on one empty warehouse: what each date was committed and refused.
+
+    Both wait before they commit the first date that passes, so that both try it.
+    The one that is refused then leaves the remaining dates to the other.
+    """
+    root, both, met = new_work_dir(spark, "competing"), threading.Barrier(2), threading.local()
+
+    def meet(day: dt.date, step: str) -> None:
+        if step == "log" and not getattr(met, "once", False):
+            met.once = True
+            both.wait(timeout=3600)
+
+    def load() -> None:
+        while True:
+            try:
+                Warehouse(spark, inputs(spark, folder), root).replay(meet)
+                return
+            except CommitRefused:
+                if getattr(met, "once", False):
+                    return
+
+    write_all({"one": load, "other": load})
+    return load_outcomes(Warehouse(spark, inputs(spark, folder), root))
+
+
+def load_outcomes(wh: Warehouse) -> DataFrame:
+    """``batch_dt, passed, n_commits, n_refused, n_facts, n_reported`` of every date a warehouse has judged."""
+
+    def counted(rows: DataFrame, day: str, name: str) -> DataFrame:
+        return rows.groupBy(F.col(day).alias("batch_dt")).agg(F.count(F.lit(1)).alias(name))
+
+    out = wh.batch_log().select("batch_dt", "passed")
+    for rows, day, name in (
+        (wh.read_log().filter("passed"), "batch_dt", "n_commits"),
+        (wh.read_log(refused=True), "batch_dt", "n_refused"),
+        (wh.facts(), "batch_dt", "n_facts"),
+        (wh.report(), "report_dt", "n_reported"),
+    ):
+        out = out.join(counted(rows, day, name), "batch_dt", "left")
+    return out.fillna(0)
+
+
 # ---- dimensions --------------------------------------------------------------
 
 

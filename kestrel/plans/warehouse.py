@@ -6,12 +6,15 @@ run that made it, so nothing is ever overwritten or removed)::
     dims/<table>/batch_dt=D/run=R      current dimensions and histories, blacklist
     facts/trans_day=T/batch_dt=D/run=R transactions, by transaction day and batch
     report/report_dt=D/run=R           fraud report rows added by batch D
-    batch_log/batch_dt=D/run=R         one row per judgement of a date, written last
-
-The batch-log row is the commit: readers see only the folders of the run the
-log names for each date, so a date interrupted part-way leaves no visible
-writes, and a restart simply runs it again under a new run id. Each date's
-state is read back from what was written, which keeps lineage short.
+    batch_log/batch_dt=D/run=R         one row per judgement of a date
+    commits/N                          names the batch-log row of the Nth judgement, written last
+
+The commit file is what counts: readers see only the folders of the run that a
+committed log row names for each date, so a date interrupted part-way leaves no
+visible writes, and a restart simply runs it again under a new run id. Of two
+loads that build on the same state only one can create the next commit file; the
+other is refused, and what it wrote stays invisible. Each date's state is read
+back from what was written, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -42,10 +45,11 @@ from kestrel.schemas import (
     SOURCE_DIMENSIONS,
     SOURCE_TABLE,
     TERMINALS,
+    DimensionSpec,
     dimension_schema,
     history_schema,
 )
-from kestrel.session import new_run_id, path_exists, write_all
+from kestrel.session import create_once, new_run_id, path_exists, write_all
 from kestrel.sources.feeds import (
     Inputs,
     dated_file_batches,
@@ -152,6 +156,10 @@ class Interrupted(RuntimeError):
     """Raised by a test hook to stop a load part-way through a date's writes."""
 
 
+class CommitRefused(RuntimeError):
+    """Another load has committed since this one read the warehouse's state."""
+
+
 class Warehouse:
     """A warehouse root plus the scanned feeds it loads from."""
 
@@ -193,18 +201,24 @@ class Warehouse:
             df = df.filter(F.col("trans_day").between(F.lit(days[0]), F.lit(days[1])))
         return df.drop("trans_day", "run")
 
-    def read_report(self, runs: list[tuple[dt.date, str]]) -> DataFrame:
+    def read_report(self, runs: list[tuple[dt.date, str]], since: dt.date | None = None) -> DataFrame:
+        """Committed report rows; ``since`` leaves out the partitions of earlier dates."""
         root = self.path("report")
+        runs = [(d, run) for d, run in runs if since is None or d >= since]
         if not runs or not path_exists(self.spark, root):
             return self.spark.createDataFrame([], REPORT_SCHEMA)
         df = self.spark.read.schema(REPORT_STORE_SCHEMA).option("basePath", root).parquet(root)
         return df.filter(self._committed_filter(runs, "report_dt")).select(*REPORT_COLUMNS)
 
-    def read_log(self) -> DataFrame:
-        root = self.path("batch_log")
-        if not path_exists(self.spark, root):
+    def read_log(self, refused: bool = False) -> DataFrame:
+        """Log rows of all commits, or of those that were refused or never finished."""
+        root, commits = self.path("batch_log"), self.path("commits")
+        if not path_exists(self.spark, commits):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).option("basePath", root).parquet(root)
+        rows = self.spark.read.schema(LOG_SCHEMA).option("basePath", root).parquet(root)
+        named = self.spark.read.option("pathGlobFilter", "*[0-9]").text(commits)
+        same = F.concat_ws("/", F.col("batch_dt").cast("string"), "run") == F.col("value")
+        return rows.join(named, same, "left_anti" if refused else "left_semi")
 
     def recorded_state(self) -> LoadState:
         """State after the last judged date, rebuilt from the batch log."""
@@ -331,22 +345,26 @@ class Warehouse:
         out["blacklist"] = blacklist
         return out
 
-    def judge(
-        self, staged: Staged, known: DataFrame, merged: dict[str, DataFrame]
-    ) -> tuple[dict, list[str]]:
+    def judge(self, staged: Staged, known: DataFrame, state: LoadState) -> tuple[dict, list[str]]:
         """Staged-set statistics and the date-dependent failure reasons, in one job.
 
-        Unknown references are judged against the dimensions as merged with
-        this date's rows; conflicting facts against ``known``, the stored facts
-        whose ids were staged again.
+        References of the staged rows are looked up among the keys that are
+        stored or staged. Stored dimension rows need no look: they had their
+        references when they were committed, and keys never leave a dimension.
+        Conflicting facts are judged against ``known``, the stored facts whose
+        ids were staged again.
         """
-        cards, terms = merged[scd1_table(CARDS)], merged[scd1_table(TERMINALS)]
-        accounts, clients = merged[scd1_table(ACCOUNTS)], merged[scd1_table(CLIENTS)]
+
+        def unknown(rows: DataFrame, column: str, spec: DimensionSpec) -> tuple[str, DataFrame]:
+            new = staged.terminals if spec is TERMINALS else staged.extracts[spec.name]
+            keys = self.read_table(scd1_table(spec), state).select(spec.key).unionByName(new.select(spec.key))
+            return "unknown_reference", check_foreign_key(rows, column, keys, spec.key)
+
         checks = [
-            ("unknown_reference", check_foreign_key(staged.transactions, "card_num", cards, "card_num")),
-            ("unknown_reference", check_foreign_key(staged.transactions, "terminal", terms, "terminal_id")),
-            ("unknown_reference", check_foreign_key(cards, "account_num", accounts, "account_num")),
-            ("unknown_reference", check_foreign_key(accounts, "client", clients, "client_id")),
+            unknown(staged.transactions, "card_num", CARDS),
+            unknown(staged.transactions, "terminal", TERMINALS),
+            unknown(staged.extracts[CARDS.name], "account_num", ACCOUNTS),
+            unknown(staged.extracts[ACCOUNTS.name], "client", CLIENTS),
             ("conflicting_fact", conflicting_facts(known, staged.transactions)),
         ]
         rows = self._stat_rows(staged)
@@ -368,12 +386,14 @@ class Warehouse:
         return stats, sorted(reasons)
 
     def _write_log(self, batch_dt: dt.date, run: str, files: list[str], state: LoadState) -> None:
-        """Record how ``batch_dt`` was judged; ``state`` is the state after it."""
+        """Commit how ``batch_dt`` was judged; ``state`` is the state after it."""
         row = [(*state.judged[batch_dt], state.marks, state.tables, files, state.judgements)]
         schema = T.StructType(LOG_SCHEMA.fields[:-2])
         self.spark.createDataFrame(row, schema).coalesce(1).write.parquet(
             self.path("batch_log", f"batch_dt={batch_dt.isoformat()}", f"run={run}")
         )
+        if not create_once(self.spark, self.path("commits", f"{state.judgements:09d}"), f"{batch_dt.isoformat()}/{run}"):
+            raise CommitRefused(f"another load has committed since {batch_dt} was read")
 
     def run_date(
         self,
@@ -407,7 +427,7 @@ class Warehouse:
     ) -> tuple[BatchResult, LoadState]:
         batch_dt = staged.batch_dt
         files = self.waiting_files(batch_dt, state)
-        stats, found = self.judge(staged, known, merged)
+        stats, found = self.judge(staged, known, state)
         found = set(found) | self._static.get(batch_dt, set())
         reasons = [r for r in REASONS if r in found]
         if reasons:
@@ -458,7 +478,8 @@ class Warehouse:
             self.read_table(scd1_table(TERMINALS), after),
         )
         hits = report_hits(enriched, facts, self.read_table("blacklist", after), batch_dt)
-        added = new_report_rows(hits, self.read_report(state.committed), batch_dt)
+        # a transaction is only ever reported from the day before it to the day after
+        added = new_report_rows(hits, self.read_report(state.committed, since=batch_dt - 2 * one), batch_dt)
         (
             added.withColumn("run", F.lit(run))
             .write.mode("append")
@@ -481,7 +502,7 @@ class Warehouse:
 
         A date whose files were all judged is left alone. New files of a failed
         date are judged together with its earlier ones; new files of a loaded date
-        are added to it.
+        are added to it. Raises ``CommitRefused`` if another load gets ahead.
         """
         state = self.recorded_state()
         run = new_run_id()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with ``text``, whole at once; false if ``path`` exists already.
+
+    The file system's rename must refuse an existing target in one step, as HDFS does.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    draft, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{path}.{uuid.uuid4().hex}.draft", path))
+    out = draft.getFileSystem(conf).create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    no_overwriting = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf).rename(draft, target, no_overwriting)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
 def write_all(writes: dict[str, "object"], max_workers: int = 8) -> None:
     """Run independent DataFrame writes as concurrent Spark jobs.
 

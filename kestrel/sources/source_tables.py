@@ -7,8 +7,9 @@ time it was updated. A state counts from ``c = coalesce(update_dt, create_dt)``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import change_time, midnight, wall_time
@@ -25,6 +26,12 @@ def with_change_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_c", change_time())
 
 
+def _change_time_is(test: Callable[[Column], Column]) -> Column:
+    """``test`` of the change time, on the stored columns alone so that the scan can skip what fails it."""
+    update, create = F.col("update_dt"), F.col("create_dt")
+    return test(update) | (update.isNull() & test(create))
+
+
 def source_snapshot(
     source: DataFrame, spec: DimensionSpec, batch_dt: dt.date, after: dt.datetime | None = None
 ) -> DataFrame:
@@ -35,9 +42,9 @@ def source_snapshot(
     a duplicate key and fails a batch. With ``after``, only keys that changed
     since then are returned; older states are left out before any shuffle.
     """
-    seen = change_time() < midnight(batch_dt + dt.timedelta(days=1))
+    seen = _change_time_is(lambda c: c < midnight(batch_dt + dt.timedelta(days=1)))
     if after is not None:
-        seen = seen & (change_time() > wall_time(after))
+        seen = seen & _change_time_is(lambda c: c > wall_time(after))
     rows = with_change_time(warehouse_rows(source.filter(seen), spec))
     latest = F.max("_c").over(Window.partitionBy(spec.key))
     return rows.withColumn("_latest", latest).filter(F.col("_c") == F.col("_latest")).drop("_latest", "_c")

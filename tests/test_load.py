@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from kestrel.operators import fraud
-from kestrel.plans.warehouse import Interrupted, Warehouse
+from kestrel.plans.warehouse import CommitRefused, Interrupted, Warehouse
 from kestrel.sources.feeds import Inputs
 
 
@@ -103,3 +103,18 @@ def test_five_days(spark, delivered, tmp_path):
     assert [(r.batch_dt, r.passed) for r in more.replay()] == [(day(1), True)]
     assert more.facts().count() == len(stored) + 1 and more.replay() == []
     assert {r["trans_id"] for r in more.report().collect() if r["report_dt"] == day(1)} == {"first", "late"}
+
+
+def test_second_commit_of_a_date_is_refused(spark, delivered, tmp_path):
+    one, other = (Warehouse(spark, delivered, str(tmp_path)) for _ in range(2))
+
+    def overtake(d, step):
+        if step == "log":
+            one.replay()
+
+    with pytest.raises(CommitRefused):
+        other.replay(overtake)
+    assert [(r["batch_dt"], r["passed"]) for r in other.read_log(refused=True).collect()] == [(day(1), True)]
+    ids = [r["trans_id"] for r in other.facts().collect()]
+    assert len(ids) == len(set(ids)) and "first" in ids
+    assert other.replay() == [] and one.batch_log().count() == len(one.batch_dates())
