@@ -37,19 +37,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def create_once(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a file with ``text``, whole at once; false if ``path`` exists already.
+def rename_once(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file a new path; false, and nothing changed, if ``target`` exists already.
 
     The file system's rename must refuse an existing target in one step, as HDFS does.
     """
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    draft, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{path}.{uuid.uuid4().hex}.draft", path))
-    out = draft.getFileSystem(conf).create(draft)
-    out.write(bytearray(text.encode()))
-    out.close()
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
     no_overwriting = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
-        jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.getFileSystem(conf).getUri(), conf).rename(draft, target, no_overwriting)
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.getFileSystem(conf).getUri(), conf).rename(old, new, no_overwriting)
     except Py4JJavaError as error:
         if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
             return False
@@ -57,6 +54,15 @@ def create_once(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with ``text``, whole at once; false if ``path`` exists already."""
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.draft")
+    out = draft.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    return rename_once(spark, draft.toString(), path)
+
+
 def write_all(writes: dict[str, "object"], max_workers: int = 8) -> None:
     """Run independent DataFrame writes as concurrent Spark jobs.
 
