@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import change_time
+from kestrel.functions.columns import batch_date_from_name, change_time
 from kestrel.schemas import FACT_VALUE_COLUMNS, DimensionSpec
 from kestrel.sources.source_tables import warehouse_rows
 
@@ -33,6 +33,38 @@ def feed_arrival_summary(files_rows: DataFrame) -> DataFrame:
     )
 
 
+def feed_profile(rows: DataFrame, feed: str) -> DataFrame:
+    """Profile each column of each delivered file, to notice a changed or broken feed.
+
+    Returns ``feed, file_name, batch_dt, column_name, n_rows, n_empty, n_distinct,
+    n_new``. Values of only spaces are empty. A value is new if no file of an
+    earlier date holds it in that column; files without a date neither have new
+    values nor make others old. Rows are reduced to distinct values first.
+    """
+    texts = [F.col(c).cast("string").alias(c) for c in rows.columns if c != "file_name"]
+    columns = [c for c in rows.columns if c != "file_name"]
+    cells = rows.select("file_name", *texts).unpivot("file_name", columns, "column_name", "value")
+    value = F.when(F.trim("value") != "", F.col("value")).alias("value")
+    values = cells.groupBy("file_name", "column_name", value).agg(F.count(F.lit(1)).alias("n"))
+    values = values.withColumn("batch_dt", batch_date_from_name("file_name"))
+    # one row per file that holds the value
+    first = F.min("batch_dt").over(Window.partitionBy("column_name", "value"))
+    return (
+        values.withColumn("_new", F.col("value").isNotNull() & (first == F.col("batch_dt")))
+        .groupBy("file_name", "batch_dt", "column_name")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_empty"),
+            F.count("value").alias("n_distinct"),
+            F.count_if("_new").alias("_n_new"),
+        )
+        .select(
+            F.lit(feed).alias("feed"), "file_name", "batch_dt", "column_name", "n_rows", "n_empty", "n_distinct",
+            F.when(F.col("batch_dt").isNotNull(), F.col("_n_new")).alias("n_new"),
+        )
+    )
+
+
 def duplicate_transactions(scanned: DataFrame) -> DataFrame:
     """Ids delivered more than once, identical re-sends told from conflicting ones."""
     version = F.struct(*[F.col(c) for c in FACT_VALUE_COLUMNS])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import hour_start
+from kestrel.operators.velocity import latest_verdicts
 
 REJECT = "REJECT"
 SUCCESS = "SUCCESS"
@@ -243,3 +244,31 @@ def terminal_first_use(terminal_rows: DataFrame, terminals: DataFrame, facts: Da
     return late.join(use, "terminal_id", "left").select(
         "terminal_id", "opened", "first_txn", F.coalesce(F.col("n_txn"), F.lit(0)).cast("long").alias("n_txn")
     )
+
+
+def rule_quality(facts: DataFrame, report: DataFrame, cases: DataFrame) -> DataFrame:
+    """Each rule's reported facts against analyst verdicts; facts no rule reported have ``event_type`` NULL.
+
+    Returns ``event_type, n_txn, n_fraud, n_legit, n_open, fraud_rate, fraud_share,
+    amt_lost``: how many verdicts found fraud, its share of all confirmed fraud, and
+    the money that successful fraudulent transactions moved.
+    """
+    judged = facts.join(latest_verdicts(cases), "trans_id", "left").join(
+        report.select("trans_id", "event_type"), "trans_id", "left"
+    )
+    lost = _sum_if(F.col("is_fraud") & (F.col("oper_result") == SUCCESS)).cast("decimal(28,2)")
+    rules = judged.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("n_txn"),
+        _count_if(F.col("is_fraud")).alias("n_fraud"),
+        _count_if(~F.col("is_fraud")).alias("n_legit"),
+        _count_if(F.col("is_fraud").isNull()).alias("n_open"),
+        lost.alias("amt_lost"),
+    )
+    # one row per rule is left here
+    all_fraud = F.sum("n_fraud").over(Window.partitionBy())
+    return rules.select(
+        "event_type", "n_txn", "n_fraud", "n_legit", "n_open",
+        F.try_divide("n_fraud", F.col("n_fraud") + F.col("n_legit")).alias("fraud_rate"),
+        F.try_divide("n_fraud", all_fraud).alias("fraud_share"),
+        "amt_lost",
+    )

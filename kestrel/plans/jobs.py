@@ -203,6 +203,13 @@ def feed_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.feed_arrival_summary(rows.withColumn("batch_dt", batch_date_from_name("file_name")))
 
 
+def feed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty, distinct and never-seen values in every column of every delivered file."""
+    inp = inputs(spark, folder)
+    feeds = {"transactions": inp.txn_feed, "terminals": inp.terminal_feed, "blacklist": inp.blacklist_feed}
+    return reduce(DataFrame.unionByName, [quality.feed_profile(rows, feed) for feed, rows in feeds.items()])
+
+
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_transactions(scan_transactions_feed(spark, folder))
 
@@ -426,6 +433,11 @@ def _report(spark, folder):
     return warehouse(spark, folder).report()
 
 
+def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each fraud rule was right, and how much confirmed fraud none reported."""
+    return reports.rule_quality(_facts(spark, folder), _report(spark, folder), inputs(spark, folder).case_outcomes)
+
+
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Stored facts with the final current dimensions, all fact columns kept."""
     run = dimension_run(spark, folder)
@@ -628,6 +640,25 @@ def reconcile_loads(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(wh.txn.filter(F.col("batch_dt").isNotNull()), wh.facts(), wh.batch_log())
 
 
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the small files of facts and report, and return the files of each day before and after.
+
+    Raises if a table's rows change or if merging again finds anything left to do.
+    """
+
+    def build():
+        wh = warehouse(spark, folder)
+        before = {"facts": wh.facts(), "report": wh.report()}
+        days = wh.compact()
+        for name, rows in before.items():
+            raise_if_different(name, rows, getattr(wh, name)())
+        if wh.compact().filter("files_before <> files_after").count():
+            raise AssertionError("merging twice rewrote files")
+        return days
+
+    return _cached(spark, folder, "compaction", build)
+
+
 def recover_failed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every transaction of the dates that failed and store the good ones.
 
@@ -734,8 +765,13 @@ def compare_warehouses(a: Warehouse, b: Warehouse) -> None:
         b.batch_log().select("batch_dt", "passed", F.array_sort("reasons").alias("r")),
     )
     for name, (x, y) in pairs.items():
-        if x.exceptAll(y).limit(1).count() or y.exceptAll(x).limit(1).count():
-            raise AssertionError(f"table {name} differs after the restart")
+        raise_if_different(name, x, y)
+
+
+def raise_if_different(name: str, x: DataFrame, y: DataFrame) -> None:
+    """Raise unless both hold the same rows, repeats included."""
+    if x.exceptAll(y).limit(1).count() or y.exceptAll(x).limit(1).count():
+        raise AssertionError(f"rows of table {name} differ")
 
 
 # ---- learned jobs ------------------------------------------------------------------

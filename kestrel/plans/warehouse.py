@@ -7,7 +7,7 @@ run that made it, so nothing is ever overwritten or removed)::
     facts/trans_day=T/batch_dt=D/run=R transactions, by transaction day and batch
     report/report_dt=D/run=R           fraud report rows added by batch D
     batch_log/batch_dt=D/run=R         one row per judgement of a date
-    commits/N                          names the batch-log row of the Nth judgement, written last
+    commits/N                          names the Nth row of the batch log, written last
 
 The commit file is what counts: readers see only the folders of the run that a
 committed log row names for each date, so a date interrupted part-way leaves no
@@ -15,6 +15,9 @@ visible writes, and a restart simply runs it again under a new run id. Of two
 loads that build on the same state only one can create the next commit file; the
 other is refused, and what it wrote stays invisible. Each date's state is read
 back from what was written, which keeps lineage short.
+
+``compact`` merges small files of facts and report. Its log row names the folders it
+replaces; they stay on disk, so readers that began earlier still find them.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +73,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
         T.StructField("files", T.ArrayType(T.StringType())),
         T.StructField("seq", T.LongType()),
+        # folders whose rows this run merged; NULL if it judged a date
+        T.StructField("replaced", T.ArrayType(T.StringType())),
         T.StructField("batch_dt", T.DateType()),
         T.StructField("run", T.StringType()),
     ]
@@ -77,6 +83,8 @@ LOG_SCHEMA = T.StructType(
 FACT_STORE_SCHEMA = T.StructType(
     FACT_SCHEMA.fields
     + [
+        # batch of a fact in a merged file, which holds facts of several
+        T.StructField("merged_from", T.DateType()),
         T.StructField("trans_day", T.DateType()),
         T.StructField("batch_dt", T.DateType()),
         T.StructField("run", T.StringType()),
@@ -88,6 +96,15 @@ REPORT_STORE_SCHEMA = T.StructType(
     + [T.StructField("report_dt", T.DateType()), T.StructField("run", T.StringType())]
 )
 
+# Tables whose small files can be merged: folder, schema and the column that names a row's day.
+DAILY_TABLES = {
+    "transactions": ("facts", FACT_STORE_SCHEMA, "trans_day"),
+    "report": ("report", REPORT_STORE_SCHEMA, "report_dt"),
+}
+
+# Data per file that merging aims at.
+FILE_BYTES = 128 * 1024 * 1024
+
 # Failure reasons of a batch date.
 REASONS = ("duplicate_key", "unknown_reference", "bad_row", "conflicting_fact")
 
@@ -139,6 +156,9 @@ class LoadState:
     seen: frozenset[str] = frozenset()
     loaded: frozenset[str] = frozenset()
     judgements: int = 0
+    # runs that merged files, and the folders they replaced
+    merges: frozenset[str] = frozenset()
+    replaced: frozenset[str] = frozenset()
 
     def after(self, batch_dt: dt.date, passed: bool, reasons: list[str], files: list[str], **changes) -> LoadState:
         """The state once a date was judged with ``files``."""
@@ -151,6 +171,15 @@ class LoadState:
             **changes,
         )
 
+    def after_merge(self, run: str, replaced: list[str]) -> LoadState:
+        """The state once ``run`` has merged the rows of the folders ``replaced``."""
+        return replace(
+            self,
+            judgements=self.judgements + 1,
+            merges=self.merges | {run},
+            replaced=self.replaced | set(replaced),
+        )
+
 
 class Interrupted(RuntimeError):
     """Raised by a test hook to stop a load part-way through a date's writes."""
@@ -183,32 +212,38 @@ class Warehouse:
             return self.spark.createDataFrame([], table_schema(name))
         return self.spark.read.schema(table_schema(name)).parquet(path)
 
-    def _committed_filter(self, runs: list[tuple[dt.date, str]], date_col: str) -> F.Column:
-        """True for partitions the log names; one set lookup, however many dates there are."""
-        folder = F.concat_ws("/", F.col(date_col).cast("string"), F.col("run"))
-        return folder.isin([f"{d.isoformat()}/{r}" for d, r in runs])
+    def _visible_rows(self, table: str, state: LoadState) -> DataFrame:
+        """Stored rows of a daily table that ``state`` shows, with ``_folder``, the folder of each.
 
-    def read_facts(
-        self, runs: list[tuple[dt.date, str]], days: tuple[dt.date, dt.date] | None = None
-    ) -> DataFrame:
+        Folders are told apart by set lookups on partition columns, however many there are.
+        """
+        name, schema, day = DAILY_TABLES[table]
+        root = self.path(name)
+        if not state.committed or not path_exists(self.spark, root):
+            return self.spark.createDataFrame([], schema).withColumn("_folder", F.lit(""))
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(root)
+        batch = "batch_dt" if table == "transactions" else "report_dt"
+        of_run = F.concat_ws("/", F.col(batch).cast("string"), F.col("run"))
+        shown = of_run.isin([f"{d.isoformat()}/{run}" for d, run in state.committed])
+        folder = F.concat_ws("/", F.lit(name), F.coalesce(F.col(day).cast("string"), F.lit("no day")), of_run)
+        if state.merges:
+            shown = (shown | F.col("run").isin(sorted(state.merges))) & ~folder.isin(sorted(state.replaced))
+        return rows.filter(shown).withColumn("_folder", folder)
+
+    def read_facts(self, state: LoadState, days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """Committed facts; ``days`` prunes to transaction-day partitions in a range."""
-        root = self.path("facts")
-        if not runs or not path_exists(self.spark, root):
-            return self.spark.createDataFrame([], FACT_STORE_SCHEMA).drop("trans_day", "run")
-        df = self.spark.read.schema(FACT_STORE_SCHEMA).option("basePath", root).parquet(root)
-        df = df.filter(self._committed_filter(runs, "batch_dt"))
+        df = self._visible_rows("transactions", state)
         if days is not None:
             df = df.filter(F.col("trans_day").between(F.lit(days[0]), F.lit(days[1])))
-        return df.drop("trans_day", "run")
+        batch = F.coalesce("merged_from", "batch_dt").alias("batch_dt")
+        return df.select(*[f.name for f in FACT_SCHEMA.fields], batch)
 
-    def read_report(self, runs: list[tuple[dt.date, str]], since: dt.date | None = None) -> DataFrame:
+    def read_report(self, state: LoadState, since: dt.date | None = None) -> DataFrame:
         """Committed report rows; ``since`` leaves out the partitions of earlier dates."""
-        root = self.path("report")
-        runs = [(d, run) for d, run in runs if since is None or d >= since]
-        if not runs or not path_exists(self.spark, root):
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        df = self.spark.read.schema(REPORT_STORE_SCHEMA).option("basePath", root).parquet(root)
-        return df.filter(self._committed_filter(runs, "report_dt")).select(*REPORT_COLUMNS)
+        df = self._visible_rows("report", state)
+        if since is not None:
+            df = df.filter(F.col("report_dt") >= F.lit(since))
+        return df.select(*REPORT_COLUMNS)
 
     def read_log(self, refused: bool = False) -> DataFrame:
         """Log rows of all commits, or of those that were refused or never finished."""
@@ -225,6 +260,9 @@ class Warehouse:
         state = LoadState(marks={d.name: None for d in SOURCE_DIMENSIONS})
         for r in sorted(self.read_log().collect(), key=lambda r: r["seq"]):
             changes = {}
+            if r["replaced"] is not None:
+                state = state.after_merge(r["run"], r["replaced"])
+                continue
             if r["passed"]:
                 changes = {
                     "committed": [*state.committed, (r["batch_dt"], r["run"])],
@@ -385,9 +423,11 @@ class Warehouse:
         reasons = {r["name"] for r in got if r["kind"] == "reason"}
         return stats, sorted(reasons)
 
-    def _write_log(self, batch_dt: dt.date, run: str, files: list[str], state: LoadState) -> None:
-        """Commit how ``batch_dt`` was judged; ``state`` is the state after it."""
-        row = [(*state.judged[batch_dt], state.marks, state.tables, files, state.judgements)]
+    def _write_log(
+        self, batch_dt: dt.date, run: str, files: list[str], state: LoadState, replaced: list[str] | None = None
+    ) -> None:
+        """Commit how ``batch_dt`` was judged, or merged files; ``state`` is the state after it."""
+        row = [(*state.judged[batch_dt], state.marks, state.tables, files, state.judgements, replaced)]
         schema = T.StructType(LOG_SCHEMA.fields[:-2])
         self.spark.createDataFrame(row, schema).coalesce(1).write.parquet(
             self.path("batch_log", f"batch_dt={batch_dt.isoformat()}", f"run={run}")
@@ -410,7 +450,7 @@ class Warehouse:
         staged = self.stage(batch_dt, state)
         merged = self.merged(staged, state)
         # stored facts are read once a date; only the few delivered again are kept
-        known = stored_again(self.read_facts(state.committed), staged.transactions).persist()
+        known = stored_again(self.read_facts(state), staged.transactions).persist()
         try:
             return self._run_staged(staged, known, merged, state, run, interrupt)
         finally:
@@ -467,9 +507,9 @@ class Warehouse:
 
         write_all({name: (lambda name=name: write(name)) for name in jobs})
         visible = state.committed + [(batch_dt, run)]
-        after = LoadState(state.marks, tables, visible)
+        after = replace(state, tables=tables, committed=visible)
         one = dt.timedelta(days=1)
-        facts = self.read_facts(visible, days=(batch_dt - one, batch_dt + one))
+        facts = self.read_facts(after, days=(batch_dt - one, batch_dt + one))
         enriched = enrich_transactions(
             facts,
             self.read_table(scd1_table(CARDS), after),
@@ -479,7 +519,7 @@ class Warehouse:
         )
         hits = report_hits(enriched, facts, self.read_table("blacklist", after), batch_dt)
         # a transaction is only ever reported from the day before it to the day after
-        added = new_report_rows(hits, self.read_report(state.committed, since=batch_dt - 2 * one), batch_dt)
+        added = new_report_rows(hits, self.read_report(state, since=batch_dt - 2 * one), batch_dt)
         (
             added.withColumn("run", F.lit(run))
             .write.mode("append")
@@ -515,6 +555,78 @@ class Warehouse:
             results.append(res)
         return results
 
+    # ---- small files -----------------------------------------------------
+    def stored_days(self, state: LoadState) -> DataFrame:
+        """Rows, data files, bytes and folders of each day of facts and report."""
+        parts = []
+        for table, (_, _, day) in DAILY_TABLES.items():
+            if not state.committed or not path_exists(self.spark, self.path(DAILY_TABLES[table][0])):
+                continue
+            rows = self._visible_rows(table, state)
+            files = rows.groupBy(F.col(day).alias("day"), "_folder", F.col("_metadata.file_path").alias("path")).agg(
+                F.count(F.lit(1)).alias("n"), F.max("_metadata.file_size").alias("size")
+            )
+            parts.append(
+                files.groupBy(F.lit(table).alias("table_name"), "day").agg(
+                    F.sum("n").alias("n_rows"),
+                    F.count(F.lit(1)).alias("n_files"),
+                    F.sum("size").alias("n_bytes"),
+                    F.collect_set("_folder").alias("folders"),
+                )
+            )
+        empty = "table_name string, day date, n_rows long, n_files long, n_bytes long, folders array<string>"
+        return reduce(DataFrame.unionByName, parts, self.spark.createDataFrame([], empty))
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Merge the files of each day of facts and report into as few as ``file_bytes`` allows.
+
+        Returns ``table_name, day, n_rows, files_before, files_after``, one row per day.
+        All merged files become visible at once; a day merged before is only
+        touched again after a load has added files to it.
+        """
+        state = self.recorded_state()
+        run = new_run_id()
+        # a row per table and calendar day
+        before = self.stored_days(state).collect()
+        todo: dict[str, list] = {}
+        for r in before:
+            pieces = -(-r["n_bytes"] // file_bytes)
+            merged_before = len(r["folders"]) == 1 and r["folders"][0].rsplit("/", 1)[-1] in state.merges
+            if r["n_files"] > pieces and not merged_before:
+                todo.setdefault(r["table_name"], []).append((r["day"], pieces, r["folders"]))
+        if todo:
+            newest = max(d for d, _ in state.committed)
+            write_all({t: (lambda t=t, days=days: self._merge_days(t, days, state, run, newest)) for t, days in todo.items()})
+            replaced = sorted(f for days in todo.values() for _, _, folders in days for f in folders)
+            state = state.after_merge(run, replaced)
+            self._write_log(newest, run, [], state, replaced)
+        after = {(r["table_name"], r["day"]): r["n_files"] for r in (self.stored_days(state).collect() if todo else before)}
+        rows = [(r["table_name"], r["day"], r["n_rows"], r["n_files"], after[r["table_name"], r["day"]]) for r in before]
+        return self.spark.createDataFrame(
+            rows, "table_name string, day date, n_rows long, files_before long, files_after long"
+        )
+
+    def _merge_days(self, table: str, days: list, state: LoadState, run: str, newest: dt.date) -> None:
+        """Write the visible rows of some days anew, each day in its number of pieces."""
+        name, schema, day = DAILY_TABLES[table]
+        pieces = self.spark.createDataFrame([(d, n) for d, n, _ in days], "_day date, _pieces long")
+        rows = self._visible_rows(table, state)
+        rows = rows.join(F.broadcast(pieces), F.col(day).eqNullSafe(F.col("_day")))
+        partitions = [day, "run"]
+        if table == "transactions":
+            partitions = [day, "batch_dt", "run"]
+            rows = rows.withColumns({"merged_from": F.coalesce("merged_from", "batch_dt"), "batch_dt": F.lit(newest)})
+        piece = F.pmod(F.xxhash64("trans_id"), "_pieces").alias("_piece")
+        (
+            rows.withColumn("run", F.lit(run))
+            .select(*[f.name for f in schema.fields], piece)
+            .repartition(day, "_piece")
+            .drop("_piece")
+            .write.mode("append")
+            .partitionBy(*partitions)
+            .parquet(self.path(name))
+        )
+
     # ---- final tables ----------------------------------------------------
     def state(self) -> LoadState:
         return self.recorded_state()
@@ -523,10 +635,10 @@ class Warehouse:
         return self.read_table(name, self.recorded_state())
 
     def facts(self) -> DataFrame:
-        return self.read_facts(self.recorded_state().committed)
+        return self.read_facts(self.recorded_state())
 
     def report(self) -> DataFrame:
-        return self.read_report(self.recorded_state().committed)
+        return self.read_report(self.recorded_state())
 
     def batch_log(self) -> DataFrame:
         """The last judgement of every date: ``batch_dt, passed, reasons``."""

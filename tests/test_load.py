@@ -118,3 +118,40 @@ def test_second_commit_of_a_date_is_refused(spark, delivered, tmp_path):
     ids = [r["trans_id"] for r in other.facts().collect()]
     assert len(ids) == len(set(ids)) and "first" in ids
     assert other.replay() == [] and one.batch_log().count() == len(one.batch_dates())
+
+
+def rows_of(df):
+    return sorted(df.collect(), key=str)
+
+
+def test_merged_files_hold_the_same_rows(spark, delivered, tmp_path):
+    warehouse = Warehouse(spark, delivered, str(tmp_path))
+    assert warehouse.compact().count() == 0
+    warehouse.replay()
+    # two late files give a day of the first batch more data files
+    for n in (1, 2):
+        late = lines(spark, [(1, f"late {n}", "2024-03-03 10:30:00", "k-mover", "t1", "1"), (1, f"undated {n}", None, "k-mover", "t1", "1")])
+        late = late.replace("transactions_01032024.txt", f"transactions_late{n}_01032024.txt", "file_name")
+        delivered = replace(delivered, txn_feed=delivered.txn_feed.unionByName(late))
+        warehouse = Warehouse(spark, delivered, str(tmp_path))
+        warehouse.replay()
+    reader = warehouse.facts()
+    facts, report, log = rows_of(reader), rows_of(warehouse.report()), rows_of(warehouse.batch_log())
+    days = warehouse.compact().collect()
+    files = {(r["table_name"], r["day"]): (r["n_rows"], r["files_before"] > 1, r["files_after"]) for r in days}
+    assert files["transactions", day(3)] == (6, True, 1) and files["transactions", None] == (2, True, 1)
+    assert all(r["files_after"] == 1 for r in days)
+    assert sum(r["n_rows"] for r in days) == len(facts) + len(report)
+    again = Warehouse(spark, delivered, str(tmp_path))
+    assert rows_of(reader) == facts == rows_of(again.facts())
+    assert rows_of(again.report()) == report and rows_of(again.batch_log()) == log
+    stored = sorted(p.name for p in tmp_path.rglob("*.parquet"))
+    assert all(r["files_before"] == r["files_after"] for r in again.compact().collect())
+    assert sorted(p.name for p in tmp_path.rglob("*.parquet")) == stored
+
+    # an id sent again is still known, and new rows of a merged day are seen beside it
+    more = lines(spark, [(6, "first", "2024-03-01 10:00:00", "k-mover", "t1", "1,50"), (6, "sixth", "2024-03-03 12:00:00", "k-mover", "t1", "1")])
+    next_day = Warehouse(spark, replace(delivered, txn_feed=delivered.txn_feed.unionByName(more)), str(tmp_path))
+    assert [(r.batch_dt, r.passed) for r in next_day.replay()] == [(day(6), True)]
+    assert next_day.facts().count() == len(facts) + 1
+    assert {r["table_name"]: r["n_rows"] for r in next_day.compact().collect() if r["files_before"] > r["files_after"]} == {"transactions": 7}

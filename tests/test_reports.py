@@ -101,3 +101,19 @@ def test_classifier_splits_by_day_and_scores_every_fact(spark, rows, tmp_path):
     assert tuple(metrics.first())[:2] == (3, 2)
     scores = score(rows, path)
     assert scores.count() == len(ROWS) and scores.filter(F.col("score").between(0, 1)).count() == len(ROWS)
+
+
+def test_rule_quality(spark):
+    """Made-up verdicts: the last review counts, and a case without a stored transaction doesn't."""
+    facts = spark.createDataFrame(ROWS, ENRICHED)
+    report = spark.createDataFrame([("r1", "rule"), ("r3", "rule")], "trans_id string, event_type string")
+    cases = [
+        ("c1", "r1", False, at(12)), ("c2", "r1", True, at(13)), ("c3", "r3", False, at(12)),
+        ("c4", "r2", True, at(12)), ("c5", "gone", True, at(12)), ("c6", "r4", None, at(12)),
+    ]
+    cases = spark.createDataFrame(cases, "case_id string, transaction_id string, is_fraud boolean, reviewed_at timestamp_ntz")
+    got = {r["event_type"]: tuple(r)[1:] for r in reports.rule_quality(facts, report, cases).collect()}
+    assert got["rule"] == (2, 1, 1, 0, 0.5, 0.5, D(10))
+    assert got[None] == (len(ROWS) - 2, 1, 0, len(ROWS) - 3, 1.0, 0.5, D(30))
+    unjudged = reports.rule_quality(facts, report, cases.limit(0)).filter("event_type = 'rule'").first()
+    assert tuple(unjudged) == ("rule", 2, 0, 0, 2, None, None, None)
