@@ -537,12 +537,17 @@ class Warehouse:
         return BatchResult(batch_dt, True, []), new_state
 
     # ---- all dates -------------------------------------------------------
-    def replay(self, interrupt: Callable[[dt.date, str], None] | None = None) -> list[BatchResult]:
+    def replay(
+        self,
+        interrupt: Callable[[dt.date, str], None] | None = None,
+        committed: Callable[[dt.date, LoadState], None] | None = None,
+    ) -> list[BatchResult]:
         """Run every batch date with files not yet judged, oldest first, resuming from the log.
 
         A date whose files were all judged is left alone. New files of a failed
         date are judged together with its earlier ones; new files of a loaded date
-        are added to it. Raises ``CommitRefused`` if another load gets ahead.
+        are added to it. ``committed`` is called after each stored date with the state
+        it left. Raises ``CommitRefused`` if another load gets ahead.
         """
         state = self.recorded_state()
         run = new_run_id()
@@ -553,6 +558,8 @@ class Warehouse:
         for d in pending:
             res, state = self.run_date(d, state, run, interrupt)
             results.append(res)
+            if res.passed and committed is not None:
+                committed(d, state)
         return results
 
     # ---- small files -----------------------------------------------------
