@@ -621,6 +621,13 @@ def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
     return points(_facts(spark, folder), inputs(spark, folder).case_outcomes)
 
 
+def fraud_proximity(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards and terminals by how closely shared use links them to confirmed fraud."""
+    from kestrel.operators.proximity import fraud_proximity as proximity
+
+    return proximity(_facts(spark, folder), inputs(spark, folder).case_outcomes)
+
+
 # ---- after the loads -------------------------------------------------------------
 
 
