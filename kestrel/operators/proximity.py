@@ -26,8 +26,9 @@ def fraud_proximity(facts: DataFrame, cases: DataFrame, tolerance: float = TOLER
     """Score of each card and terminal: ``kind, id, n_links, is_seed, score, lift``.
 
     A lift above 1 means closer to confirmed fraud than chance. Scores are summed by
-    length of walk until what is missing is below ``tolerance`` of every score. Only one row
-    of figures per round reaches the driver. Without confirmed fraud all scores are 0.
+    length of walk until what is missing is below ``tolerance`` of every score, and then
+    scaled to a sum of 1. Only one row of figures per round reaches the driver. Without
+    confirmed fraud all scores are 0.
     """
     spark = facts.sparkSession
     shared_root(spark)
@@ -43,15 +44,18 @@ def fraud_proximity(facts: DataFrame, cases: DataFrame, tolerance: float = TOLER
     start = F.when(F.col("is_seed"), F.lit((1 - GO_ON) / max(n_seeds, 1))).otherwise(F.lit(0.0))
     cards = cards.withColumns({"score": start, "amount": start})
 
-    reached, left = 0, GO_ON**2
+    reached, left, scale = 0, GO_ON**2, 1.0
     while n_seeds:
         # A longer walk adds at most this much per link: dealing out evens amounts per link, it never raises them.
         figures = cards.agg(
             F.count_if(F.col("score") > 0).alias("reached"),
+            F.sum("score").alias("total"),
             F.max(F.col("amount") / F.col("n_card")).alias("most"),
             F.min(F.when(F.col("score") > 0, F.col("score") / F.col("n_card"))).alias("least"),
         ).first()
         if figures["reached"] == reached and figures["most"] * left / (1 - left) <= tolerance * figures["least"]:
+            # each visit to a card is followed by one to a terminal, unless the walk returns first
+            scale = 1 / (figures["total"] * (1 + GO_ON))
             break
         reached = figures["reached"]
         sent = cards.filter("amount > 0").select("card", "amount")
@@ -64,6 +68,7 @@ def fraud_proximity(facts: DataFrame, cases: DataFrame, tolerance: float = TOLER
             .checkpoint()
         )
 
+    cards = cards.withColumn("score", F.col("score") * scale)
     at_terminals = _spread(links, "card", "terminal", cards.select("card", F.col("score").alias("amount")))
     terminals = degree["terminal"].join(at_terminals, "terminal")
     nodes = cards.select(F.lit("card").alias("kind"), F.col("card").alias("id"), F.col("n_card").alias("n_links"), "is_seed", "score")

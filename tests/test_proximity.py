@@ -32,3 +32,4 @@ def test_scores_solve_their_equations(spark, frauds):
         assert got[node]["score"] == pytest.approx(score, rel=0.01, abs=1e-15)
         assert got[node]["lift"] == pytest.approx(score * degree.sum() / n, rel=0.01, abs=1e-15)
     assert got["card", "apart"]["score"] == 0
+    assert sum(r["score"] for r in got.values()) == pytest.approx(1 if seeds else 0)
