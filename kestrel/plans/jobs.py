@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -761,6 +762,32 @@ def restart_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     return resumed.report()
 
 
+def undo_loaded_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after the second loaded date was taken back and later dates were loaded again.
+
+    Raises if any table differs from that of a load that never got the date's
+    files, or if taking the date back again changes anything.
+    """
+    loaded = warehouse(spark, folder)
+    passed = sorted({d for d, _ in loaded.state().committed})
+    if len(passed) < 2:
+        return loaded.report()
+    given, wrong = inputs(spark, folder), loaded.files_by_date()[passed[1]]
+    others = {t: getattr(given, t).filter(~F.col("file_name").isin(wrong)) for t in feed_io.FEED_TABLES}
+    undone = Warehouse(spark, given, new_work_dir(spark, "undone"))
+    spared = Warehouse(spark, replace(given, **others), new_work_dir(spark, "spared"))
+
+    def load_and_undo() -> None:
+        undone.replay()
+        undone.take_back(passed[1])
+
+    write_all({"undone": load_and_undo, "spared": spared.replay})
+    compare_warehouses(spared, undone)
+    if undone.take_back(passed[1]):
+        raise AssertionError(f"{passed[1]} was taken back twice")
+    return undone.report()
+
+
 def compare_warehouses(a: Warehouse, b: Warehouse) -> None:
     """Raise unless both warehouses hold the same rows in every table."""
     names = [scd1_table(d) for d in ALL_DIMENSIONS] + [scd2_table(d) for d in ALL_DIMENSIONS] + ["blacklist"]

@@ -7,7 +7,7 @@ run that made it, so nothing is ever overwritten or removed)::
     facts/trans_day=T/batch_dt=D/run=R transactions, by transaction day and batch
     report/report_dt=D/run=R           fraud report rows added by batch D
     batch_log/batch_dt=D/run=R         one row per judgement of a date
-    commits/N                          names the Nth row of the batch log, written last
+    commits/N                          names row N of the batch log, written last
 
 The commit file is what counts: readers see only the folders of the run that a
 committed log row names for each date, so a date interrupted part-way leaves no
@@ -18,6 +18,9 @@ back from what was written, which keeps lineage short.
 
 ``compact`` merges small files of facts and report. Its log row names the folders it
 replaces; they stay on disk, so readers that began earlier still find them.
+
+``take_back`` undoes a loaded date. It starts from the state before that date, which is
+still on disk, and loads the later dates again. One commit file names the log rows of them all.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +78,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         # folders whose rows this run merged; NULL if it judged a date
         T.StructField("replaced", T.ArrayType(T.StringType())),
+        # last log row that still counts, if this row takes back its date's files; else NULL
+        T.StructField("back_to", T.LongType()),
         T.StructField("batch_dt", T.DateType()),
         T.StructField("run", T.StringType()),
     ]
@@ -159,6 +164,10 @@ class LoadState:
     # runs that merged files, and the folders they replaced
     merges: frozenset[str] = frozenset()
     replaced: frozenset[str] = frozenset()
+    # files taken back, which are never loaded again
+    dropped: frozenset[str] = frozenset()
+    # log rows written from here on wait for one commit of them all
+    held: bool = False
 
     def after(self, batch_dt: dt.date, passed: bool, reasons: list[str], files: list[str], **changes) -> LoadState:
         """The state once a date was judged with ``files``."""
@@ -255,10 +264,29 @@ class Warehouse:
         same = F.concat_ws("/", F.col("batch_dt").cast("string"), "run") == F.col("value")
         return rows.join(named, same, "left_anti" if refused else "left_semi")
 
+    def _history(self) -> tuple[list[Row], frozenset[str], int]:
+        """Log rows that still count, in order; the files taken back; and the number of the last log row."""
+        rows: list[Row] = []
+        dropped: set[str] = set()
+        last = 0
+        for r in sorted(self.read_log().collect(), key=lambda r: r["seq"]):
+            last = r["seq"]
+            if r["back_to"] is None:
+                rows.append(r)
+            else:
+                rows = [kept for kept in rows if kept["seq"] <= r["back_to"]]
+                dropped.update(r["files"])
+        return rows, frozenset(dropped), last
+
     def recorded_state(self) -> LoadState:
         """State after the last judged date, rebuilt from the batch log."""
+        rows, dropped, last = self._history()
+        return replace(self._state_after(rows), dropped=dropped, judgements=last)
+
+    def _state_after(self, rows: list[Row]) -> LoadState:
+        """The state that some log rows led to."""
         state = LoadState(marks={d.name: None for d in SOURCE_DIMENSIONS})
-        for r in sorted(self.read_log().collect(), key=lambda r: r["seq"]):
+        for r in rows:
             changes = {}
             if r["replaced"] is not None:
                 state = state.after_merge(r["run"], r["replaced"])
@@ -276,7 +304,7 @@ class Warehouse:
 
     def waiting_files(self, batch_dt: dt.date, state: LoadState) -> list[str]:
         """Files of a date whose rows aren't stored: new ones, and those of a failed attempt."""
-        return sorted(set(self.files_by_date().get(batch_dt, [])) - state.loaded)
+        return sorted(set(self.files_by_date().get(batch_dt, [])) - state.loaded - state.dropped)
 
     def static_reasons(self, files: list[str]) -> dict[dt.date, set[str]]:
         """Reasons that depend only on the staged rows, for every date in one job.
@@ -424,16 +452,32 @@ class Warehouse:
         return stats, sorted(reasons)
 
     def _write_log(
-        self, batch_dt: dt.date, run: str, files: list[str], state: LoadState, replaced: list[str] | None = None
+        self,
+        batch_dt: dt.date,
+        run: str,
+        files: list[str],
+        state: LoadState,
+        replaced: list[str] | None = None,
+        back_to: int | None = None,
     ) -> None:
-        """Commit how ``batch_dt`` was judged, or merged files; ``state`` is the state after it."""
-        row = [(*state.judged[batch_dt], state.marks, state.tables, files, state.judgements, replaced)]
+        """Log how ``batch_dt`` was judged, merged files or files taken back, and commit it unless ``state`` is held.
+
+        ``state`` is the state after it.
+        """
+        judged = state.judged.get(batch_dt, (None, None))
+        row = [(*judged, state.marks, state.tables, files, state.judgements, replaced, back_to)]
         schema = T.StructType(LOG_SCHEMA.fields[:-2])
         self.spark.createDataFrame(row, schema).coalesce(1).write.parquet(
             self.path("batch_log", f"batch_dt={batch_dt.isoformat()}", f"run={run}")
         )
-        if not create_once(self.spark, self.path("commits", f"{state.judgements:09d}"), f"{batch_dt.isoformat()}/{run}"):
-            raise CommitRefused(f"another load has committed since {batch_dt} was read")
+        if not state.held:
+            self._commit(state.judgements, [(batch_dt, run)])
+
+    def _commit(self, number: int, log_rows: list[tuple[dt.date, str]]) -> None:
+        """Make log rows visible, all at once; ``number`` is that of the first."""
+        names = "\n".join(f"{d.isoformat()}/{run}" for d, run in log_rows)
+        if not create_once(self.spark, self.path("commits", f"{number:09d}"), names):
+            raise CommitRefused(f"another load has committed since {log_rows[0][0]} was read")
 
     def run_date(
         self,
@@ -549,10 +593,18 @@ class Warehouse:
         are added to it. ``committed`` is called after each stored date with the state
         it left. Raises ``CommitRefused`` if another load gets ahead.
         """
-        state = self.recorded_state()
-        run = new_run_id()
+        return self._load_from(self.recorded_state(), new_run_id(), interrupt, committed)
+
+    def _load_from(
+        self,
+        state: LoadState,
+        run: str,
+        interrupt: Callable[[dt.date, str], None] | None,
+        committed: Callable[[dt.date, LoadState], None] | None = None,
+    ) -> list[BatchResult]:
         results = []
-        pending = [d for d in self.batch_dates() if not state.seen.issuperset(self.files_by_date()[d])]
+        settled = state.seen | state.dropped
+        pending = [d for d in self.batch_dates() if not settled.issuperset(self.files_by_date()[d])]
         if pending:
             self._static = self.static_reasons([f for d in pending for f in self.waiting_files(d, state)])
         for d in pending:
@@ -562,6 +614,36 @@ class Warehouse:
                 committed(d, state)
         return results
 
+    def take_back(
+        self, batch_dt: dt.date, interrupt: Callable[[dt.date, str], None] | None = None
+    ) -> list[BatchResult]:
+        """Undo a loaded date as if the files it was judged with had never come; returns the dates loaded again.
+
+        The load goes back to the state before the date was first judged. From
+        there it runs every date judged since, and files that still wait, so the feeds
+        must hold all of these; otherwise it raises ``ValueError``. Readers see
+        none of it before the commit at its end, and earlier dates' report rows stay.
+        A file taken back is never loaded again under its name: deliver the right rows
+        under another one. If ``batch_dt`` isn't loaded, nothing changes.
+        """
+        rows, dropped, last = self._history()
+        own = [r for r in rows if r["batch_dt"] == batch_dt and r["replaced"] is None]
+        if not any(r["passed"] for r in own):
+            return []
+        wrong = {f for r in own for f in r["files"]}
+        undone = [r for r in rows if r["seq"] >= own[0]["seq"]]
+        delivered = {f for files in self.files_by_date().values() for f in files}
+        missing = {f for r in undone for f in r["files"]} - wrong - delivered
+        if missing:
+            raise ValueError(f"later dates can't be loaded again without {sorted(missing)}")
+        earlier = rows[: len(rows) - len(undone)]
+        state = replace(self._state_after(earlier), dropped=dropped | wrong, judgements=last + 1, held=True)
+        undo, run = new_run_id(), new_run_id()
+        self._write_log(batch_dt, undo, sorted(wrong), state, back_to=own[0]["seq"] - 1)
+        results = self._load_from(state, run, interrupt)
+        self._commit(last + 1, [(batch_dt, undo), *((r.batch_dt, run) for r in results)])
+        return results
+
     # ---- small files -----------------------------------------------------
     def stored_days(self, state: LoadState) -> DataFrame:
         """Rows, data files, bytes and folders of each day of facts and report."""
@@ -649,8 +731,8 @@ class Warehouse:
 
     def batch_log(self) -> DataFrame:
         """The last judgement of every date: ``batch_dt, passed, reasons``."""
-        last = F.max_by(F.struct("passed", "reasons"), "seq").alias("last")
-        return self.read_log().groupBy("batch_dt").agg(last).select("batch_dt", "last.*")
+        judged = [(d, *judgement) for d, judgement in self.recorded_state().judged.items()]
+        return self.spark.createDataFrame(judged, "batch_dt date, passed boolean, reasons array<string>")
 
     def validation(self) -> DataFrame:
         """One row per judged date and reason; a passing date has reason NULL."""

@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 
 from kestrel.operators import fraud
+from kestrel.plans.jobs import compare_warehouses
 from kestrel.plans.warehouse import CommitRefused, Interrupted, Warehouse
-from kestrel.sources.feeds import Inputs
+from kestrel.sources.feeds import FEED_TABLES, Inputs
 
 
 def day(d):
@@ -155,3 +156,44 @@ def test_merged_files_hold_the_same_rows(spark, delivered, tmp_path):
     assert [(r.batch_dt, r.passed) for r in next_day.replay()] == [(day(6), True)]
     assert next_day.facts().count() == len(facts) + 1
     assert {r["table_name"]: r["n_rows"] for r in next_day.compact().collect() if r["files_before"] > r["files_after"]} == {"transactions": 7}
+
+
+def without(inputs, *files):
+    feeds = {t: getattr(inputs, t) for t in FEED_TABLES}
+    return replace(inputs, **{t: rows.filter(~rows["file_name"].isin(*files)) for t, rows in feeds.items()})
+
+
+def test_loaded_date_is_taken_back(spark, delivered, tmp_path):
+    wrong = ["transactions_03032024.txt", "passport_blacklist_03032024.xlsx"]
+    spared = Warehouse(spark, without(delivered, *wrong), str(tmp_path / "spared"))
+    spared.replay()
+    warehouse = Warehouse(spark, delivered, str(tmp_path / "undone"))
+    warehouse.replay()
+    warehouse.compact()
+    assert warehouse.take_back(day(2)) == []
+    before, reader = rows_of(warehouse.facts()), warehouse.facts()
+
+    def stop(date, step):
+        if date == day(4) and step == "log":
+            raise Interrupted("stopped for the test")
+
+    with pytest.raises(Interrupted):
+        warehouse.take_back(day(3), stop)
+    assert rows_of(warehouse.facts()) == before
+    with pytest.raises(ValueError, match="transactions_04032024.txt"):
+        Warehouse(spark, without(delivered, "transactions_04032024.txt"), warehouse.root).take_back(day(3))
+
+    assert [(r.batch_dt, r.passed) for r in warehouse.take_back(day(3))] == [(day(4), True), (day(5), False)]
+    compare_warehouses(spared, warehouse)
+    assert rows_of(reader) == before
+    assert warehouse.take_back(day(3)) == [] and warehouse.replay() == []
+
+    # the date's right rows come in another file; the wrong ones stay out even if an earlier date goes too
+    right = lines(spark, [(3, "right", "2024-03-03 10:00:00", "k-mover", "t1", "1")])
+    right = right.replace("transactions_03032024.txt", "transactions_right_03032024.txt", "file_name")
+    corrected = Warehouse(spark, replace(delivered, txn_feed=delivered.txn_feed.unionByName(right)), warehouse.root)
+    assert [(r.batch_dt, r.passed) for r in corrected.replay()] == [(day(3), True)]
+    assert {r["trans_id"] for r in corrected.facts().collect()} == {"first", "after midnight", "right"}
+    corrected.take_back(day(1))
+    assert {r["batch_dt"]: r["passed"] for r in corrected.batch_log().collect()} == {day(d): False for d in (2, 3, 4, 5)}
+    assert corrected.facts().count() == 0
