@@ -2,7 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kestrel.sources.feeds import dated_file_batches, route_feed_files, scan_transactions_feed
+from kestrel.schemas import CARDS
+from kestrel.sources.feeds import Inputs, dated_file_batches, quarantine_bad_feed_rows, route_feed_files, scan_transactions_feed
+from kestrel.sources.source_tables import audit_only_changes
 
 
 def test_batch_dates_and_routes(spark):
@@ -52,3 +54,40 @@ def test_scan_types_text_exactly(spark):
     assert out["0001"]["trans_date"] == dt.datetime(2024, 3, 10, 10, 0, 0)
     assert out["0001"]["batch_dt"] == dt.date(2024, 3, 10)
     assert scan_transactions_feed(spark.createDataFrame(rows, cols)).filter(F.col("trans_id") == "0001").count() == 1
+
+
+def test_rows_that_cannot_be_loaded_are_listed_with_each_reason(spark):
+    good, undated = "transactions_10032024.txt", "transactions_31022024.txt"
+    txn = [
+        (good, "fine", "2024-03-10 10:00:00", "1,5"),
+        (good, "blank", None, " "),
+        (good, "both", "10.03.2024", "1,2,3"),
+        (undated, "undated", "2024-03-10 10:00:00", "1"),
+    ]
+    inputs = Inputs(
+        txn_feed=spark.createDataFrame(txn, "file_name string, transaction_id string, transaction_date string, amount string"),
+        terminal_feed=spark.createDataFrame([("list_10032024.xlsx", "t")], "file_name string, terminal_id string"),
+        blacklist_feed=spark.createDataFrame([("passport_blacklist_10032024.xlsx", "p")], "file_name string, passport string"),
+        bank_clients=None,
+        bank_accounts=None,
+        bank_cards=None,
+    )
+    assert {tuple(r) for r in quarantine_bad_feed_rows(inputs).collect()} == {
+        (good, "both", "bad_date", "10.03.2024"),
+        (good, "both", "bad_amount", "1,2,3"),
+        (undated, "undated", "no_batch_date", undated),
+        ("list_10032024.xlsx", "t", "unknown_feed", "list_10032024.xlsx"),
+    }
+
+
+def test_updates_of_stamps_alone(spark):
+    def at(day):
+        return dt.datetime(2024, 3, day)
+
+    rows = [
+        ("k", "a", at(1), None), ("k", "a", at(1), at(2)), ("k", "b", at(1), at(3)), ("k", "b", at(1), at(4)),
+        ("empty", None, at(1), None), ("empty", None, at(1), at(5)), ("undated", "a", None, None),
+    ]
+    cards = spark.createDataFrame(rows, "card_num string, account string, create_dt timestamp_ntz, update_dt timestamp_ntz")
+    got = {tuple(r) for r in audit_only_changes({"bank_cards": cards}, {"bank_cards": CARDS}).collect()}
+    assert got == {("bank_cards", "k", at(1), at(2)), ("bank_cards", "k", at(3), at(4)), ("bank_cards", "empty", at(1), at(5))}

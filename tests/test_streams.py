@@ -77,3 +77,29 @@ def test_unknown_clients_are_not_one_client(spark, tmp_path):
         tx.multi_city_alerts(spark, f"{tmp_path}/inbox", profiles, terminals, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
     got = tx.read_sink(spark, f"{tmp_path}/alerts", "trans_id string, client_id string").collect()
     assert sorted(tuple(r) for r in got) == [("a", "client"), ("b", "client")]
+
+
+def test_hours_sessions_and_blacklist_hits_of_one_inbox(spark, tmp_path, inbox):
+    """A gap of exactly thirty minutes goes on with a session; what a later row could still change isn't written."""
+    inbox("f0", [("a", 0, "c", "1", "SUCCESS"), ("b", 30, "c", "2,5", "REJECT"), ("d", 61, "c", None, "SUCCESS"), ("u", 61, None, "4", "SUCCESS")])
+    inbox("f1", [("a", 0, "c", "1", "SUCCESS"), ("closing", 9000, "e", "1", "SUCCESS")])
+    start = dt.datetime(2024, 3, 1)
+
+    def written(name):
+        rows = spark.read.parquet(f"{tmp_path}/{name}").collect()
+        return sorted(tuple(str(v) if k == "amt_total" else v for k, v in r.asDict().items()) for r in rows)
+
+    terminals = spark.createDataFrame([("t", "A")], "terminal_id string, terminal_city string")
+    tx.card_sessions_stream(spark, inbox.path, terminals, f"{tmp_path}/sessions", f"{tmp_path}/c1")
+    assert written("sessions") == [
+        ("c", start, start + dt.timedelta(minutes=30), 2, 1, 1, "3.50"),
+        ("c", start + dt.timedelta(minutes=61), start + dt.timedelta(minutes=61), 1, 0, 1, "None"),
+    ]
+    tx.terminal_hourly_counts(spark, inbox.path, f"{tmp_path}/hours", f"{tmp_path}/c2")
+    assert written("hours") == [("t", start, 3, 1, "4.50"), ("t", start + dt.timedelta(hours=1), 2, 0, "4.00")]
+
+    profiles = spark.createDataFrame([("c", "p"), ("e", None)], "card_num string, passport_num string")
+    listed = spark.createDataFrame([("p", start.date()), (None, start.date())], "passport_num string, entry_dt date")
+    for _ in range(2):
+        tx.blacklist_hits_stream(spark, inbox.path, profiles, listed, f"{tmp_path}/hits", f"{tmp_path}/c3")
+    assert [(r[0], r[2]) for r in written("hits")] == [("a", "p"), ("b", "p"), ("d", "p")]
