@@ -133,16 +133,18 @@ def approx_distinct_cards_per_terminal(facts: DataFrame, lg_registers: int = 12)
     return rows.groupBy("terminal").agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", lg_registers)).alias("n_cards_est"))
 
 
-def heavy_terminals(facts: DataFrame, share: float = 0.01) -> DataFrame:
-    """Terminals with at least ``share`` of all facts.
+def heavy_terminals(facts: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """Terminals with at least ``share`` of all facts, found with at most ``counters`` counters a task.
 
-    Per-terminal counts are a combinable aggregate: each task keeps one
-    counter per terminal it sees and the shuffle moves only those counters,
-    so memory is bounded by the number of terminals, not of facts.
+    A frequent-items sketch never estimates a count too low, and too high by at
+    most ``3.5 / counters`` of all facts, so no such terminal is missed and one
+    just below the share may be included. Up to ``counters`` terminals are counted exactly.
     """
-    counts = facts.groupBy("terminal").agg(F.count(F.lit(1)).alias("n_est"))
+    # twice as many as can reach the share; the excess is filtered out
+    top = F.expr(f"approx_top_k(terminal, {min(int(2 / share) + 1, counters)}, {counters})")
+    counts = facts.filter(F.col("terminal").isNotNull()).agg(top.alias("top")).select(F.inline("top").alias("terminal", "n_est"))
     total = facts.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("terminal").isNotNull() & (F.col("n_est") >= total * F.lit(share)))
+    return counts.filter(F.col("n_est") >= total * F.lit(share))
 
 
 def top_cards_by_volume(facts: DataFrame, k: int = 20) -> DataFrame:

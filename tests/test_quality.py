@@ -83,6 +83,18 @@ def test_busy_and_newly_opened_terminals(spark):
     assert found(reports.terminal_first_use(listed, known, facts)) == {("busy", day(2), at(3, 0), 8), ("idle", day(2), None, 0)}
 
 
+def test_busy_terminals_among_more_than_are_counted(spark):
+    # 300 terminals with 20 facts each, and three busy ones
+    busy = {"b1": 3000, "b2": 600, "b3": 100}
+    rows = spark.range(6000).select(F.concat(F.lit("t"), F.col("id") % 300).alias("terminal"))
+    for name, n in busy.items():
+        rows = rows.unionByName(spark.range(n).select(F.lit(name).alias("terminal")))
+    got = dict(found(reports.heavy_terminals(rows.repartition(7), 0.05, counters=150)))
+    assert set(got) == {"b1", "b2"}
+    assert all(0 <= n - busy[name] <= 3.5 / 150 * rows.count() for name, n in got.items())
+    assert found(reports.heavy_terminals(rows.limit(0))) == set()
+
+
 def test_estimated_quantiles_lie_near_their_rank(spark):
     # amounts 1 to 20,000 once each, so that an amount is its own rank
     rows = spark.range(1, 20_001).select(
