@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import midnight
 from kestrel.operators import fraud
 from kestrel.operators.velocity import card_velocity
+from kestrel.session import new_work_dir
 
 #: Of the card's figures before each transaction, those the classifier uses.
 RECENT = ["n_20m", "n_reject_20m", "n_1h", "n_reject_1h", "n_7d", "n_reject_7d"]
@@ -95,22 +96,31 @@ def score(facts: DataFrame, model_path: str | None) -> DataFrame:
 
 
 def client_segments(enriched: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Clients clustered by spending behaviour into ``k`` segments with k-means."""
+    """Clients clustered by spending behaviour into ``k`` segments with k-means.
+
+    Clustering reads its input many times, so the clients' figures are stored once.
+    """
+    total = F.coalesce(F.sum("amt").cast("double"), F.lit(0.0))
     per_client = (
         enriched.filter(F.col("client_id").isNotNull())
         .groupBy("client_id")
         .agg(
-            F.count(F.lit(1)).cast("double").alias("n_txn"),
-            F.coalesce(F.sum("amt").cast("double"), F.lit(0.0)).alias("amt_total"),
+            F.log1p(F.count(F.lit(1)).cast("double")).alias("n_txn"),
+            # refunds can leave a total below zero, where log1p alone has no value
+            (F.signum(total) * F.log1p(F.abs(total))).alias("amt_total"),
             F.avg((F.col("oper_result") == "REJECT").cast("double")).alias("reject_share"),
             F.count_distinct("terminal_city").cast("double").alias("n_cities"),
             F.avg((F.col("oper_type") == "WITHDRAW").cast("double")).alias("withdraw_share"),
         )
         .na.fill(0.0)
-        .withColumn("amt_total", F.log1p("amt_total"))
-        .withColumn("n_txn", F.log1p("n_txn"))
     )
+    spark = enriched.sparkSession
+    path = new_work_dir(spark, "client-figures")
+    per_client.write.parquet(path)
+    per_client = spark.read.schema(per_client.schema).parquet(path)
     cols = ["n_txn", "amt_total", "reject_share", "n_cities", "withdraw_share"]
+    if per_client.isEmpty():
+        return per_client.select("client_id", F.lit(None).cast("int").alias("segment"), *cols)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=cols, outputCol="raw"),
