@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import midnight
@@ -137,30 +137,43 @@ def rule_tuning(enriched: DataFrame, facts: DataFrame, cases: DataFrame) -> Data
 
     City rule: windows of 30, 60 and 120 minutes with two or three cities.
     Amount rule: runs of two to four rejections within 20 minutes.
+    Thresholds of one window are all told from one run of the rule, by the
+    number of cities or rejections it found.
     """
     labels = case_labels(cases)
     positives = labels.filter(F.col("label") == 1.0).count()
     out = []
     spark = facts.sparkSession
 
-    def judge(hits: DataFrame, rule: str, window_min: int, threshold: int):
-        j = hits.select("trans_id").distinct().join(labels, "trans_id", "left")
-        r = j.agg(
-            F.count(F.lit(1)).alias("n_flagged"),
-            F.count("label").alias("n_labelled"),
-            F.sum(F.coalesce("label", F.lit(0.0))).alias("n_fraud"),
-        ).first()
-        prec = (r["n_fraud"] / r["n_labelled"]) if r["n_labelled"] else None
-        rec = (r["n_fraud"] / positives) if positives else None
-        out.append((rule, window_min, threshold, r["n_flagged"], r["n_labelled"], int(r["n_fraud"] or 0), prec, rec))
-
+    def judge(found: DataFrame, n: Column, rule: str, window_min: int, thresholds: tuple[int, ...]):
+        most = found.filter(n >= min(thresholds)).groupBy("trans_id").agg(F.max(n).alias("n")).join(labels, "trans_id", "left")
+        sums = []
+        for k in thresholds:
+            hit = F.col("n") >= k
+            sums.append(
+                F.struct(
+                    F.count_if(hit).alias("n_flagged"),
+                    F.count_if(hit & F.col("label").isNotNull()).alias("n_labelled"),
+                    F.count_if(hit & (F.col("label") == 1.0)).alias("n_fraud"),
+                ).alias(str(k))
+            )
+        got = most.agg(*sums).first()
+        for k in thresholds:
+            n_flagged, n_labelled, n_fraud = got[str(k)]
+            precision = n_fraud / n_labelled if n_labelled else None
+            recall = n_fraud / positives if positives else None
+            out.append((rule, window_min, k, n_flagged, n_labelled, n_fraud, precision, recall))
+
+    # every window reads the clients' visits twice, so the joins behind them run once
+    path = new_work_dir(spark, "client-visits")
+    visits = enriched.filter("client_id is not null").select("trans_id", "client_id", "trans_date", "terminal_city")
+    visits.write.parquet(path)
+    visits = spark.read.schema(visits.schema).parquet(path)
     for minutes in (30, 60, 120):
-        for k in (2, 3):
-            hits = fraud.multi_city(enriched, window=dt.timedelta(minutes=minutes), min_cities=k)
-            judge(hits, "multi_city", minutes, k)
-    for k in (2, 3, 4):
-        hits = fraud.amount_guessing_runs(facts, min_rejects=k)
-        judge(hits, "amount_guessing", 20, k)
+        cities = fraud.city_counts(visits, window=dt.timedelta(minutes=minutes))
+        judge(cities, F.greatest("n_before", "n_after"), "multi_city", minutes, (2, 3))
+    runs = fraud.amount_guessing_runs(facts, min_rejects=2)
+    judge(runs, F.col("n_rejects"), "amount_guessing", 20, (2, 3, 4))
     schema = (
         "rule string, window_minutes int, threshold int, n_flagged bigint, n_labelled bigint, "
         "n_fraud bigint, precision double, recall double"
