@@ -65,6 +65,14 @@ def test_first_arrivals_survive_a_restart(spark, tmp_path, inbox):
     assert stored(conflicts) == [("b", "2.00"), ("b", "3.00")]
 
 
+def test_ids_seen_so_far_are_kept_on_disk(spark, tmp_path, inbox):
+    before = spark.conf.get(tx.STATE_STORE)
+    inbox("f0", [("a", 5, "c", "1", "SUCCESS")])
+    tx.dedup_to_sink(spark, inbox.path, f"{tmp_path}/facts", f"{tmp_path}/conflicts", f"{tmp_path}/checkpoint")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(tx.STATE_STORE) == before
+
+
 def test_unknown_clients_are_not_one_client(spark, tmp_path):
     """Made-up cards: c1 belongs to a client seen in two cities, the others to nobody known."""
     day = dt.datetime(2024, 3, 1)
