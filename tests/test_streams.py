@@ -111,3 +111,5 @@ def test_hours_sessions_and_blacklist_hits_of_one_inbox(spark, tmp_path, inbox):
     for _ in range(2):
         tx.blacklist_hits_stream(spark, inbox.path, profiles, listed, f"{tmp_path}/hits", f"{tmp_path}/c3")
     assert [(r[0], r[2]) for r in written("hits")] == [("a", "p"), ("b", "p"), ("d", "p")]
+    # every id seen is kept for good, so on disk
+    assert "RocksDBStateStoreProvider" in (tmp_path / "c3" / "offsets" / "0").read_text()
