@@ -45,6 +45,16 @@ def test_late_rows_break_a_chain_before_it_alerts(spark, tmp_path, inbox):
     assert [tuple(r) for r in got] == [("c3", "c")]
 
 
+def test_each_file_is_judged_late_by_all_before_it_in_one_run(spark, tmp_path, inbox):
+    """The rejection in f1 would break chain c, but it comes over an hour behind f0's newest row."""
+    inbox("f0", chain("c", 118) + [("new", 190, "e", "1", "SUCCESS")])
+    inbox("f1", [("late", 120, "c", "50", "REJECT")])
+    inbox("f2", [("closing", 9000, "e", "1", "SUCCESS")])
+    tx.amount_guessing_alerts(spark, inbox.path, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+    got = tx.read_sink(spark, f"{tmp_path}/alerts").select("trans_id").collect()
+    assert [r[0] for r in got] == ["c3"]
+
+
 def test_first_arrivals_survive_a_restart(spark, tmp_path, inbox):
     sink, conflicts = f"{tmp_path}/facts", f"{tmp_path}/conflicts"
     args = (spark, inbox.path, sink, conflicts, f"{tmp_path}/checkpoint")
