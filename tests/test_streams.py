@@ -97,6 +97,20 @@ def test_unknown_clients_are_not_one_client(spark, tmp_path):
     assert sorted(tuple(r) for r in got) == [("a", "client"), ("b", "client")]
 
 
+def test_city_alerts_leave_out_rows_over_a_day_late_in_one_run(spark, tmp_path):
+    """A made-up client: the visit to B comes a day and more behind the newest row of the file before."""
+    day = dt.datetime(2024, 3, 1)
+    files = [[("a", 5, "t1"), ("new", 1500, "t1"), ("c", 1510, "t2")], [("late", 15, "t2")], [("end", 9000, "t1")]]
+    profiles = spark.createDataFrame([("c1", "client")], "card_num string, client_id string")
+    terminals = spark.createDataFrame([("t1", "A"), ("t2", "B")], "terminal_id string, terminal_city string")
+    for i, rows in enumerate(files):
+        lines = [(f"f{i}", n, str(day + dt.timedelta(minutes=m)), "1", "c1", "PAYMENT", "SUCCESS", t) for n, m, t in rows]
+        spark.createDataFrame(lines, tx.TXN_FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox/f{i}")
+    tx.multi_city_alerts(spark, f"{tmp_path}/inbox", profiles, terminals, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+    got = tx.read_sink(spark, f"{tmp_path}/alerts", "trans_id string").collect()
+    assert sorted(r[0] for r in got) == ["c", "new"]
+
+
 def test_hours_sessions_and_blacklist_hits_of_one_inbox(spark, tmp_path, inbox):
     """A gap of exactly thirty minutes goes on with a session; what a later row could still change isn't written."""
     inbox("f0", [("a", 0, "c", "1", "SUCCESS"), ("b", 30, "c", "2,5", "REJECT"), ("d", 61, "c", None, "SUCCESS"), ("u", 61, None, "4", "SUCCESS")])
