@@ -197,3 +197,43 @@ def test_loaded_date_is_taken_back(spark, delivered, tmp_path):
     corrected.take_back(day(1))
     assert {r["batch_dt"]: r["passed"] for r in corrected.batch_log().collect()} == {day(d): False for d in (2, 3, 4, 5)}
     assert corrected.facts().count() == 0
+
+
+def test_failing_dates_are_judged_together(spark, delivered, tmp_path):
+    """Dates that can't pass cost no look at the tables each, however many there are."""
+
+    def load(n):
+        # made up for the test: each day uses a card nobody has
+        txn = lines(spark, [(d, f"id {d}", f"2024-03-{d:02d} 10:00:00", "k-nobody", "t1", "1") for d in range(1, n + 1)])
+        spark.sparkContext.setJobGroup(f"{n} dates", "load")
+        try:
+            results = Warehouse(spark, replace(without(delivered, "passport_blacklist_03032024.xlsx"), txn_feed=txn), str(tmp_path / str(n))).replay()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [r.reasons for r in results] == [["unknown_reference"]] * n
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n} dates"))
+
+    assert load(5) - load(2) <= 3 * 2
+
+
+def test_references_known_from_the_day_they_come(spark, delivered, tmp_path):
+    """An unknown account fails dates until it comes, and a terminal is lost with the failed date that brought it."""
+    stamps = "create_dt timestamp_ntz, update_dt timestamp_ntz"
+    at = [dt.datetime(2024, 3, d, 12) for d in (1, 2)]
+    cards = spark.createDataFrame([("k-new", "a-new", at[0], None)], f"card_num string, account string, {stamps}")
+    accounts = spark.createDataFrame([("a-new", None, None, at[1], None)], f"account string, valid_to date, client string, {stamps}")
+    terminals = delivered.terminal_feed.unionByName(
+        spark.createDataFrame([("terminals_03032024.xlsx", "t3", "POS", "X", "x")], delivered.terminal_feed.schema)
+    )
+    txn = [(d, f"id {d}", f"2024-03-{d:02d} 10:00:00", "k-new", t) for d, t in ((1, "t1"), (2, None), (3, "t1"), (4, "t3"), (5, "t3"))]
+    given = replace(
+        delivered,
+        txn_feed=lines(spark, [(*row, "1") for row in txn]),
+        terminal_feed=terminals,
+        bank_cards=delivered.bank_cards.unionByName(cards),
+        bank_accounts=delivered.bank_accounts.unionByName(accounts),
+    )
+    results = Warehouse(spark, given, str(tmp_path)).replay()
+    unknown = {r.batch_dt: r.reasons for r in results}
+    # the terminals of day 1 went with it, so day 3 doesn't know t1 and takes t3 with it
+    assert unknown == {day(1): ["unknown_reference"], day(2): [], **{day(d): ["unknown_reference"] for d in (3, 4, 5)}}
