@@ -97,6 +97,21 @@ def test_unknown_clients_are_not_one_client(spark, tmp_path):
     assert sorted(tuple(r) for r in got) == [("a", "client"), ("b", "client")]
 
 
+def test_rows_of_unknown_cards_make_earlier_city_alerts_final(spark, tmp_path):
+    """A made-up client seen in two cities at the edge of an hour; only an unknown card is used later."""
+    day = dt.datetime(2024, 3, 1)
+    files = [[("a", 59, "c1", "t1"), ("b", 119, "c1", "t2"), ("c", 180, "c1", "t1")], [("end", 9000, "u", "t1")]]
+    profiles = spark.createDataFrame([("c1", "client")], "card_num string, client_id string")
+    terminals = spark.createDataFrame([("t1", "A"), ("t2", "B")], "terminal_id string, terminal_city string")
+    for i, rows in enumerate(files):
+        lines = [(f"f{i}", n, str(day + dt.timedelta(minutes=m)), "1", card, "PAYMENT", "SUCCESS", t) for n, m, card, t in rows]
+        spark.createDataFrame(lines, tx.TXN_FEED_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/inbox/f{i}")
+    for _ in range(2):
+        tx.multi_city_alerts(spark, f"{tmp_path}/inbox", profiles, terminals, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+    got = tx.read_sink(spark, f"{tmp_path}/alerts", "trans_id string").collect()
+    assert sorted(r[0] for r in got) == ["a", "b"]
+
+
 def test_city_alerts_leave_out_rows_over_a_day_late_in_one_run(spark, tmp_path):
     """A made-up client: the visit to B comes a day and more behind the newest row of the file before."""
     day = dt.datetime(2024, 3, 1)
