@@ -152,3 +152,11 @@ def test_hours_sessions_and_blacklist_hits_of_one_inbox(spark, tmp_path, inbox):
     assert [(r[0], r[2]) for r in written("hits")] == [("a", "p"), ("b", "p"), ("d", "p")]
     # every id seen is kept for good, so on disk
     assert "RocksDBStateStoreProvider" in (tmp_path / "c3" / "offsets" / "0").read_text()
+
+
+def test_state_has_no_more_parts_than_cores(spark, tmp_path, inbox):
+    inbox("f0", [("a", 0, "c", "1", "SUCCESS")])
+    cores = spark.sparkContext.defaultParallelism
+    with tx.settings(spark, **{tx.PARTITIONS: str(cores + 1)}):
+        tx.terminal_hourly_counts(spark, inbox.path, f"{tmp_path}/hours", f"{tmp_path}/c0")
+    assert f'"{tx.PARTITIONS}":"{cores}"' in (tmp_path / "c0" / "offsets" / "0").read_text()
