@@ -156,7 +156,10 @@ def test_hours_sessions_and_blacklist_hits_of_one_inbox(spark, tmp_path, inbox):
 
 def test_state_has_no_more_parts_than_cores(spark, tmp_path, inbox):
     inbox("f0", [("a", 0, "c", "1", "SUCCESS")])
+    terminals = spark.createDataFrame([("t", "A")], "terminal_id string, terminal_city string")
     cores = spark.sparkContext.defaultParallelism
     with tx.settings(spark, **{tx.PARTITIONS: str(cores + 1)}):
         tx.terminal_hourly_counts(spark, inbox.path, f"{tmp_path}/hours", f"{tmp_path}/c0")
-    assert f'"{tx.PARTITIONS}":"{cores}"' in (tmp_path / "c0" / "offsets" / "0").read_text()
+        tx.card_sessions_stream(spark, inbox.path, terminals, f"{tmp_path}/sessions", f"{tmp_path}/c1")
+    for checkpoint in ("c0", "c1"):
+        assert f'"{tx.PARTITIONS}":"{cores}"' in (tmp_path / checkpoint / "offsets" / "0").read_text()
